@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import coverage, ingest, titles, volume, words
+from quarry.plans import coverage, estimates, ingest, sessions, titles, volume, words
 from quarry.session import scratch_dir
 from quarry.sources.tables import (
     load_log_lines,
@@ -285,3 +285,25 @@ def day_counts_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(scratch_dir(spark, "day_counts_text_roundtrip"), "day_counts")
     return ingest.day_counts_text_roundtrip(spark, load_search_log(spark, data_dir), path)
 
+
+
+# --- sessions --------------------------------------------------------------------
+
+
+def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.search_sessions(load_search_log(spark, data_dir))
+
+
+# --- estimates -------------------------------------------------------------------
+
+
+def approx_distinct_users_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_users_per_url(load_search_log(spark, data_dir))
+
+
+def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_users_per_day(load_search_log(spark, data_dir))
+
+
+def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_heavy_words(load_search_log(spark, data_dir))

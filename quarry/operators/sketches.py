@@ -1,0 +1,69 @@
+"""Bounded-memory summaries: frequent items with estimated counts.
+
+Spark has built-in HyperLogLog++ (``approx_count_distinct``) for distinct
+counts, but no heavy-hitter summary that returns the items with their
+counts. :func:`heavy_hitters` builds one as a mergeable Misra-Gries summary:
+
+* every task folds its Arrow batches into at most ``k`` counters (vectorised
+  with pandas: count the batch, add, and when more than ``k`` keys remain,
+  subtract the (k+1)-th largest count and drop what falls to zero);
+* the per-task summaries (``k`` rows each, a fixed bound) are summed per key
+  by an ordinary aggregate.
+
+Each decrement removes at least ``k + 1`` occurrences, so every estimate
+undercounts by at most ``T / (k + 1)`` where ``T`` is the number of items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n long, total long"
+
+
+def _fold(k: int, column: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            seen = batch[column].value_counts()
+            total += int(seen.sum())
+            counts = counts.add(seen, fill_value=0).astype("int64")
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame(
+            {"item": counts.index.astype(object), "n": counts.values.astype("int64"), "total": 0}
+        )
+        # One extra row per task carries the number of items it saw.
+        yield pd.DataFrame({"item": [None], "n": [0], "total": [total]})
+
+    return run
+
+
+def misra_gries(items: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-task summaries of ``column``: ``item, n, total`` (bounded by ``k``)."""
+    return items.select(column).mapInPandas(_fold(k, column), SUMMARY_SCHEMA)
+
+
+def heavy_hitters(items: DataFrame, column: str, report_share: float, k: int) -> tuple[DataFrame, int]:
+    """Items whose estimated share of all items reaches ``report_share``.
+
+    Returns ``(item, n_est)`` rows and the item total ``T``. Estimates are
+    below the true count by at most ``T / (k + 1)``. The small summaries are
+    written once to the checkpoint folder, so the input is read in one pass.
+    """
+    summaries = misra_gries(items, column, k).checkpoint(eager=True)
+    total = summaries.agg(F.sum("total")).first()[0] or 0
+    threshold = report_share * total
+    merged = (
+        summaries.where(F.col("item").isNotNull())
+        .groupBy("item")
+        .agg(F.sum("n").cast("long").alias("n_est"))
+        .where(F.col("n_est") >= F.lit(threshold))
+    )
+    return merged, int(total)

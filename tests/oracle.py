@@ -7,10 +7,10 @@ import os
 
 import duckdb
 
-from quarry.plans import coverage, ingest, titles, volume, words
+from quarry.plans import coverage, ingest, sessions, titles, volume, words
 
 TABLES = ["query_log", "log_lines", "title_lines", "stop_words"]
-MODULES = [volume, words, coverage, titles, ingest]
+MODULES = [volume, words, coverage, titles, ingest, sessions]
 
 
 def statement(name: str) -> str | None:
