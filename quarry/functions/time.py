@@ -108,3 +108,20 @@ def strict_day(day: Column | str) -> Column:
     """Date of an exact ``yyyy-MM-dd`` naming a real calendar date, else null."""
     d = _col(day)
     return F.when(d.rlike(STRICT_DAY), F.try_to_date(d, "yyyy-MM-dd"))
+
+
+def event_time(time: Column | str) -> Column:
+    """A valid ``yyyy-MM-dd HH:mm:ss`` read as a UTC instant (TIMESTAMP), else null.
+
+    Watermarks need a zoned timestamp; reading the wall-clock text as UTC
+    keeps the result independent of the session time zone.
+    """
+    t = _col(time)
+    wall = strict_timestamp(t)
+    return F.when(
+        wall.isNotNull(),
+        F.try_make_timestamp(
+            F.year(wall), F.month(wall), F.dayofmonth(wall),
+            F.hour(wall), F.minute(wall), F.second(wall), F.lit("UTC"),
+        ),
+    )

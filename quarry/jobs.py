@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import coverage, estimates, ingest, sessions, titles, volume, words
 from quarry.session import scratch_dir
+from quarry.streaming import analyses
 from quarry.sources.tables import (
     load_log_lines,
     load_raw_log,
@@ -307,3 +308,58 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_heavy_words(load_search_log(spark, data_dir))
+
+
+# --- streams -----------------------------------------------------------------------
+# The stored tables are read as a stream of arriving files: the log table's
+# files (or raw line files) in the data folder are the landing zone.
+
+LOG_FILES = "query_log*.parquet"
+LINE_FILES = "log_lines*.parquet"
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_dir(spark, name)
+    return os.path.join(base, "result"), os.path.join(base, "checkpoint")
+
+
+def stream_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_queries_per_day")
+    return analyses.running_day_counts(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+
+
+def stream_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_success_rate")
+    return analyses.running_success_rate(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+
+
+def stream_popular_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_popular_urls")
+    return analyses.running_url_reach(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+
+
+def stream_popular_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_popular_words")
+    return analyses.running_word_counts(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+
+
+def stream_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_distinct_users_per_day")
+    return analyses.running_users_per_day(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+
+
+def stream_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_title_coverage")
+    stream = analyses.log_stream(spark, data_dir, LOG_FILES)
+    return analyses.running_title_coverage(stream, load_title_lines(spark, data_dir), result, checkpoint)
+
+
+def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_ingest_log_lines")
+    return analyses.ingest_lines_stream(analyses.lines_stream(spark, data_dir, LINE_FILES), result, checkpoint)
+
+
+def stream_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_hourly_counts_watermark")
+    stream = analyses.log_stream(spark, data_dir, LOG_FILES)
+    return analyses.hourly_counts_with_watermark(stream, result, checkpoint)

@@ -8,9 +8,10 @@ import os
 import duckdb
 
 from quarry.plans import coverage, ingest, sessions, titles, volume, words
+from quarry.streaming import analyses
 
 TABLES = ["query_log", "log_lines", "title_lines", "stop_words"]
-MODULES = [volume, words, coverage, titles, ingest, sessions]
+MODULES = [volume, words, coverage, titles, ingest, sessions, analyses]
 
 
 def statement(name: str) -> str | None:
