@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import coverage, estimates, ingest, sessions, titles, volume, words
+from quarry.plans import clickgraph, coverage, estimates, ingest, sessions, titles, volume, words
 from quarry.session import scratch_dir
 from quarry.streaming import analyses
 from quarry.sources.tables import (
@@ -363,3 +363,14 @@ def stream_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFr
     result, checkpoint = _stream_dirs(spark, "stream_hourly_counts_watermark")
     stream = analyses.log_stream(spark, data_dir, LOG_FILES)
     return analyses.hourly_counts_with_watermark(stream, result, checkpoint)
+
+
+# --- click graph ---------------------------------------------------------------------
+
+
+def click_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clickgraph.click_graph_components(load_search_log(spark, data_dir))
+
+
+def click_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clickgraph.click_graph_rank(load_search_log(spark, data_dir))
