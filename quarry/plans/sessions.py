@@ -5,11 +5,12 @@ crawler can hold a large share of the log. Instead:
 
 1. rows are reduced to distinct ``(user, second)`` times with their row
    counts (an aggregate combined map-side);
-2. gaps are found with a window over ``(user, day)``, which holds at most
-   86,400 rows whatever the data size;
-3. the first time of each day is compared with the last time of the user's
-   previous active day, taken from a per-``(user, day)`` summary (one row per
-   active day), and sessions are carried across midnight the same way;
+2. gaps are found with one window over ``(user, day)``, which holds at most
+   86,400 rows whatever the data size, and the result is written once to the
+   shared checkpoint folder;
+3. a per-``(user, day)`` summary (one row per active day) decides whether a
+   day's first time opens a session or continues one carried over midnight;
+   only this small table is windowed over a user's days;
 4. sessions are aggregated on ``(user, session_start)``.
 """
 
@@ -41,33 +42,36 @@ def _gap_seconds(later, earlier):
 
 def search_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: ``user_id, session_start, session_end, n_rows, n_searches``."""
-    times = distinct_times(log)
     in_day = Window.partitionBy(*USER_DAY).orderBy("ts")
     over_days = Window.partitionBy("user_id").orderBy("day")
-    earlier_days = over_days.rowsBetween(Window.unboundedPreceding, -1)
 
-    # Last time of the previous active day, per (user, day).
-    days = times.groupBy(*USER_DAY).agg(F.max("ts").alias("day_last"))
-    days = days.withColumn("prev_day_last", F.lag("day_last").over(over_days)).drop("day_last")
-
-    prev = F.coalesce(F.lag("ts").over(in_day), F.col("prev_day_last"))
-    marked = times.join(days, USER_DAY).withColumn(
-        "is_start", prev.isNull() | (_gap_seconds(F.col("ts"), prev) > gap_seconds)
-    )
-    start = F.when(F.col("is_start"), F.col("ts"))
-    running = marked.withColumn(
-        "start_in_day", F.max(start).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    # Within each (user, day): gaps after an earlier time of the same day, and
+    # the latest such start up to each time. Written once to the checkpoint
+    # folder, which keeps its (user, day) partitioning for the join below.
+    prev = F.lag("ts").over(in_day)
+    gap_start = F.when(prev.isNotNull() & (_gap_seconds(F.col("ts"), prev) > gap_seconds), F.col("ts"))
+    times = (
+        distinct_times(log)
+        .withColumn("gap_start", gap_start)
+        .withColumn("open_start", F.max("gap_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .checkpoint()
     )
 
-    # Sessions still open at midnight: the last start of any earlier day.
-    carry = (
-        marked.groupBy(*USER_DAY)
-        .agg(F.max(start).alias("last_start"))
-        .withColumn("carry", F.last("last_start", ignorenulls=True).over(earlier_days))
-        .select(*USER_DAY, "carry")
+    # One row per active (user, day): does the day's first time open a new
+    # session (gap from the previous active day), and which session is still
+    # open when the day begins (carried across midnight)?
+    days = times.groupBy(*USER_DAY).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("gap_start").alias("last_gap_start")
     )
-    sessions = running.join(carry, USER_DAY).withColumn(
-        "session_start", F.coalesce("start_in_day", "carry")
+    prev_last = F.lag("last_ts").over(over_days)
+    first_starts = prev_last.isNull() | (_gap_seconds(F.col("first_ts"), prev_last) > gap_seconds)
+    days = days.withColumn("day_start", F.when(first_starts, F.col("first_ts")))
+    days = days.withColumn("last_start", F.coalesce("last_gap_start", "day_start"))
+    carried = F.last("last_start", ignorenulls=True).over(over_days.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(*USER_DAY, F.coalesce("day_start", carried).alias("entry_start"))
+
+    sessions = times.join(days, USER_DAY).withColumn(
+        "session_start", F.coalesce("open_start", "entry_start")
     )
     return sessions.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),

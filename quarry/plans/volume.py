@@ -35,6 +35,18 @@ def queries_per_day(log: DataFrame) -> DataFrame:
     return count_by(log, day_label("query_time").alias("day"))
 
 
+def _daily(log: DataFrame, *keys) -> DataFrame:
+    """Rows and click rows per day (and extra keys), before week labelling.
+
+    A week label depends only on the day, so weekly results first aggregate
+    to days (combined map-side) and parse the few distinct days afterwards,
+    instead of parsing the date of every row.
+    """
+    return log.groupBy(day_label("query_time").alias("day"), *keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(has_click()).alias("n_success")
+    )
+
+
 def queries_per_week(log: DataFrame, week_year: bool = False) -> DataFrame:
     """Rows per US week label; unparseable days count under 'problem'.
 
@@ -42,7 +54,8 @@ def queries_per_week(log: DataFrame, week_year: bool = False) -> DataFrame:
     last days of December are not merged into week 1 of the same year.
     """
     label = week_year_label if week_year else week_label
-    return count_by(log, label("query_time").alias("week"))
+    days = log.groupBy(day_label("query_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    return days.groupBy(label("day").alias("week")).agg(F.sum("n").cast("long").alias("n"))
 
 
 def week_labels(log: DataFrame) -> DataFrame:
@@ -72,7 +85,10 @@ def success_rate_per_day(log: DataFrame) -> DataFrame:
 
 
 def success_rate_per_week(log: DataFrame) -> DataFrame:
-    return _success_by(log, week_label("query_time").alias("week"))
+    weeks = _daily(log).groupBy(week_label("day").alias("week")).agg(
+        F.sum("n_rows").cast("long").alias("n_rows"), F.sum("n_success").cast("long").alias("n_success")
+    )
+    return weeks.withColumn("pct", percent("n_success", "n_rows"))
 
 
 def _users_by(log: DataFrame, key) -> DataFrame:
@@ -88,7 +104,10 @@ def distinct_users_per_day(log: DataFrame) -> DataFrame:
 
 def distinct_users_per_week(log: DataFrame) -> DataFrame:
     """Rows and distinct non-null users per US week label."""
-    return _users_by(log, week_label("query_time").alias("week"))
+    per_day = log.groupBy(day_label("query_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_day.groupBy(week_label("day").alias("week")).agg(
+        F.sum("n").cast("long").alias("n_rows"), F.count_distinct("user_id").alias("n_users")
+    )
 
 
 def clicks(log: DataFrame) -> DataFrame:
@@ -113,7 +132,10 @@ def popular_urls(log: DataFrame, more_than: int = POPULAR_MORE_THAN) -> DataFram
 
 def popular_urls_per_week(log: DataFrame, more_than: int = POPULAR_MORE_THAN) -> DataFrame:
     """Per US week, URLs clicked by more than ``more_than`` distinct users."""
-    reach = url_reach(log.withColumn("week", week_label("query_time")), "week")
+    pairs = clicks(log).select(day_label("query_time").alias("day"), "click_url", "user_id").distinct()
+    reach = pairs.groupBy(week_label("day").alias("week"), "click_url").agg(
+        F.count_distinct("user_id").alias("n_users")
+    )
     return having_more_than(reach, "n_users", more_than).select("week", "click_url", "n_users")
 
 
