@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import clickgraph, coverage, estimates, ingest, sessions, titles, volume, words
+from quarry.plans import clickgraph, coverage, estimates, ingest, modeling, sessions, titles, volume, words
 from quarry.session import scratch_dir
 from quarry.streaming import analyses
 from quarry.sources.tables import (
@@ -374,3 +374,16 @@ def click_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickgraph.click_graph_rank(load_search_log(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def click_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the stored log, score the searches of the raw batch."""
+    batch = ingest.ingest_log_lines(load_log_lines(spark, data_dir))
+    return modeling.click_prediction(load_search_log(spark, data_dir), batch)
+
+
+def query_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.query_topic_clusters(load_search_log(spark, data_dir))
