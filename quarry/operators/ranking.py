@@ -37,14 +37,17 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
     is shared by both uses of the sorted data, so the input is shuffled once.
     """
     keys = _cols(order)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(*keys)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.select(
+    tagged = ranged.sortWithinPartitions(*keys).select(
         "*",
         F.shiftright(mid, _INDEX_BITS).alias("_part"),
         mid.bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)).alias("_idx"),
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Counting needs no sort: the partition index is the same either way.
+    counts = ranged.groupBy(F.spark_partition_id().cast("long").alias("_part")).agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     return (
