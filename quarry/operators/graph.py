@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph, labelled by their smallest right node.
@@ -23,6 +25,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     point: labels are then constant on each component and equal to its
     smallest right node.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
     r_lab = e.select("r").distinct().withColumn("comp", F.col("r")).checkpoint()
     l_lab = e.join(r_lab, "r").groupBy("l").agg(F.min("comp").alias("comp"))
@@ -69,6 +72,7 @@ def bipartite_pagerank(
     run until no score changes by more than ``tolerance`` relative to itself.
     Returns ``(left, score)`` and ``(right, score)``.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).cast("double").alias("w"))
     w_l = e.groupBy("l").agg(F.sum("w").alias("wl"))
     w_r = e.groupBy("r").agg(F.sum("w").alias("wr"))

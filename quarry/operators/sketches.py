@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 SUMMARY_SCHEMA = "item string, n long, total long"
 
 
@@ -57,6 +59,7 @@ def heavy_hitters(items: DataFrame, column: str, report_share: float, k: int) ->
     below the true count by at most ``T / (k + 1)``. The small summaries are
     written once to the checkpoint folder, so the input is read in one pass.
     """
+    checkpoint_root(items.sparkSession)
     summaries = misra_gries(items, column, k).checkpoint(eager=True)
     total = summaries.agg(F.sum("total")).first()[0] or 0
     threshold = report_share * total

@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from quarry.functions.time import day_label
 from quarry.operators.relational import count_by
 from quarry.plans.volume import queries_per_day
+from quarry.session import checkpoint_root
 from quarry.sources.lines import (
     HEADER,
     OK,
@@ -120,40 +121,49 @@ TABLE_SCHEMA = (
 )
 
 
+def stage_batch(spark: SparkSession, table_dir: str, lines: DataFrame) -> tuple[DataFrame, str, int]:
+    """The batch rows not yet in the table's ledger, their batch name and count.
+
+    The rows are materialised once in the shared checkpoint folder, so the
+    digest, the data and the ledger are all written from the same rows and
+    the writes never read the folders they replace.
+    """
+    checkpoint_root(spark)
+    applied = _read_or_empty(spark, os.path.join(table_dir, "applied"), LEDGER_SCHEMA).select(*LINE_KEY)
+    fresh = ingest_log_lines(lines).join(applied, LINE_KEY, "left_anti").checkpoint(eager=True)
+    batch, n = _batch_digest(fresh.select(*LINE_KEY))
+    return fresh.withColumn(BATCH_COLUMN, F.lit(batch)), batch, n
+
+
+def _replace_partition(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+
+
+def write_batch_data(rows: DataFrame, table_dir: str) -> None:
+    """Write (or rewrite) the staged batch's rows as their own table partition."""
+    _replace_partition(rows.select(*LOG_COLUMNS, BATCH_COLUMN), os.path.join(table_dir, "data"))
+
+
+def record_batch(rows: DataFrame, table_dir: str) -> None:
+    """Record the staged batch's line keys in the ledger; this commits the batch."""
+    _replace_partition(rows.select(*LINE_KEY, BATCH_COLUMN), os.path.join(table_dir, "applied"))
+
+
 def append_log_batch(spark: SparkSession, table_dir: str, lines: DataFrame) -> int:
     """Append the non-header lines of ``lines`` to the table at ``table_dir``.
 
     ``table_dir`` holds ``data/`` (Parquet, partitioned by batch) and
     ``applied/`` (the ledger of ``src_file, line_no`` keys already added).
-    Lines already in the ledger are skipped, so re-running the job, or
-    resuming it after a stop, adds nothing twice. Returns the number of rows
-    added.
+    Lines already in the ledger are skipped, so re-running the job adds
+    nothing twice. A stop after the data but before the ledger is written
+    leaves the same lines unrecorded, so the next run stages the same batch
+    under the same name and rewrites its partition. Returns the rows added.
     """
-    data_dir = os.path.join(table_dir, "data")
-    ledger_dir = os.path.join(table_dir, "applied")
-    applied = _read_or_empty(spark, ledger_dir, LEDGER_SCHEMA).select(*LINE_KEY)
-    # Materialise the new rows once in the shared checkpoint folder: the digest,
-    # the data and the ledger are then written from the same rows, and the
-    # writes no longer read the folders they replace.
-    fresh = ingest_log_lines(lines).join(applied, LINE_KEY, "left_anti").checkpoint(eager=True)
-    batch, n = _batch_digest(fresh.select(*LINE_KEY))
+    rows, _, n = stage_batch(spark, table_dir, lines)
     if n == 0:
         return 0
-    rows = fresh.withColumn(BATCH_COLUMN, F.lit(batch))
-    (
-        rows.select(*LOG_COLUMNS, BATCH_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(data_dir)
-    )
-    (
-        rows.select(*LINE_KEY, BATCH_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(ledger_dir)
-    )
+    write_batch_data(rows, table_dir)
+    record_batch(rows, table_dir)
     return n
 
 
@@ -218,6 +228,7 @@ def merge_day_counts(spark: SparkSession, state_dir: str, lines: DataFrame) -> i
     version current and a re-run redoes the same step. Returns the new
     version number, or the current one when nothing was new.
     """
+    checkpoint_root(spark)
     applied_dir = os.path.join(state_dir, "applied")
     counts_dir = os.path.join(state_dir, "counts")
     applied = _read_or_empty(spark, applied_dir, APPLIED_FILES_SCHEMA)

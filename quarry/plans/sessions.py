@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import strict_timestamp
 from quarry.plans.reference_sql import LOG_CTE, strict_timestamp as _ts
+from quarry.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60
 USER_DAY = ["user_id", "day"]
@@ -42,6 +43,7 @@ def _gap_seconds(later, earlier):
 
 def search_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: ``user_id, session_start, session_end, n_rows, n_searches``."""
+    checkpoint_root(log.sparkSession)
     in_day = Window.partitionBy(*USER_DAY).orderBy("ts")
     over_days = Window.partitionBy("user_id").orderBy("day")
 
