@@ -7,11 +7,12 @@ share ``(user_id, query_time)``, nulls equal - is found when any (or all) of
 its occurrences are.
 
 Scale notes. The vocabulary is deduplicated before the join, so a repeated
-title never multiplies rows and the build side has one row per key; its size
-grows with the title corpus, so no broadcast is forced - adaptive execution
-broadcasts it only when its measured size is under the threshold, and
-otherwise runs a sort-merge join whose skewed partitions (very common words)
-it splits at run time. Search verdicts are ``bool_or`` / ``bool_and``
+title never multiplies rows and the lookup side has one row per key; its
+size grows with the title corpus, so it is never forced into a broadcast.
+Very common words would each land in one task of the join, so the lookup is
+salted (:func:`quarry.operators.skew.salted_join`): the most frequent query
+words are found by a bounded top-k and spread over several tasks in
+proportion to their counts. Search verdicts are ``bool_or`` / ``bool_and``
 aggregates, combined map-side.
 """
 
@@ -24,6 +25,7 @@ from quarry.functions.classify import percent
 from quarry.functions.text import vocab_words
 from quarry.functions.time import day_label
 from quarry.operators.ranking import top_k
+from quarry.operators.skew import salted_join
 from quarry.plans.reference_sql import (
     DAY,
     LOG_CTE,
@@ -42,10 +44,15 @@ def vocabulary(titles: DataFrame) -> DataFrame:
     return titles.select(F.explode(vocab_words("title")).alias("word")).distinct()
 
 
+def _lookup(words: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Salted join of word occurrences to one-row-per-word ``lookup``."""
+    return salted_join(words, lookup, "word", how, salt_from=words.columns)
+
+
 def mark_words(words: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add ``found`` to every word occurrence (existence join, no fan-out)."""
     hits = vocab.select("word", F.lit(True).alias("_hit"))
-    return words.join(hits, "word", "left").withColumn(
+    return _lookup(words, hits, "left").withColumn(
         "found", F.coalesce(F.col("_hit"), F.lit(False))
     ).drop("_hit")
 
@@ -59,13 +66,13 @@ def mark_query_words(log: DataFrame, titles: DataFrame) -> DataFrame:
 def found_query_words(log: DataFrame, titles: DataFrame) -> DataFrame:
     """Occurrences of words that some title holds (semi join, repeats kept)."""
     words = word_occurrences(log, *SEARCH)
-    return words.join(vocabulary(titles), "word", "left_semi").select(*SEARCH, "word")
+    return _lookup(words, vocabulary(titles), "left_semi").select(*SEARCH, "word")
 
 
 def missing_query_words(log: DataFrame, titles: DataFrame) -> DataFrame:
     """Occurrences of words that no title holds (anti join, repeats kept)."""
     words = word_occurrences(log, *SEARCH)
-    return words.join(vocabulary(titles), "word", "left_anti").select(*SEARCH, "word")
+    return _lookup(words, vocabulary(titles), "left_anti").select(*SEARCH, "word")
 
 
 def verdicts(marked: DataFrame) -> DataFrame:
