@@ -4,6 +4,11 @@ Both algorithms are rounds of joins and aggregates, with each round's small
 state (one row per node) written to the shared checkpoint folder so lineage
 stays short and a lost executor only costs the current round. Every round
 ends with one count, used to test convergence; there is no round limit.
+
+Click graphs have hubs (a portal URL clicked from millions of queries), and
+after a few rounds most nodes of a giant component share one label. Joins
+on such keys are salted (:mod:`quarry.operators.skew`): hub endpoints are
+found once from the edges, hot labels once per round from the per-node state.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import hot_keys, salted_join
 from quarry.session import checkpoint_root
 
 
@@ -27,17 +33,30 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    hot_l = hot_keys(e, "l").checkpoint()
+    hot_r = hot_keys(e, "r").checkpoint()
     r_lab = e.select("r").distinct().withColumn("comp", F.col("r")).checkpoint()
-    l_lab = e.join(r_lab, "r").groupBy("l").agg(F.min("comp").alias("comp"))
+
+    def labels_of_left(r_lab: DataFrame) -> DataFrame:
+        joined = salted_join(e, r_lab, "r", "inner", ["l", "r"], hot_r)
+        return joined.groupBy("l").agg(F.min("comp").alias("comp"))
+
+    l_lab = labels_of_left(r_lab)
     while True:
-        offered = e.join(l_lab, "l").groupBy("r").agg(F.min("comp").alias("offer"))
-        stepped = r_lab.join(offered, "r", "left").select(
-            "r", F.least("comp", F.coalesce("offer", "comp")).alias("comp")
+        offered = salted_join(e, l_lab, "l", "inner", ["l", "r"], hot_l).groupBy("r").agg(
+            F.min("comp").alias("offer")
+        )
+        stepped = (
+            r_lab.join(offered, "r", "left")
+            .select("r", F.least("comp", F.coalesce("offer", "comp")).alias("comp"))
+            .checkpoint()
         )
+        # Pointer jumping: each label takes its own label's label. Many nodes
+        # share a label, so the join on it is salted too.
+        label_of_label = stepped.select(F.col("r").alias("comp"), F.col("comp").alias("next"))
         jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.comp") == F.col("b.r"), "left")
-            .select(F.col("a.r").alias("r"), F.least("a.comp", F.coalesce("b.comp", "a.comp")).alias("comp"))
+            salted_join(stepped, label_of_label, "comp", "left", ["r"], hot_keys(stepped, "comp"))
+            .select("r", F.least("comp", F.coalesce("next", "comp")).alias("comp"))
             .checkpoint()
         )
         changed = (
@@ -47,7 +66,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
             .count()
         )
         r_lab = jumped
-        l_lab = e.join(r_lab, "r").groupBy("l").agg(F.min("comp").alias("comp")).checkpoint()
+        l_lab = labels_of_left(r_lab).checkpoint()
         if changed == 0:
             break
     return (
@@ -84,11 +103,13 @@ def bipartite_pagerank(
     )
     lefts = moves.select("l").distinct().checkpoint()
     rights = moves.select("r").distinct().checkpoint()
+    hot = {"l": hot_keys(moves, "l").checkpoint(), "r": hot_keys(moves, "r").checkpoint()}
     n = lefts.count() + rights.count()
     teleport = (1.0 - damping) / n
 
     def step(src: DataFrame, key_src: str, key_dst: str, p: str) -> DataFrame:
-        flow = moves.join(src, key_src).groupBy(key_dst).agg(F.sum(F.col("s") * F.col(p)).alias("inflow"))
+        joined = salted_join(moves, src, key_src, "inner", ["l", "r"], hot[key_src])
+        flow = joined.groupBy(key_dst).agg(F.sum(F.col("s") * F.col(p)).alias("inflow"))
         return flow.select(key_dst, (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("s"))
 
     s_l = lefts.withColumn("s", F.lit(1.0 / n))

@@ -28,7 +28,7 @@ def click_graph_components(log: DataFrame) -> DataFrame:
     )
 
 
-def click_graph_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def click_graph_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Every node with its click-weighted random-walk score (scores sum to 1)."""
     edges = query_url_clicks(log).select("query", "click_url", "n_clicks")
     queries, urls = bipartite_pagerank(edges, "query", "click_url", "n_clicks", damping, tolerance)
