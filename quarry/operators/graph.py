@@ -126,7 +126,9 @@ def bipartite_pagerank(
         moved = rel(new_l, s_l, "l").unionByName(rel(new_r, s_r, "r")).agg(F.max("d")).first()[0]
         s_l, s_r = new_l, new_r
         if moved is None or moved <= tolerance:
+            # The fixed point sums to 1; rescale the last iterate to match.
+            total = s_l.select("s").unionByName(s_r.select("s")).agg(F.sum("s")).first()[0]
             return (
-                s_l.select(F.col("l").alias(left), F.col("s").alias("score")),
-                s_r.select(F.col("r").alias(right), F.col("s").alias("score")),
+                s_l.select(F.col("l").alias(left), (F.col("s") / F.lit(total)).alias("score")),
+                s_r.select(F.col("r").alias(right), (F.col("s") / F.lit(total)).alias("score")),
             )
