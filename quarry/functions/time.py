@@ -117,11 +117,16 @@ def event_time(time: Column | str) -> Column:
     keeps the result independent of the session time zone.
     """
     t = _col(time)
-    wall = strict_timestamp(t)
-    return F.when(
-        wall.isNotNull(),
-        F.try_make_timestamp(
-            F.year(wall), F.month(wall), F.dayofmonth(wall),
-            F.hour(wall), F.minute(wall), F.second(wall), F.lit("UTC"),
-        ),
+    valid = t.rlike(STRICT_TIME) & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    # Seconds since the epoch of the wall-clock text read as UTC, by integer
+    # arithmetic on its fields: no per-row time-zone lookup, and the costly
+    # validation above appears once (expressions inside CASE branches are not
+    # shared between references).
+    day = F.substring(t, 1, 10).try_cast("date")
+    seconds = (
+        F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86400
+        + F.substring(t, 12, 2).cast("long") * 3600
+        + F.substring(t, 15, 2).cast("long") * 60
+        + F.substring(t, 18, 2).cast("long")
     )
+    return F.when(valid, F.timestamp_seconds(seconds))

@@ -59,13 +59,19 @@ def queries_per_week(log: DataFrame, week_year: bool = False) -> DataFrame:
 
 
 def week_labels(log: DataFrame) -> DataFrame:
-    """Day, week and week-year label of every distinct time value."""
-    times = log.select("query_time").distinct()
-    return times.select(
-        "query_time",
-        day_label("query_time").alias("day"),
-        week_label("query_time").alias("week"),
-        week_year_label("query_time").alias("week_year"),
+    """Day, week and week-year label of every distinct time value.
+
+    Labels depend only on the day, so they are computed once per distinct
+    day and joined back (null-safe) to the distinct times.
+    """
+    times = log.select("query_time").distinct().withColumn("day", day_label("query_time"))
+    days = times.select("day").distinct().select(
+        F.col("day").alias("d"),
+        week_label("day").alias("week"),
+        week_year_label("day").alias("week_year"),
+    )
+    return times.join(days, times["day"].eqNullSafe(days["d"]), "left").select(
+        "query_time", "day", "week", "week_year"
     )
 
 
