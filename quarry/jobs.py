@@ -260,16 +260,16 @@ def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored log into a new table, then append the raw batch twice.
+    """Extend the stored log with the raw batch, running the append twice.
 
-    The second append must add nothing; the table's rows are returned.
+    The stored log is the table's read-only base (it is not copied); the
+    second append must add nothing. The table's rows are returned.
     """
     table = scratch_dir(spark, "append_log_batch")
-    ingest.append_rows(spark, table, load_raw_log(spark, data_dir), batch="initial")
     lines = load_log_lines(spark, data_dir)
     ingest.append_log_batch(spark, table, lines)
     ingest.append_log_batch(spark, table, lines)
-    return ingest.read_log_table(spark, table)
+    return ingest.read_log_table(spark, table, base=load_raw_log(spark, data_dir))
 
 
 def incremental_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,9 +182,15 @@ def append_rows(spark: SparkSession, table_dir: str, rows: DataFrame, batch: str
     )
 
 
-def read_log_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table's rows in the search-log layout."""
-    return _read_or_empty(spark, os.path.join(table_dir, "data"), TABLE_SCHEMA).select(*LOG_COLUMNS)
+def read_log_table(spark: SparkSession, table_dir: str, base: DataFrame | None = None) -> DataFrame:
+    """The table's rows in the search-log layout.
+
+    ``base`` is an existing, read-only log that the table extends: its rows
+    are read in place rather than copied, and the appended batches live in
+    ``table_dir``.
+    """
+    added = _read_or_empty(spark, os.path.join(table_dir, "data"), TABLE_SCHEMA).select(*LOG_COLUMNS)
+    return added if base is None else base.select(*LOG_COLUMNS).unionByName(added)
 
 
 # ----------------------------------------------------------------------------

@@ -6,8 +6,9 @@ and a checkpoint folder. It runs the streaming query until all files present
 have been processed (``availableNow``) and returns the result table as it
 stands; running it again later processes only the files that arrived since.
 Checkpoints record which files and state each micro-batch covered, and
-result tables are versioned by batch id (see :mod:`quarry.streaming.tables`),
-so a restart after a stop neither loses nor double-counts rows.
+result tables record each batch's updated rows under its batch id (see
+:mod:`quarry.streaming.tables`), so a restart after a stop neither loses nor
+double-counts rows.
 
 Running totals use streaming aggregations; distinct counts use streaming
 ``dropDuplicates`` in front of the aggregation, whose state holds one entry
@@ -56,16 +57,9 @@ def lines_stream(spark: SparkSession, folder: str, glob: str | None = None, file
 
 
 def _run_upsert(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    sink = upsert_sink(table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        sink(batch, batch_id)
-        batch.unpersist()
-
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(write)
+        .foreachBatch(upsert_sink(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

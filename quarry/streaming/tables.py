@@ -1,28 +1,30 @@
 """Result tables that a streaming query keeps up to date, exactly once.
 
-Without a transactional table format, a result table is kept as versions:
-micro-batch ``b`` writes the whole new state to ``<path>/v=<b>`` and then a
-one-row commit record to ``<path>/_commits/v=<b>``. Readers take the newest
-committed version. A micro-batch that is replayed after a failure has the
-same batch id, so it rewrites the same version instead of adding to the
-result twice, and a version without its commit record is never read.
+Without a transactional table format, a result table is kept as a log of
+deltas: micro-batch ``b`` writes only the rows it updated (each with its new
+value) to ``<path>/v=<b>`` and then a one-row commit record to
+``<path>/_commits/v=<b>``. Readers take, for every key, the row of the latest
+committed batch that touched it. A micro-batch replayed after a failure has
+the same batch id, so it rewrites the same delta instead of adding a second
+one, and a delta without its commit record is never read. Writes are
+proportional to the keys a batch changes, not to the size of the table.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
-from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+VERSION = "v"
 
 
 class VersionedTable:
-    """A keyed result table stored as committed versions under ``path``."""
+    """A keyed result table stored as committed deltas under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
         self.spark = spark
@@ -30,52 +32,39 @@ class VersionedTable:
         self.schema = schema
         self.keys = keys
 
-    def _version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"v={version}")
-
-    def latest_version(self, before: int | None = None) -> int | None:
+    def latest_version(self) -> int | None:
         try:
             commits = self.spark.read.parquet(os.path.join(self.path, COMMITS))
         except AnalysisException:
             return None
-        if before is not None:
-            commits = commits.where(F.col("v") < before)
-        row = commits.agg(F.max("v").alias("v")).first()
+        row = commits.agg(F.max(VERSION).alias("v")).first()
         return None if row is None or row.v is None else int(row.v)
 
-    def _read(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
-
     def current(self) -> DataFrame:
-        """The newest committed state."""
-        return self._read(self.latest_version())
-
-    def commit(self, state: DataFrame, version: int) -> None:
-        state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
+        """Every key with its value from the latest committed delta."""
+        latest = self.latest_version()
+        if latest is None:
+            return self.spark.createDataFrame([], self.schema)
+        stored = StructType(self.schema.fields + [StructField(VERSION, LongType())])
+        deltas = self.spark.read.schema(stored).parquet(self.path).where(F.col(VERSION) <= latest)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = F.max_by(F.struct(*values), F.col(VERSION)).alias("_row")
+        grouped = deltas.groupBy(*self.keys).agg(newest) if self.keys else deltas.agg(newest)
+        return grouped.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def write_delta(self, updates: DataFrame, version: int) -> None:
+        """Write a batch's updated rows, then its commit record."""
+        updates.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self.path, f"{VERSION}={version}")
+        )
         marker = self.spark.createDataFrame([(version,)], "committed long")
-        marker.write.mode("overwrite").parquet(os.path.join(self.path, COMMITS, f"v={version}"))
-
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        """Replace the rows of the updated keys (null keys match null keys)."""
-        previous = self._read(self.latest_version(before=version))
-        if self.keys:
-            same_key = reduce(
-                lambda a, b: a & b,
-                [F.col(f"p.{k}").eqNullSafe(F.col(f"u.{k}")) for k in self.keys],
-            )
-            kept = previous.alias("p").join(updates.alias("u"), same_key, "left_anti")
-            state = kept.unionByName(updates.select(*self.schema.fieldNames()))
-        else:
-            state = updates
-        self.commit(state, version)
+        marker.write.mode("overwrite").parquet(os.path.join(self.path, COMMITS, f"{VERSION}={version}"))
 
 
 def upsert_sink(table: VersionedTable):
-    """A ``foreachBatch`` function that merges each micro-batch into ``table``."""
+    """A ``foreachBatch`` function that records each micro-batch's updates."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.write_delta(batch, batch_id)
 
     return write

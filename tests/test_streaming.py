@@ -95,3 +95,20 @@ def test_watermark_drops_only_late_rows(spark, landing):
     valid = volume.hourly_profile(search_log(log)).agg(F.sum("n_rows")).first()[0]
     assert 0 < counted <= valid
     assert hourly.where(F.col("window_end") <= F.col("window_start")).count() == 0
+
+
+def test_result_table_replays_and_ignores_uncommitted(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from quarry.streaming.tables import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"), StructType.fromDDL("day string, n long"), ["day"])
+    assert table.current().count() == 0
+    table.write_delta(spark.createDataFrame([("a", 1), (None, 2)], "day string, n long"), 0)
+    table.write_delta(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
+    # A replay of batch 1 rewrites the same delta.
+    table.write_delta(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
+    assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 5), (None, 2)]
+    # A delta written without its commit record (a stop mid-batch) is not read.
+    spark.createDataFrame([("a", 99)], "day string, n long").write.parquet(str(tmp_path / "t" / "v=2"))
+    assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 5), (None, 2)]
