@@ -1,10 +1,10 @@
 """Learned models over the search log, trained and applied with Spark MLlib.
 
 * Click prediction: a logistic regression learns, per search, whether it gets
-  a click, from its hashed query words, its length and its hour and weekday.
-  Users are split by a hash of their id into training and held-out users,
-  so no user's searches appear on both sides. The model then scores the
-  searches of a new raw batch.
+  a click, from its hashed query words, its length and its hour and weekday,
+  and scores the searches of a new raw batch. For evaluation, users are split
+  by a hash of their id into training and held-out users, so no user's
+  searches appear on both sides.
 * Topic clusters: each normalised query becomes a TF-IDF vector of its
   words and of the URLs clicked for it, and k-means groups the vectors.
 
@@ -66,18 +66,25 @@ def click_pipeline() -> Pipeline:
     )
 
 
-def train_click_model(log: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit on training users; return the model and its held-out ROC AUC."""
+def evaluate_click_model(log: DataFrame) -> tuple[PipelineModel, float]:
+    """Fit on the training users only; return that model and its held-out ROC AUC.
+
+    This measures how well the features generalise to unseen users; the model
+    that scores new batches is fitted on every search (:func:`fit_click_model`).
+    """
     data = searches(log)
-    train = data.where(~held_out("user_id"))
-    test = data.where(held_out("user_id"))
-    model = click_pipeline().fit(train)
+    model = click_pipeline().fit(data.where(~held_out("user_id")))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(test)
+        model.transform(data.where(held_out("user_id")))
     )
     return model, auc
 
 
+def fit_click_model(log: DataFrame) -> PipelineModel:
+    """Fit the click model on every search of the log."""
+    return click_pipeline().fit(searches(log))
+
+
 def score_searches(model: PipelineModel, log: DataFrame) -> DataFrame:
     """Click probability of every search with words in ``log``."""
     scored = model.transform(searches(log))
@@ -95,8 +102,7 @@ def score_searches(model: PipelineModel, log: DataFrame) -> DataFrame:
 
 def click_prediction(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Train on the stored log and score the searches of a new batch."""
-    model, _ = train_click_model(log)
-    return score_searches(model, batch)
+    return score_searches(fit_click_model(log), batch)
 
 
 def query_topic_clusters(log: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
@@ -104,16 +110,19 @@ def query_topic_clusters(log: DataFrame, k: int = 20, seed: int = 7) -> DataFram
 
     A query's terms are its words and ``url:<clicked URL>`` for each clicked
     URL, so queries that share clicked URLs are pulled together even without
-    common words. Terms are deduplicated per query before they are gathered,
-    so a query repeated millions of times (a crawler) still gathers only its
-    distinct terms.
+    common words.
     """
     rows = log.select(normalised_query("query").alias("query"), "click_url", query_words("query").alias("words"))
     rows = rows.where(F.col("query").isNotNull())
     url_terms = clicks(rows).select("query", F.concat(F.lit("url:"), "click_url").alias("term"))
     word_terms = rows.select("query", F.explode("words").alias("term"))
+    # Terms are hashed into HASH_FEATURES buckets and deduplicated per query
+    # before they are gathered, so a query's list never exceeds that bound,
+    # however often it is repeated or however many URLs it leads to.
+    bucket = F.pmod(F.xxhash64("term"), F.lit(HASH_FEATURES)).cast("string")
     docs = (
         word_terms.unionByName(url_terms)
+        .select("query", bucket.alias("term"))
         .distinct()
         .groupBy("query")
         .agg(F.collect_list("term").alias("terms"))

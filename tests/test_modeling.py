@@ -25,7 +25,7 @@ def _made_up_log(spark, n_users=400):
 
 def test_click_model_learns_held_out_signal(spark):
     log = _made_up_log(spark)
-    model, auc = modeling.train_click_model(log)
+    model, auc = modeling.evaluate_click_model(log)
     assert auc > 0.9
     scored = modeling.score_searches(model, log.where(modeling.held_out("user_id")))
     assert scored.where((F.col("p_click") < 0) | (F.col("p_click") > 1)).count() == 0
@@ -35,7 +35,7 @@ def test_click_model_learns_held_out_signal(spark):
 
 def test_scores_one_row_per_search_with_words(spark):
     log = _made_up_log(spark, n_users=50)
-    model, _ = modeling.train_click_model(log)
+    model = modeling.fit_click_model(log)
     scored = modeling.score_searches(model, log)
     assert scored.count() == log.select("user_id", "query_time").distinct().count()
 
