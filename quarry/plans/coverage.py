@@ -26,7 +26,7 @@ from quarry.functions.text import vocab_words
 from quarry.functions.time import day_label
 from quarry.operators.ranking import top_k
 from quarry.operators.skew import salted_join
-from quarry.plans.reference_sql import (
+from quarry.plans.sql_parts import (
     DAY,
     LOG_CTE,
     percent as _pct,

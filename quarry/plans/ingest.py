@@ -36,7 +36,7 @@ from quarry.sources.lines import (
     parse_log_lines,
 )
 from quarry.sources.tables import LOG_COLUMNS, search_log
-from quarry.plans.reference_sql import DAY, strict_timestamp as _ts
+from quarry.plans.sql_parts import DAY, strict_timestamp as _ts
 from quarry.sources.text import key_value_lines, read_key_values
 
 LINE_KEY = ["src_file", "line_no"]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import strict_timestamp
-from quarry.plans.reference_sql import LOG_CTE, strict_timestamp as _ts
+from quarry.plans.sql_parts import LOG_CTE, strict_timestamp as _ts
 from quarry.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60

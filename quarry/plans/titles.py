@@ -15,7 +15,7 @@ from quarry.functions.classify import initial_bucket
 from quarry.functions.text import strip_title, title_words, vocab_words
 from quarry.operators.ranking import global_rank, head_per_group
 from quarry.operators.relational import count_by, share_of_total, with_total
-from quarry.plans.reference_sql import (
+from quarry.plans.sql_parts import (
     initial_bucket as _bucket,
     percent as _pct,
     title_words as _tw,

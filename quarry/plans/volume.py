@@ -15,7 +15,7 @@ from quarry.functions.text import normalised_query, word_count
 from quarry.functions.time import day_label, strict_timestamp, week_label, week_year_label
 from quarry.operators.ranking import top_k
 from quarry.operators.relational import count_by, having_more_than, ratio_row, share_of_total
-from quarry.plans.reference_sql import (
+from quarry.plans.sql_parts import (
     CLICK,
     DAY,
     LOG_CTE,

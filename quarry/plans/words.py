@@ -15,7 +15,7 @@ from quarry.functions.text import query_words, strip_query
 from quarry.functions.time import day_label, strict_day
 from quarry.operators.ranking import global_rank, top_k_per_group
 from quarry.operators.relational import count_by, share_of_total
-from quarry.plans.reference_sql import (
+from quarry.plans.sql_parts import (
     DAY,
     LOG_CTE,
     WHITESPACE_RUN,

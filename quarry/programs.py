@@ -21,7 +21,8 @@ from quarry.session import build_session
 from quarry.sources import text
 from quarry.sources.tables import stop_word_list
 
-# Labels of the two coverage lines, as the original coverage job writes them.
+# Labels of the two coverage lines. Existing coverage reports carry exactly
+# these labels, spelling included, so report parsers keep working.
 FOUND_LABEL = "Qexist"
 NOT_FOUND_LABEL = "Qnot_exit"
 

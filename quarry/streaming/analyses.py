@@ -30,7 +30,7 @@ from quarry.plans import coverage as _coverage
 from quarry.plans import ingest as _ingest
 from quarry.plans import volume as _volume
 from quarry.plans.coverage import vocabulary
-from quarry.plans.reference_sql import LOG_CTE, query_words as _qw
+from quarry.plans.sql_parts import LOG_CTE, query_words as _qw
 from quarry.sources.lines import parse_log_lines
 from quarry.sources.tables import LOG_LINES_SCHEMA, LOG_SCHEMA, not_header
 from quarry.streaming.tables import VersionedTable, upsert_sink
