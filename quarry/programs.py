@@ -3,8 +3,9 @@
 Each program reads plain text (tab-separated search-log files, title files
 with one title per line, a stop list with one entry per line), runs one
 analysis and writes plain text to a new output folder, failing if it exists.
-Run one with ``spark-submit -m quarry.programs <program> ...`` or
-``python -m quarry.programs <program> ...``; ``--help`` lists them.
+Run one with ``python -m quarry.programs <program> ...``, or on a cluster
+with ``spark-submit --py-files quarry.zip quarry/programs.py <program> ...``;
+``--help`` lists them.
 """
 
 from __future__ import annotations
