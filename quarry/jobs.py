@@ -105,6 +105,14 @@ def query_url_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.query_url_clicks(load_search_log(spark, data_dir))
 
 
+def abandonment_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.abandonment_rate_per_day(load_search_log(spark, data_dir))
+
+
+def click_position_by_query_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.click_position_by_query_length(load_search_log(spark, data_dir))
+
+
 # --- query words -------------------------------------------------------------
 
 
@@ -295,6 +303,10 @@ def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.search_sessions(load_search_log(spark, data_dir))
 
 
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_length_distribution(load_search_log(spark, data_dir))
+
+
 # --- estimates -------------------------------------------------------------------
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import strict_timestamp
-from quarry.plans.sql_parts import LOG_CTE, strict_timestamp as _ts
+from quarry.operators.relational import share_of_total
+from quarry.plans.sql_parts import LOG_CTE, percent as _pct, strict_timestamp as _ts
 from quarry.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -82,6 +83,37 @@ def search_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     )
 
 
+def _searches_band(n):
+    return (
+        F.when(n == 1, "1").when(n == 2, "2").when(n <= 5, "3-5").when(n <= 10, "6-10").otherwise("11+")
+    )
+
+
+def _duration_band(seconds):
+    return (
+        F.when(seconds == 0, "0s")
+        .when(seconds < 60, "<1m")
+        .when(seconds < 600, "1-10m")
+        .when(seconds < 3600, "10-60m")
+        .otherwise("1h+")
+    )
+
+
+def session_length_distribution(log: DataFrame) -> DataFrame:
+    """Sessions by number of searches and by duration band, with their share.
+
+    Output: ``searches, duration, n_sessions, pct`` where ``searches`` is one
+    of 1, 2, 3-5, 6-10, 11+ and ``duration`` (last minus first time) one of
+    0s, <1m, 1-10m, 10-60m, 1h+. At most 25 rows.
+    """
+    sessions = search_sessions(log)
+    seconds = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end"))
+    bands = sessions.groupBy(
+        _searches_band(F.col("n_searches")).alias("searches"), _duration_band(seconds).alias("duration")
+    ).agg(F.count(F.lit(1)).alias("n_sessions"))
+    return share_of_total(bands, "n_sessions")
+
+
 # ----------------------------------------------------------------------------
 # The same analysis stated in plain SQL over the stored tables (a direct
 # per-user window, fine for a single-machine check).
@@ -100,3 +132,16 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end,
        count(*) AS n_rows, count(DISTINCT ts) AS n_searches
 FROM s GROUP BY user_id, sid
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH s AS ({SEARCH_SESSIONS_SQL}),
+b AS (
+  SELECT CASE WHEN n_searches = 1 THEN '1' WHEN n_searches = 2 THEN '2' WHEN n_searches <= 5 THEN '3-5'
+              WHEN n_searches <= 10 THEN '6-10' ELSE '11+' END AS searches,
+         CASE WHEN d = 0 THEN '0s' WHEN d < 60 THEN '<1m' WHEN d < 600 THEN '1-10m'
+              WHEN d < 3600 THEN '10-60m' ELSE '1h+' END AS duration
+  FROM (SELECT n_searches, date_diff('second', session_start, session_end) AS d FROM s)),
+c AS (SELECT searches, duration, count(*) AS n_sessions FROM b GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(n_sessions) OVER () AS BIGINT) AS total FROM c)
+SELECT searches, duration, n_sessions, {_pct('n_sessions', 'total')} AS pct FROM t
+"""

@@ -213,6 +213,36 @@ def query_url_clicks(log: DataFrame) -> DataFrame:
     )
 
 
+def abandonment_rate_per_day(log: DataFrame) -> DataFrame:
+    """Per day: searches, searches without any clicked result, and their share.
+
+    A search is the set of rows sharing ``(user_id, query_time)``; it is
+    abandoned when none of its rows carries a click. Output: ``day,
+    n_searches, n_abandoned, pct``.
+    """
+    searches = log.groupBy("user_id", "query_time").agg(F.bool_or(has_click()).alias("clicked"))
+    return (
+        searches.groupBy(day_label("query_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_searches"), F.count_if(~F.col("clicked")).alias("n_abandoned"))
+        .withColumn("pct", percent("n_abandoned", "n_searches"))
+    )
+
+
+def click_position_by_query_length(log: DataFrame) -> DataFrame:
+    """Clicks per result rank for each query length, and the rank's share.
+
+    Output: ``n_words, item_rank, n_clicks, pct`` where ``pct`` is the share
+    of the clicks of queries with that many words.
+    """
+    per = clicks(log).groupBy(word_count("query").alias("n_words"), "item_rank").agg(
+        F.count(F.lit(1)).alias("n_clicks")
+    )
+    per_length = per.groupBy("n_words").agg(F.sum("n_clicks").alias("_length_clicks"))
+    return per.join(per_length, "n_words").select(
+        "n_words", "item_rank", "n_clicks", percent("n_clicks", "_length_clicks").alias("pct")
+    )
+
+
 # ----------------------------------------------------------------------------
 # The same analyses stated in plain SQL over the stored tables.
 
@@ -324,3 +354,21 @@ WITH {LOG_CTE}, e AS (SELECT user_id, click_url, {_nq()} AS query FROM log WHERE
 SELECT query, click_url, count(*) AS n_clicks, count(DISTINCT user_id) AS n_users
 FROM e WHERE query IS NOT NULL GROUP BY 1, 2
 """
+
+ABANDONMENT_RATE_PER_DAY_SQL = f"""
+WITH {LOG_CTE},
+s AS (SELECT user_id, query_time, bool_or({CLICK}) AS clicked FROM log GROUP BY 1, 2),
+d AS (SELECT {DAY} AS day, count(*) AS n_searches, count(*) FILTER (WHERE NOT clicked) AS n_abandoned
+      FROM s GROUP BY 1)
+SELECT day, n_searches, n_abandoned, {_pct('n_abandoned', 'n_searches')} AS pct FROM d
+"""
+
+CLICK_POSITION_BY_QUERY_LENGTH_SQL = f"""
+WITH {LOG_CTE},
+c AS (
+  SELECT CAST(coalesce(len(list_filter(string_split(query, ' '), lambda x: x <> '')), 0) AS INTEGER) AS n_words,
+         item_rank, count(*) AS n_clicks
+  FROM log WHERE {CLICK} GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(n_clicks) OVER (PARTITION BY n_words) AS BIGINT) AS total FROM c)
+SELECT n_words, item_rank, n_clicks, {_pct('n_clicks', 'total')} AS pct FROM t
+"""
