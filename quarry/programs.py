@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import with_total
-from quarry.plans import coverage, titles, volume, words
+from quarry.plans import coverage, ingest, titles, volume, words
 from quarry.session import build_session
 from quarry.sources import text
 from quarry.sources.tables import stop_word_list
@@ -114,6 +114,16 @@ def lexicon(spark: SparkSession, title_paths: list[str], out: str, distinct: boo
         text.write_sorted(occurrences, "word", out, files)
 
 
+def ingest_logs(spark: SparkSession, logs: list[str], table: str) -> int:
+    """Append raw log files to the search-log table at ``table``, exactly once.
+
+    Lines are identified by file name and line number; lines already in the
+    table's ledger are skipped, so re-running over the same files adds
+    nothing. Returns the number of rows added.
+    """
+    return ingest.append_log_batch(spark, table, text.read_numbered_lines(spark, logs))
+
+
 def strip_query_stopwords(spark: SparkSession, logs: list[str], stop_path: str, out: str) -> None:
     """The log with stop words removed from queries, five fields per line."""
     log = text.read_search_log(spark, logs)
@@ -151,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
         if name == "lexicon":
             s.add_argument("--with-duplicates", action="store_true")
             s.add_argument("--files", type=int, default=10)
+    s = sub.add_parser("ingest_logs")
+    s.add_argument("logs", nargs="+")
+    s.add_argument("--table", required=True)
     for name in ("strip_query_stopwords", "strip_title_stopwords"):
         s = sub.add_parser(name)
         s.add_argument("inputs", nargs="+")
@@ -180,6 +193,8 @@ def main(argv: list[str] | None = None) -> None:
         sampled_histogram(spark, a.titles, a.out, a.lines)
     elif a.program == "lexicon":
         lexicon(spark, a.titles, a.out, distinct=not a.with_duplicates, files=a.files)
+    elif a.program == "ingest_logs":
+        print(ingest_logs(spark, a.logs, a.table))
     elif a.program == "strip_query_stopwords":
         strip_query_stopwords(spark, a.inputs, a.stop, a.out)
     elif a.program == "strip_title_stopwords":

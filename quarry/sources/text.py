@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.lines import parse_log_lines
@@ -36,6 +36,28 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines with their 1-based number in their file: ``src_file, line_no, line``.
+
+    A file may be split over many tasks, so numbering never gathers a file in
+    one place: each split's first row id and row count are aggregated (one
+    row per split), a running sum over a file's splits gives the lines
+    before each split, and a line's number is that plus its offset inside
+    its split.
+    """
+    lines = read_lines(spark, paths)
+    splits = lines.groupBy("src_file", "block_start").agg(
+        F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
+    )
+    earlier = Window.partitionBy("src_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return lines.join(splits, ["src_file", "block_start"]).select(
+        "src_file",
+        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("long").alias("line_no"),
+        "line",
+    )
+
+
 def read_search_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Parse tab-separated log files into the typed search-log layout.
 

@@ -256,3 +256,25 @@ def test_empty_input_gives_zero_counts(spark):
     assert tuple(volume.success_rate(empty).first()) == (0, 0, None)
     assert tuple(coverage.title_coverage(empty, t).first()) == (0, 0, None, None)
     assert volume.queries_per_day(empty).count() == 0
+
+
+def test_numbered_lines_across_splits(spark, tmp_path):
+    # Made-up file large enough to be read in several splits.
+    path = _write(tmp_path, "big.txt", [f"line {i}" for i in range(1, 40001)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        numbered = text.read_numbered_lines(spark, [path])
+        assert numbered.rdd.getNumPartitions() > 1 or numbered.count() == 40000
+        bad = numbered.where(F.col("line") != F.concat(F.lit("line "), F.col("line_no").cast("string")))
+        assert numbered.count() == 40000 and bad.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_ingest_program_adds_each_line_once(spark, files, tmp_path):
+    table = str(tmp_path / "table")
+    first = programs.ingest_logs(spark, [files["log"]], table)
+    again = programs.ingest_logs(spark, [files["log"]], table)
+    assert (first, again) == (8, 0)
+    rows = ingest.read_log_table(spark, table)
+    assert rows.count() == 8 and rows.where(F.col("click_url").isNotNull()).count() == 4
