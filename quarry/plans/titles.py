@@ -97,9 +97,10 @@ def title_word_frequency(titles: DataFrame) -> DataFrame:
 
 def title_duplicates(titles: DataFrame) -> DataFrame:
     """Titles occurring on two or more lines, with their line and file counts."""
+    per_file = titles.groupBy("title", "src_file").agg(F.count(F.lit(1)).alias("n"))
     return (
-        titles.groupBy("title")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("src_file").alias("n_files"))
+        per_file.groupBy("title")
+        .agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_files"))
         .where(F.col("n") >= 2)
     )
 

@@ -97,12 +97,24 @@ def success_rate_per_week(log: DataFrame) -> DataFrame:
     return weeks.withColumn("pct", percent("n_success", "n_rows"))
 
 
-def _users_by(log: DataFrame, key) -> DataFrame:
-    return log.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")
+def _rows_and_distinct(df: DataFrame, keys: list, value, n_rows: str, n_distinct: str) -> DataFrame:
+    """Rows and distinct non-null ``value`` per key, in two aggregation levels.
+
+    Mixing ``count(*)`` with ``count(DISTINCT ...)`` makes Spark expand every
+    input row before the shuffle. Counting rows per (key, value) first, which
+    is combined map-side, and then per key on that smaller table gives the
+    same numbers with less data moved.
+    """
+    pairs = df.groupBy(*keys, value.alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy(*pairs.columns[: len(keys)]).agg(
+        F.sum("_n").cast("long").alias(n_rows), F.count("_value").alias(n_distinct)
     )
 
 
+def _users_by(log: DataFrame, key) -> DataFrame:
+    return _rows_and_distinct(log, [key], F.col("user_id"), "n_rows", "n_users")
+
+
 def distinct_users_per_day(log: DataFrame) -> DataFrame:
     """Rows and distinct non-null users per day."""
     return _users_by(log, day_label("query_time").alias("day"))
@@ -111,9 +123,8 @@ def distinct_users_per_day(log: DataFrame) -> DataFrame:
 def distinct_users_per_week(log: DataFrame) -> DataFrame:
     """Rows and distinct non-null users per US week label."""
     per_day = log.groupBy(day_label("query_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_day.groupBy(week_label("day").alias("week")).agg(
-        F.sum("n").cast("long").alias("n_rows"), F.count_distinct("user_id").alias("n_users")
-    )
+    per_week = per_day.groupBy(week_label("day").alias("week"), "user_id").agg(F.sum("n").alias("n"))
+    return per_week.groupBy("week").agg(F.sum("n").cast("long").alias("n_rows"), F.count("user_id").alias("n_users"))
 
 
 def clicks(log: DataFrame) -> DataFrame:
@@ -147,9 +158,7 @@ def popular_urls_per_week(log: DataFrame, more_than: int = POPULAR_MORE_THAN) ->
 
 def url_click_counts(log: DataFrame) -> DataFrame:
     """Clicks and distinct clicking users per URL."""
-    return clicks(log).groupBy("click_url").agg(
-        F.count(F.lit(1)).alias("n_clicks"), F.count_distinct("user_id").alias("n_users")
-    )
+    return _rows_and_distinct(clicks(log), ["click_url"], F.col("user_id"), "n_clicks", "n_users")
 
 
 def top_urls_by_users(log: DataFrame, k: int = 100) -> DataFrame:
@@ -161,14 +170,19 @@ def top_urls_by_users(log: DataFrame, k: int = 100) -> DataFrame:
 def user_activity(log: DataFrame) -> DataFrame:
     """Per user: rows, distinct times (searches), clicks, distinct days."""
     users = log.where(F.col("user_id").isNotNull())
-    # A null time is one search of its own; count it through a placeholder
-    # that cannot collide with a real time value (those never hold NUL).
-    time_key = F.coalesce(F.col("query_time"), F.lit("\u0000"))
-    return users.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(time_key).alias("n_searches"),
-        F.count_if(has_click()).alias("n_clicks"),
-        F.count_distinct(day_label("query_time")).alias("n_days"),
+    # Three aggregation levels, each combined map-side and each smaller than
+    # the last: per search (a null time is one search), per day, per user.
+    searches = users.groupBy("user_id", "query_time").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(has_click()).alias("c")
+    )
+    days = searches.groupBy("user_id", day_label("query_time").alias("day")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("s"), F.sum("c").alias("c")
+    )
+    return days.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.sum("s").cast("long").alias("n_searches"),
+        F.sum("c").cast("long").alias("n_clicks"),
+        F.count("day").alias("n_days"),
     )
 
 
@@ -197,19 +211,16 @@ def query_length_distribution(log: DataFrame) -> DataFrame:
 
 def distinct_queries_per_day(log: DataFrame) -> DataFrame:
     """Rows and distinct normalised queries per day."""
-    return log.groupBy(day_label("query_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(normalised_query("query")).alias("n_queries"),
+    return _rows_and_distinct(
+        log, [day_label("query_time").alias("day")], normalised_query("query"), "n_rows", "n_queries"
     )
 
 
 def query_url_clicks(log: DataFrame) -> DataFrame:
     """Click-graph edges: clicks and users per normalised query and URL."""
     edges = clicks(log).select("user_id", "click_url", normalised_query("query").alias("query"))
-    return (
-        edges.where(F.col("query").isNotNull())
-        .groupBy("query", "click_url")
-        .agg(F.count(F.lit(1)).alias("n_clicks"), F.count_distinct("user_id").alias("n_users"))
+    return _rows_and_distinct(
+        edges.where(F.col("query").isNotNull()), ["query", "click_url"], F.col("user_id"), "n_clicks", "n_users"
     )
 
 
