@@ -66,3 +66,11 @@ def test_heavy_words_use_arrow_batches(spark, sf0001):
 
     plan = _plan(misra_gries(word_occurrences(load_search_log(spark, sf0001)), "word", 100))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["user_activity", "distinct_users_per_day", "distinct_queries_per_day", "url_click_counts", "title_duplicates"],
+)
+def test_rows_and_distinct_counts_do_not_expand_rows(spark, sf0001, name):
+    assert "Expand" not in _plan(getattr(jobs, name)(spark, sf0001))
