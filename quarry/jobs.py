@@ -307,6 +307,10 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return sessions.session_length_distribution(load_search_log(spark, data_dir))
 
 
+def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.query_reformulations(load_search_log(spark, data_dir))
+
+
 # --- estimates -------------------------------------------------------------------
 
 

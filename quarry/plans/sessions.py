@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import normalised_query
 from quarry.functions.time import strict_timestamp
 from quarry.operators.relational import share_of_total
-from quarry.plans.sql_parts import LOG_CTE, percent as _pct, strict_timestamp as _ts
+from quarry.plans.sql_parts import LOG_CTE, normalised_query as _nq, percent as _pct, strict_timestamp as _ts
 from quarry.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -114,6 +115,54 @@ def session_length_distribution(log: DataFrame) -> DataFrame:
     return share_of_total(bands, "n_sessions")
 
 
+def query_reformulations(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How users rephrase: consecutive searches that change but keep a word.
+
+    A search here is a user's valid time with a normalised query (the
+    smallest one if its rows differ). Each search is paired with the same
+    user's previous such search when it came at most ``gap_seconds`` earlier;
+    the pair is a reformulation when the two queries differ but share a word.
+    Output: ``from_query, to_query, n`` (pairs) and ``n_users``.
+
+    The previous search is found as in :func:`search_sessions`: a lag within
+    (user, day), and for a day's first search the last search of the user's
+    previous active day, from a one-row-per-day summary.
+    """
+    checkpoint_root(log.sparkSession)
+    rows = log.select(
+        "user_id", strict_timestamp("query_time").alias("ts"), normalised_query("query").alias("q")
+    ).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("q").isNotNull())
+    searches = rows.groupBy("user_id", "ts").agg(F.min("q").alias("q")).withColumn("day", F.to_date("ts"))
+    in_day = Window.partitionBy(*USER_DAY).orderBy("ts")
+    over_days = Window.partitionBy("user_id").orderBy("day")
+    searches = (
+        searches.withColumn("prev_ts", F.lag("ts").over(in_day))
+        .withColumn("prev_q", F.lag("q").over(in_day))
+        .checkpoint()
+    )
+    days = searches.groupBy(*USER_DAY).agg(F.max_by(F.struct("ts", "q"), "ts").alias("last"))
+    days = days.select(*USER_DAY, F.lag("last").over(over_days).alias("before"))
+    linked = searches.join(days, USER_DAY).select(
+        "user_id",
+        "ts",
+        "q",
+        F.when(F.col("prev_ts").isNotNull(), F.col("prev_ts")).otherwise(F.col("before.ts")).alias("p_ts"),
+        F.when(F.col("prev_ts").isNotNull(), F.col("prev_q")).otherwise(F.col("before.q")).alias("p_q"),
+    )
+    pairs = linked.where(
+        F.col("p_ts").isNotNull()
+        & (_gap_seconds(F.col("ts"), F.col("p_ts")) <= gap_seconds)
+        & (F.col("p_q") != F.col("q"))
+        & F.arrays_overlap(F.split("p_q", " "), F.split("q", " "))
+    )
+    per_user = pairs.groupBy(F.col("p_q").alias("from_query"), F.col("q").alias("to_query"), "user_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_user.groupBy("from_query", "to_query").agg(
+        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("n_users")
+    )
+
+
 # ----------------------------------------------------------------------------
 # The same analysis stated in plain SQL over the stored tables (a direct
 # per-user window, fine for a single-machine check).
@@ -145,3 +194,17 @@ c AS (SELECT searches, duration, count(*) AS n_sessions FROM b GROUP BY 1, 2),
 t AS (SELECT *, CAST(sum(n_sessions) OVER () AS BIGINT) AS total FROM c)
 SELECT searches, duration, n_sessions, {_pct('n_sessions', 'total')} AS pct FROM t
 """
+
+QUERY_REFORMULATIONS_SQL = f"""
+WITH {LOG_CTE},
+r AS (SELECT user_id, {_ts()} AS ts, {_nq()} AS q FROM log),
+s AS (SELECT user_id, ts, min(q) AS q FROM r
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL AND q IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT user_id, ts, q,
+        lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS p_ts,
+        lag(q) OVER (PARTITION BY user_id ORDER BY ts) AS p_q FROM s),
+p AS (SELECT user_id, p_q AS from_query, q AS to_query FROM l
+      WHERE p_ts IS NOT NULL AND date_diff('second', p_ts, ts) <= {SESSION_GAP_SECONDS} AND p_q <> q
+        AND len(list_intersect(string_split(p_q, ' '), string_split(q, ' '))) > 0)
+SELECT from_query, to_query, count(*) AS n, count(DISTINCT user_id) AS n_users FROM p GROUP BY 1, 2
+"""
