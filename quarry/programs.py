@@ -95,11 +95,16 @@ def initial_histogram(spark: SparkSession, title_paths: list[str], out: str) ->
     text.write_report(with_total(hist), f"{out}/report")
 
 
-def sampled_histogram(spark: SparkSession, title_paths: list[str], out: str, lines: int) -> None:
-    """The histogram over the first ``lines`` lines of every title file."""
-    hist = titles.sampled_histogram(
-        _titles(spark, title_paths), lines, by=("src_file",), order=("block_start", "row_id")
-    )
+def sampled_histogram(
+    spark: SparkSession, title_paths: list[str], out: str, lines: int, per_split: bool = False
+) -> None:
+    """The histogram over the first ``lines`` lines of every title file.
+
+    With ``per_split`` the sample is the first lines of every input split
+    (block) of a file instead, as a split-at-a-time reader would take it.
+    """
+    by = ("src_file", "block_start") if per_split else ("src_file",)
+    hist = titles.sampled_histogram(_titles(spark, title_paths), lines, by=by, order=("block_start", "row_id"))
     text.write_key_values(hist, "bucket", "n", f"{out}/counts")
     text.write_report(with_total(hist), f"{out}/report")
 
@@ -158,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True)
         if name == "sampled_histogram":
             s.add_argument("--lines", type=int, required=True)
+            s.add_argument("--per-split", action="store_true")
         if name == "lexicon":
             s.add_argument("--with-duplicates", action="store_true")
             s.add_argument("--files", type=int, default=10)
@@ -190,7 +196,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.program == "initial_histogram":
         initial_histogram(spark, a.titles, a.out)
     elif a.program == "sampled_histogram":
-        sampled_histogram(spark, a.titles, a.out, a.lines)
+        sampled_histogram(spark, a.titles, a.out, a.lines, a.per_split)
     elif a.program == "lexicon":
         lexicon(spark, a.titles, a.out, distinct=not a.with_duplicates, files=a.files)
     elif a.program == "ingest_logs":

@@ -278,3 +278,19 @@ def test_ingest_program_adds_each_line_once(spark, files, tmp_path):
     assert (first, again) == (8, 0)
     rows = ingest.read_log_table(spark, table)
     assert rows.count() == 8 and rows.where(F.col("click_url").isNotNull()).count() == 4
+
+
+def test_per_split_sample_takes_lines_from_every_split(spark, tmp_path):
+    # Made-up file of 40,000 one-word titles read in several splits.
+    path = _write(tmp_path, "many.txt", [f"w{i}" for i in range(40000)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        t = text.read_titles(spark, [path])
+        n_splits = t.select("block_start").distinct().count()
+        per_split = titles.sampled_histogram(t, 10, by=("src_file", "block_start"), order=("block_start", "row_id"))
+        per_file = titles.sampled_histogram(t, 10, by=("src_file",), order=("block_start", "row_id"))
+        assert n_splits > 1
+        assert per_split.agg(F.sum("n")).first()[0] == 10 * n_splits
+        assert per_file.agg(F.sum("n")).first()[0] == 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
