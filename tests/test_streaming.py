@@ -112,3 +112,20 @@ def test_result_table_replays_and_ignores_uncommitted(spark, tmp_path):
     # A delta written without its commit record (a stop mid-batch) is not read.
     spark.createDataFrame([("a", 99)], "day string, n long").write.parquet(str(tmp_path / "t" / "v=2"))
     assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 5), (None, 2)]
+
+
+def test_search_split_over_files_counts_once(spark, tmp_path):
+    # Made-up rows: one search (user 1 at the same time) has one row in each
+    # file; only the second row's word is a title word.
+    schema = "user_id long, query string, query_time string, item_rank int, click_url string, src_file string"
+    folder = tmp_path / "in"
+    spark.createDataFrame([(1, "zzz", "2006-01-01 10:00:00", None, None, "a")], schema).write.parquet(str(folder / "a"))
+    titles_df = spark.createDataFrame([("t", 0, "Spark_Plug")], "src_file string, line_no long, title string")
+    result, ckpt = str(tmp_path / "r"), str(tmp_path / "c")
+    first = analyses.running_title_coverage(_stream(spark, str(folder)), titles_df, result, ckpt).first()
+    assert (first.n_searches, first.n_found) == (1, 0)
+    spark.createDataFrame([(1, "spark", "2006-01-01 10:00:00", 1, "http://x.example", "b")], schema).write.parquet(
+        str(folder / "b")
+    )
+    final = analyses.running_title_coverage(_stream(spark, str(folder)), titles_df, result, ckpt).first()
+    assert (final.n_searches, final.n_found, final.pct_found) == (1, 1, 100.0)
