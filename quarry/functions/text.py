@@ -115,3 +115,12 @@ def strip_query(query: Column | str, stop_words: Iterable[str]) -> Column:
 def strip_title(title: Column | str, stop_words: Iterable[str]) -> Column:
     """Title with stop segments removed, layout ('_', empty segments) kept."""
     return F.array_join(remove_stopwords(title_segments(title), stop_words), "_")
+
+
+def search_key(user_id: Column | str = "user_id", time: Column | str = "query_time") -> Column:
+    """Text form of a search's identity, ``<user>@@<time>``, for text outputs.
+
+    Inside Spark a search is grouped on the two columns directly; this form
+    is only for writing keys out.
+    """
+    return F.concat_ws("@@", _col(user_id).cast("string"), _col(time))

@@ -65,19 +65,28 @@ def parsed_columns(fields: Column) -> list[Column]:
     ]
 
 
-def parse_log_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_log_lines(
+    lines: DataFrame, keep: list[str] | None = None, keep_header: bool = False, collapse_empty: bool = False
+) -> DataFrame:
     """Typed log rows of every non-header raw line.
 
     ``lines`` has a ``line`` column; the columns named in ``keep`` (such as
     ``src_file`` and ``line_no``) are carried through in front.
+
+    Two options reproduce how a token-at-a-time reader sees the same lines:
+    ``keep_header`` parses header lines as ordinary rows, and
+    ``collapse_empty`` drops empty fields so later fields shift left (an
+    unclicked row with two trailing tabs then has three fields, and a row
+    with an empty query loses its click).
     """
     keep = list(keep or [])
     fields = line_fields(line_text("line"))
-    return (
-        lines.select(*keep, fields.alias("_fields"))
-        .where(~F.coalesce(is_header(F.col("_fields")), F.lit(False)))
-        .select(*keep, *parsed_columns(F.col("_fields")))
-    )
+    if collapse_empty:
+        fields = F.array_remove(fields, "")
+    rows = lines.select(*keep, fields.alias("_fields"))
+    if not keep_header:
+        rows = rows.where(~F.coalesce(is_header(F.col("_fields")), F.lit(False)))
+    return rows.select(*keep, *parsed_columns(F.col("_fields")))
 
 
 def line_status(line: Column | str = "line") -> Column:

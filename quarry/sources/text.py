@@ -58,13 +58,19 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     )
 
 
-def read_search_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_search_log(
+    spark: SparkSession, paths: str | Sequence[str], keep_header: bool = False, collapse_empty: bool = False
+) -> DataFrame:
     """Parse tab-separated log files into the typed search-log layout.
 
     Header lines are dropped wherever they occur; malformed lines are kept
-    with nulls (see :func:`quarry.sources.lines.parse_log_lines`).
+    with nulls (see :func:`quarry.sources.lines.parse_log_lines`, which also
+    explains ``keep_header`` and ``collapse_empty``).
     """
-    return parse_log_lines(read_lines(spark, paths), keep=["src_file"]).select(*LOG_COLUMNS)
+    parsed = parse_log_lines(
+        read_lines(spark, paths), keep=["src_file"], keep_header=keep_header, collapse_empty=collapse_empty
+    )
+    return parsed.select(*LOG_COLUMNS)
 
 
 def read_titles(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

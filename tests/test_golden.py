@@ -294,3 +294,31 @@ def test_per_split_sample_takes_lines_from_every_split(spark, tmp_path):
         assert per_file.agg(F.sum("n")).first()[0] == 10
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_keep_header_counts_headers_as_rows(spark, files):
+    log = text.read_search_log(spark, [files["log"]], keep_header=True)
+    days = {r.day: r.n for r in volume.queries_per_day(log).collect()}
+    assert days["QueryTime"] == 1 and sum(days.values()) == 9
+    weeks = {r.week: r.n for r in volume.queries_per_week(log).collect()}
+    assert weeks["problem"] == 1
+    rate = volume.success_rate(log).first()
+    assert (rate.n_rows, rate.n_success) == (9, 5)
+
+
+def test_collapse_empty_shifts_fields(spark, tmp_path):
+    path = _write(tmp_path, "empty_query.txt", ["5\t\t2006-03-07 01:00:00\t1\thttp://c.example"])
+    kept = text.read_search_log(spark, [path]).first()
+    assert (kept.query, kept.query_time, kept.click_url) == ("", "2006-03-07 01:00:00", "http://c.example")
+    shifted = text.read_search_log(spark, [path], collapse_empty=True)
+    row = shifted.first()
+    assert (row.query, row.query_time, row.click_url) == ("2006-03-07 01:00:00", "1", None)
+    assert volume.queries_per_week(shifted).first().week == "problem"
+    assert volume.success_rate(shifted).first().n_success == 0
+
+
+def test_search_key_text(spark):
+    from quarry.functions.text import search_key
+
+    df = spark.createDataFrame([(1, "2006-01-01 10:00:00"), (None, "x")], "user_id long, query_time string")
+    assert [r.k for r in df.select(search_key().alias("k")).collect()] == ["1@@2006-01-01 10:00:00", "x"]
