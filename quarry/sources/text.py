@@ -102,15 +102,21 @@ def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def write_key_values(df: DataFrame, key: str, value: str, path: str, sort: bool = True) -> None:
+def write_key_values(
+    df: DataFrame, key: str, value: str, path: str, sort: bool = True, single_file: bool = False
+) -> None:
     """Write ``key<TAB>value`` lines, in byte order of the key when ``sort``.
 
     Range partitioning keeps the sort parallel: the part files are ordered,
-    so reading them in name order gives the global order.
+    so reading them in name order gives the global order. ``single_file``
+    merges the ordered parts into one file, for small results only (one task
+    writes it).
     """
     out = df
     if sort:
         out = out.repartitionByRange(key).sortWithinPartitions(key)
+    if single_file:
+        out = out.coalesce(1)
     key_value_lines(out, key, value).write.mode("errorifexists").text(path)
 
 

@@ -322,3 +322,11 @@ def test_search_key_text(spark):
 
     df = spark.createDataFrame([(1, "2006-01-01 10:00:00"), (None, "x")], "user_id long, query_time string")
     assert [r.k for r in df.select(search_key().alias("k")).collect()] == ["1@@2006-01-01 10:00:00", "x"]
+
+
+def test_single_file_key_values_stay_ordered(spark, files, tmp_path):
+    log = text.read_search_log(spark, [files["log"]])
+    out = str(tmp_path / "one")
+    text.write_key_values(volume.queries_per_day(log), "day", "n", out, single_file=True)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    assert _read_parts(out) == ["2006-03-04\t3", "2006-03-05\t2", "2006-03-06\t2", "2006-03-12\t1"]
