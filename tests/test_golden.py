@@ -330,3 +330,33 @@ def test_single_file_key_values_stay_ordered(spark, files, tmp_path):
     text.write_key_values(volume.queries_per_day(log), "day", "n", out, single_file=True)
     assert len(glob.glob(os.path.join(out, "part-*"))) == 1
     assert _read_parts(out) == ["2006-03-04\t3", "2006-03-05\t2", "2006-03-06\t2", "2006-03-12\t1"]
+
+
+def test_headers_inside_a_file_are_dropped(spark, tmp_path):
+    path = _write(tmp_path, "twice.txt", LOG + LOG)
+    assert text.read_search_log(spark, [path]).count() == 16
+
+
+def test_more_than_fifteen_distinct_users(spark, tmp_path):
+    # Made-up clicks: x by 15 users, y by 16 users, z by one user 20 times.
+    lines = []
+    for u in range(15):
+        lines.append(f"{u}\tq\t2006-01-01 00:00:00\t1\thttp://x.example")
+    for u in range(16):
+        lines.append(f"{u}\tq\t2006-01-01 00:00:00\t1\thttp://y.example")
+    for _ in range(20):
+        lines.append("99\tq\t2006-01-01 00:00:00\t1\thttp://z.example")
+    log = text.read_search_log(spark, [_write(tmp_path, "clicks.txt", lines)])
+    assert [tuple(r) for r in volume.popular_urls(log).collect()] == [("http://y.example", 16)]
+
+
+def test_all_buckets_and_the_report(spark, tmp_path):
+    # Made-up titles: one word for every initial.
+    names = [chr(c) + "x" for c in range(ord("a"), ord("z") + 1)] + ["7up", "!bang"]
+    t = text.read_titles(spark, [_write(tmp_path, "all.txt", names)])
+    hist = titles.initial_histogram(t)
+    assert hist.count() == 28 and hist.where(F.col("n") != 1).count() == 0
+    report = titles.initial_histogram_report(t).orderBy("ord").collect()
+    assert len(report) == 29
+    assert [r.bucket for r in report][-3:] == ["number", "symbol", "total"]
+    assert report[-1].n == 28 and abs(report[-1].pct - 100.0) < 1e-9
