@@ -74,3 +74,12 @@ def test_heavy_words_use_arrow_batches(spark, sf0001):
 )
 def test_rows_and_distinct_counts_do_not_expand_rows(spark, sf0001, name):
     assert "Expand" not in _plan(getattr(jobs, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["popular_words", "lexicon", "lexicon_with_duplicates", "title_word_frequency"])
+def test_only_partition_counts_meet_in_one_task(spark, sf0001, name):
+    lines = _plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        assert "output=[_part" in lines[i + 1]
