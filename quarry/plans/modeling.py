@@ -6,7 +6,9 @@
   by a hash of their id into training and held-out users, so no user's
   searches appear on both sides.
 * Topic clusters: each normalised query becomes a TF-IDF vector of its
-  words and of the URLs clicked for it, and k-means groups the vectors.
+  words and of the URLs clicked for it, and k-means with cosine distance
+  groups the vectors. With Euclidean distance, the short, nearly orthogonal
+  query vectors mostly fall into one cluster.
 
 Features are hashed (no vocabulary is collected), and both learners run as
 distributed aggregations over the feature vectors.
@@ -135,7 +137,9 @@ def query_topic_clusters(log: DataFrame, k: int = 20, seed: int = 7) -> DataFram
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=HASH_FEATURES, binary=True),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=1),
             Normalizer(inputCol="tfidf", outputCol="features"),
-            KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=20),
+            KMeans(
+                featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=20, distanceMeasure="cosine"
+            ),
         ]
     )
     model = pipeline.fit(docs)
