@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import clickgraph, coverage, estimates, ingest, modeling, sessions, titles, volume, words
+from quarry.operators.skew import hot_keys
 from quarry.session import scratch_dir
 from quarry.streaming import analyses
 from quarry.sources.tables import (
@@ -365,9 +366,11 @@ def stream_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage over the log's files as a stream; hot words come from the stored log."""
     result, checkpoint = _stream_dirs(spark, "stream_title_coverage")
     stream = analyses.log_stream(spark, data_dir, LOG_FILES)
-    return analyses.running_title_coverage(stream, load_title_lines(spark, data_dir), result, checkpoint)
+    hot = hot_keys(words.word_occurrences(load_search_log(spark, data_dir)), "word")
+    return analyses.running_title_coverage(stream, load_title_lines(spark, data_dir), result, checkpoint, hot)
 
 
 def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

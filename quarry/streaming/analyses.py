@@ -30,6 +30,7 @@ from quarry.plans import coverage as _coverage
 from quarry.plans import ingest as _ingest
 from quarry.plans import volume as _volume
 from quarry.plans.coverage import vocabulary
+from quarry.operators.skew import salted_join
 from quarry.plans.sql_parts import LOG_CTE, query_words as _qw
 from quarry.sources.lines import parse_log_lines
 from quarry.sources.tables import LOG_LINES_SCHEMA, LOG_SCHEMA, not_header
@@ -151,7 +152,9 @@ def running_users_per_day(stream: DataFrame, result: str, checkpoint: str) -> Da
     )
 
 
-def running_title_coverage(stream: DataFrame, titles: DataFrame, result: str, checkpoint: str) -> DataFrame:
+def running_title_coverage(
+    stream: DataFrame, titles: DataFrame, result: str, checkpoint: str, hot: DataFrame | None = None
+) -> DataFrame:
     """Searches with words and searches with a word among title words.
 
     Each word occurrence is looked up in the static title vocabulary
@@ -159,11 +162,19 @@ def running_title_coverage(stream: DataFrame, titles: DataFrame, result: str, ch
     a word and one 'found' key once a word is found; ``dropDuplicates`` on
     ``(kind, user_id, query_time)`` keeps each key once across all files, so
     a search whose rows arrive in different files counts once.
+
+    ``hot`` (``word, rows``, static) names frequent query words, for example
+    from the log stored so far; their lookups are salted over several tasks
+    (:func:`quarry.operators.skew.salted_join`), since a streaming query
+    cannot count its own words before joining them.
     """
     spark = stream.sparkSession
     vocab = vocabulary(titles).select("word", F.lit(True).alias("hit"))
     words = stream.select("user_id", "query_time", F.explode(query_words("query")).alias("word"))
-    marked = words.join(vocab, "word", "left")
+    if hot is None:
+        marked = words.join(vocab, "word", "left")
+    else:
+        marked = salted_join(words, vocab, "word", "left", ["user_id", "query_time", "word"], hot)
     kinds = F.when(F.col("hit").isNotNull(), F.array(F.lit("search"), F.lit("found"))).otherwise(
         F.array(F.lit("search"))
     )

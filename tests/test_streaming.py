@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import hot_keys
 from quarry.plans import coverage, ingest, volume, words
 from quarry.sources.tables import load_log_lines, load_title_lines, read_table, search_log
 from quarry.streaming import analyses
@@ -67,6 +68,12 @@ def test_distinct_aggregates_count_users_once(spark, landing, sf0001):
     )
     batch = coverage.title_coverage(clean, load_title_lines(spark, sf0001)).drop("pct_not_found")
     assert _rows(cov) == _rows(batch)
+    # Salting the frequent words (taken from the stored log) changes nothing.
+    hot = hot_keys(words.word_occurrences(clean), "word").withColumn("rows", F.lit(10**9))
+    salted = analyses.running_title_coverage(
+        _stream(spark, folder), load_title_lines(spark, sf0001), f"{work}/ts", f"{work}/tsc", hot
+    )
+    assert _rows(salted) == _rows(batch)
     rate = analyses.running_success_rate(_stream(spark, folder), f"{work}/s", f"{work}/sc")
     assert _rows(rate) == _rows(volume.success_rate(clean))
     counts = analyses.running_word_counts(_stream(spark, folder), f"{work}/w", f"{work}/wc")
