@@ -111,10 +111,10 @@ def test_result_table_replays_and_ignores_uncommitted(spark, tmp_path):
 
     table = VersionedTable(spark, str(tmp_path / "t"), StructType.fromDDL("day string, n long"), ["day"])
     assert table.current().count() == 0
-    table.write_delta(spark.createDataFrame([("a", 1), (None, 2)], "day string, n long"), 0)
-    table.write_delta(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
-    # A replay of batch 1 rewrites the same delta.
-    table.write_delta(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
+    table.write_batch(spark.createDataFrame([("a", 1), (None, 2)], "day string, n long"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
+    # A replay of batch 1 rewrites the same files.
+    table.write_batch(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
     assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 5), (None, 2)]
     # A delta written without its commit record (a stop mid-batch) is not read.
     spark.createDataFrame([("a", 99)], "day string, n long").write.parquet(str(tmp_path / "t" / "v=2"))
@@ -136,3 +136,22 @@ def test_search_split_over_files_counts_once(spark, tmp_path):
     )
     final = analyses.running_title_coverage(_stream(spark, str(folder)), titles_df, result, ckpt).first()
     assert (final.n_searches, final.n_found, final.pct_found) == (1, 1, 100.0)
+
+
+def test_result_table_snapshots(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from quarry.streaming.tables import VersionedTable
+
+    schema = StructType.fromDDL("word string, n long")
+    table = VersionedTable(spark, str(tmp_path / "t"), schema, ["word"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 3), (None, 1)], [("a", 4)]]
+    for version, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), version)
+    # Batches 2 and 4 were written as whole snapshots.
+    assert spark.read.parquet(str(tmp_path / "t" / "v=4")).count() == 4
+    want = [("a", 4), ("b", 3), ("c", 1), (None, 1)]
+    assert sorted(map(tuple, table.current().collect()), key=str) == sorted(want, key=str)
+    # Replaying a snapshot batch gives the same state.
+    table.write_batch(spark.createDataFrame(batches[4], schema), 4)
+    assert sorted(map(tuple, table.current().collect()), key=str) == sorted(want, key=str)
