@@ -365,20 +365,3 @@ SELECT coalesce(day, '') AS key, CAST(n AS VARCHAR) AS value FROM c
 """
 
 STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stop_words"
-
-
-__all__ = [
-    "append_log_batch",
-    "append_rows",
-    "day_counts_text_roundtrip",
-    "duplicate_log_lines",
-    "duplicate_log_rows",
-    "ingest_log_lines",
-    "merge_day_counts",
-    "read_day_counts",
-    "read_log_table",
-    "save_day_counts",
-    "validate_log_lines",
-    "validation_summary",
-    "write_quarantine",
-]

@@ -178,18 +178,3 @@ TITLE_DUPLICATES_SQL = """
 SELECT title, count(*) AS n, count(DISTINCT src_file) AS n_files
 FROM title_lines GROUP BY 1 HAVING count(*) >= 2
 """
-
-
-__all__ = [
-    "clean_titles",
-    "initial_histogram",
-    "initial_histogram_no_stopwords",
-    "initial_histogram_report",
-    "lexicon",
-    "lexicon_with_duplicates",
-    "lexicon_without_stopwords",
-    "sampled_histogram",
-    "strip_title_stopwords",
-    "title_duplicates",
-    "title_word_frequency",
-]
