@@ -12,5 +12,7 @@ Packages:
   functions;
 * ``quarry.streaming`` - the same analyses maintained over arriving files;
 * ``quarry.jobs`` - one runnable entry point per analysis over a folder of
-  Parquet tables.
+  Parquet tables (``python -m quarry <analysis> <folder>`` runs one);
+* ``quarry.programs`` - text-in, text-out command-line programs over raw log
+  and title files.
 """
