@@ -13,6 +13,7 @@ found once from the edges, hot labels once per round from the per-node state.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +116,10 @@ def bipartite_pagerank(
     s_l = lefts.withColumn("s", F.lit(1.0 / n))
     s_r = rights.withColumn("s", F.lit(1.0 / n))
     while True:
-        new_l = step(s_r, "r", "l", "p_rl").checkpoint()
+        # The left scores are one join away from the checkpointed right
+        # scores, so caching them is enough; the right scores carry the state
+        # into the next round and are checkpointed.
+        new_l = step(s_r, "r", "l", "p_rl").persist(StorageLevel.MEMORY_AND_DISK)
         new_r = step(new_l, "l", "r", "p_lr").checkpoint()
 
         def rel(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
@@ -124,6 +128,7 @@ def bipartite_pagerank(
             )
 
         moved = rel(new_l, s_l, "l").unionByName(rel(new_r, s_r, "r")).agg(F.max("d")).first()[0]
+        s_l.unpersist()
         s_l, s_r = new_l, new_r
         if moved is None or moved <= tolerance:
             # The fixed point sums to 1; rescale the last iterate to match.
