@@ -23,6 +23,11 @@ def having_more_than(df: DataFrame, column: str, k: int) -> DataFrame:
     return df.where(F.col(column) > k)
 
 
+def drop_empty(df: DataFrame, column: str) -> DataFrame:
+    """Drop rows whose ``column`` is the empty string (nulls are kept)."""
+    return df.where(F.col(column).isNull() | (F.col(column) != ""))
+
+
 def share_of_total(df: DataFrame, n: str = "n", name: str = "pct") -> DataFrame:
     """Add each row's ``n`` as a percentage of the column total.
 

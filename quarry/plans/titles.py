@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.classify import initial_bucket
 from quarry.functions.text import strip_title, title_words, vocab_words
 from quarry.operators.ranking import global_rank, head_per_group
-from quarry.operators.relational import count_by, share_of_total, with_total
+from quarry.operators.relational import count_by, drop_empty, share_of_total, with_total
 from quarry.plans.sql_parts import (
     initial_bucket as _bucket,
     percent as _pct,
@@ -72,8 +72,7 @@ def lexicon_with_duplicates(titles: DataFrame) -> DataFrame:
 
 def clean_titles(titles: DataFrame, stop_words: list[str]) -> DataFrame:
     """Titles with stop segments removed; titles left empty are dropped."""
-    cleaned = titles.withColumn("title", strip_title("title", stop_words))
-    return cleaned.where(F.col("title") != "")
+    return drop_empty(titles.withColumn("title", strip_title("title", stop_words)), "title")
 
 
 def strip_title_stopwords(titles: DataFrame, stop_words: list[str]) -> DataFrame:

@@ -43,8 +43,13 @@ def line_fields(text: Column) -> Column:
     return F.split(text, "\t", -1)
 
 
+def field_at(fields: Column, i: int) -> Column:
+    """The ``i``-th field (from 0), or null when the line is shorter."""
+    return F.get(fields, i)
+
+
 def is_header(fields: Column) -> Column:
-    return F.get(fields, 0) == HEADER_ID
+    return field_at(fields, 0) == HEADER_ID
 
 
 def parsed_columns(fields: Column) -> list[Column]:
@@ -54,7 +59,7 @@ def parsed_columns(fields: Column) -> list[Column]:
     of bounded width; click_url is kept only when present, non-empty and not
     followed by a non-empty extra field.
     """
-    f1, f2, f3, f4, f5 = (F.get(fields, i) for i in range(5))
+    f1, f2, f3, f4, f5 = (field_at(fields, i) for i in range(5))
     extra = F.size(F.filter(fields, lambda x, i: (i >= 5) & (x != ""))) > 0
     return [
         F.when(ascii_digits(f1, MAX_ID_DIGITS), f1.cast("long")).alias("user_id"),
@@ -94,7 +99,7 @@ def line_status(line: Column | str = "line") -> Column:
     text = line_text(line)
     fields = line_fields(text)
     n = F.size(fields)
-    f1, f3, f4, f5 = F.get(fields, 0), F.get(fields, 2), F.get(fields, 3), F.get(fields, 4)
+    f1, f3, f4, f5 = (field_at(fields, i) for i in (0, 2, 3, 4))
     click_ok = (
         (n == 3)
         | ((n == 5) & (f4 == "") & (f5 == ""))
