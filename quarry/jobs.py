@@ -2,8 +2,8 @@
 
 Each function takes a session and a data folder holding ``query_log``,
 ``log_lines``, ``title_lines`` and ``stop_words`` (one ``<name>.parquet``
-each) and returns the analysis as a DataFrame. Jobs that must write (exact
-once appends, text round trips, streams) put their files in a new folder
+each) and returns the analysis as a DataFrame. Jobs that must write
+(exactly-once appends, text round trips, streams) put their files in a new folder
 under the session's shared checkpoint folder.
 """
 
@@ -296,7 +296,6 @@ def day_counts_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.day_counts_text_roundtrip(spark, load_search_log(spark, data_dir), path)
 
 
-
 # --- sessions --------------------------------------------------------------------
 
 
