@@ -129,6 +129,14 @@ def ingest_logs(spark: SparkSession, logs: list[str], table: str) -> int:
     return ingest.append_log_batch(spark, table, text.read_numbered_lines(spark, logs))
 
 
+def validate_logs(spark: SparkSession, logs: list[str], quarantine: str) -> DataFrame:
+    """Write defective raw lines, with file and line number, to ``quarantine``.
+
+    Returns the number of lines per status (ok, header and each defect).
+    """
+    return ingest.write_quarantine(text.read_numbered_lines(spark, logs), quarantine)
+
+
 def strip_query_stopwords(spark: SparkSession, logs: list[str], stop_path: str, out: str) -> None:
     """The log with stop words removed from queries, five fields per line."""
     log = text.read_search_log(spark, logs)
@@ -167,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
         if name == "lexicon":
             s.add_argument("--with-duplicates", action="store_true")
             s.add_argument("--files", type=int, default=10)
+    s = sub.add_parser("validate_logs")
+    s.add_argument("logs", nargs="+")
+    s.add_argument("--quarantine", required=True)
     s = sub.add_parser("ingest_logs")
     s.add_argument("logs", nargs="+")
     s.add_argument("--table", required=True)
@@ -199,6 +210,8 @@ def main(argv: list[str] | None = None) -> None:
         sampled_histogram(spark, a.titles, a.out, a.lines, a.per_split)
     elif a.program == "lexicon":
         lexicon(spark, a.titles, a.out, distinct=not a.with_duplicates, files=a.files)
+    elif a.program == "validate_logs":
+        validate_logs(spark, a.logs, a.quarantine).orderBy("status").show(truncate=False)
     elif a.program == "ingest_logs":
         print(ingest_logs(spark, a.logs, a.table))
     elif a.program == "strip_query_stopwords":

@@ -33,3 +33,16 @@ def test_program_arguments(spark, tmp_path):
     for part in sorted(glob.glob(os.path.join(out, "part-*"))):
         lines += open(part, encoding="utf-8").read().splitlines()
     assert lines == ["http://x.example\t1"]
+
+
+def test_validate_program_quarantines_defects(spark, tmp_path):
+    log = tmp_path / "raw.txt"
+    # Made-up raw lines: a header, a good line, a short line and a bad id.
+    log.write_text(
+        "AnonID\tQuery\tQueryTime\n1\tq\t2006-01-01 10:00:00\n7\tonly two\nabc\tq\t2006-01-01 10:00:00\n",
+        encoding="utf-8",
+    )
+    counts = {r.status: r.n for r in programs.validate_logs(spark, [str(log)], str(tmp_path / "q")).collect()}
+    assert counts == {"header": 1, "ok": 1, "short": 1, "bad_id": 1}
+    kept = spark.read.parquet(str(tmp_path / "q"))
+    assert sorted((r.line_no, r.status) for r in kept.collect()) == [(3, "short"), (4, "bad_id")]
