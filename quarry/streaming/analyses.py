@@ -1,10 +1,13 @@
 """Search-log analyses maintained over a stream of arriving files.
 
-Every function here takes a folder that log files arrive in (Parquet files
-of the typed search log, or raw line files), a folder for its result table
-and a checkpoint folder. It runs the streaming query until all files present
-have been processed (``availableNow``) and returns the result table as it
-stands; running it again later processes only the files that arrived since.
+Every function here takes a stream of log files (Parquet files of the typed
+search log, or raw line files), a folder for its result table and a
+checkpoint folder. By default it runs the streaming query until all files
+present have been processed (``availableNow``) and returns the result table
+as it stands; running it again later processes only the files that arrived
+since. With ``every`` (an interval such as ``"1 minute"``) the query keeps
+running in the session, one micro-batch per interval, and the returned
+table reads whatever has been committed when it is queried.
 Checkpoints record which files and state each micro-batch covered, and
 result tables record each batch's updated rows under its batch id (see
 :mod:`quarry.streaming.tables`), so a restart after a stop neither loses nor
@@ -57,36 +60,43 @@ def lines_stream(spark: SparkSession, folder: str, glob: str | None = None, file
     return reader.parquet(folder)
 
 
-def _run_upsert(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    query = (
+def _run_upsert(stream: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None) -> None:
+    """Run the update-mode query into ``table``.
+
+    Without ``every`` it processes the files present and stops; with an
+    interval such as ``"1 minute"`` it keeps running, one micro-batch per
+    interval, and returns at once (the query stays active in the session).
+    """
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(upsert_sink(table))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if every:
+        writer.trigger(processingTime=every).start()
+        return
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def running_day_counts(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
+def running_day_counts(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Rows per day label: ``day, n``."""
     spark = stream.sparkSession
     counts = stream.groupBy(day_label("query_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     table = VersionedTable(spark, result, _schema("day string, n long"), ["day"])
-    _run_upsert(counts, table, checkpoint)
+    _run_upsert(counts, table, checkpoint, every)
     return table.current()
 
 
-def running_success_rate(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
+def running_success_rate(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """One row: rows, click rows and their percentage."""
     spark = stream.sparkSession
     totals = stream.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(has_click()).alias("n_success"))
     table = VersionedTable(spark, result, _schema("n_rows long, n_success long"), [])
-    _run_upsert(totals, table, checkpoint)
+    _run_upsert(totals, table, checkpoint, every)
     current = table.current()
     # Before any input the table is empty; report zero rows then.
     filled = current.unionByName(spark.createDataFrame([(0, 0)], "n_rows long, n_success long")).agg(
@@ -95,7 +105,9 @@ def running_success_rate(stream: DataFrame, result: str, checkpoint: str) -> Dat
     return filled.select("n_rows", "n_success", percent("n_success", "n_rows").alias("pct"))
 
 
-def running_url_reach(stream: DataFrame, result: str, checkpoint: str, more_than: int = 15) -> DataFrame:
+def running_url_reach(
+    stream: DataFrame, result: str, checkpoint: str, more_than: int = 15, every: str | None = None
+) -> DataFrame:
     """URLs with more than ``more_than`` distinct clicking users: ``click_url, n_users``."""
     spark = stream.sparkSession
     reach = (
@@ -106,11 +118,11 @@ def running_url_reach(stream: DataFrame, result: str, checkpoint: str, more_than
         .agg(F.count(F.lit(1)).alias("n_users"))
     )
     table = VersionedTable(spark, result, _schema("click_url string, n_users long"), ["click_url"])
-    _run_upsert(reach, table, checkpoint)
+    _run_upsert(reach, table, checkpoint, every)
     return table.current().where(F.col("n_users") > more_than)
 
 
-def running_word_counts(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
+def running_word_counts(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Occurrences of every lower-cased query word: ``word, n``."""
     spark = stream.sparkSession
     counts = (
@@ -119,11 +131,11 @@ def running_word_counts(stream: DataFrame, result: str, checkpoint: str) -> Data
         .agg(F.count(F.lit(1)).alias("n"))
     )
     table = VersionedTable(spark, result, _schema("word string, n long"), ["word"])
-    _run_upsert(counts, table, checkpoint)
+    _run_upsert(counts, table, checkpoint, every)
     return table.current()
 
 
-def running_users_per_day(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
+def running_users_per_day(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Rows and distinct users per day: ``day, n_rows, n_users``.
 
     Row counts and distinct users are two streaming queries over the same
@@ -131,7 +143,7 @@ def running_users_per_day(stream: DataFrame, result: str, checkpoint: str) -> Da
     checkpoint and result table; the answer joins the two day tables.
     """
     spark = stream.sparkSession
-    rows = running_day_counts(stream, os.path.join(result, "rows"), os.path.join(checkpoint, "rows"))
+    rows = running_day_counts(stream, os.path.join(result, "rows"), os.path.join(checkpoint, "rows"), every)
     users = (
         stream.where(F.col("user_id").isNotNull())
         .select(day_label("query_time").alias("day"), "user_id")
@@ -140,7 +152,7 @@ def running_users_per_day(stream: DataFrame, result: str, checkpoint: str) -> Da
         .agg(F.count(F.lit(1)).alias("n_users"))
     )
     table = VersionedTable(spark, os.path.join(result, "users"), _schema("day string, n_users long"), ["day"])
-    _run_upsert(users, table, os.path.join(checkpoint, "users"))
+    _run_upsert(users, table, os.path.join(checkpoint, "users"), every)
     return (
         rows.alias("r")
         .join(table.current().alias("u"), F.col("r.day").eqNullSafe(F.col("u.day")), "left")
@@ -153,7 +165,12 @@ def running_users_per_day(stream: DataFrame, result: str, checkpoint: str) -> Da
 
 
 def running_title_coverage(
-    stream: DataFrame, titles: DataFrame, result: str, checkpoint: str, hot: DataFrame | None = None
+    stream: DataFrame,
+    titles: DataFrame,
+    result: str,
+    checkpoint: str,
+    hot: DataFrame | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Searches with words and searches with a word among title words.
 
@@ -185,7 +202,7 @@ def running_title_coverage(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     table = VersionedTable(spark, result, _schema("kind string, n long"), ["kind"])
-    _run_upsert(counts, table, checkpoint)
+    _run_upsert(counts, table, checkpoint, every)
     totals = table.current().agg(
         F.coalesce(F.max(F.when(F.col("kind") == "search", F.col("n"))), F.lit(0)).cast("long").alias("n_searches"),
         F.coalesce(F.max(F.when(F.col("kind") == "found", F.col("n"))), F.lit(0)).cast("long").alias("n_found"),

@@ -155,3 +155,21 @@ def test_result_table_snapshots(spark, tmp_path):
     # Replaying a snapshot batch gives the same state.
     table.write_batch(spark.createDataFrame(batches[4], schema), 4)
     assert sorted(map(tuple, table.current().collect()), key=str) == sorted(want, key=str)
+
+
+def test_continuous_trigger_keeps_the_table_current(spark, landing):
+    import time
+
+    folder, log, files = landing
+    _land(log, folder, files[:1])
+    work = tempfile.mkdtemp(prefix="quarry-stream-")
+    table = analyses.running_day_counts(_stream(spark, folder), f"{work}/r", f"{work}/c", every="1 second")
+    try:
+        deadline = time.time() + 120
+        while table.count() == 0 and time.time() < deadline:
+            time.sleep(1)
+            table = analyses.VersionedTable(spark, f"{work}/r", table.schema, ["day"]).current()
+        assert table.count() > 0
+    finally:
+        for query in spark.streams.active:
+            query.stop()
