@@ -70,7 +70,10 @@ def popular_words(spark: SparkSession, logs: list[str], out: str) -> None:
     file-name order.
     """
     ranked = words.popular_words(text.read_search_log(spark, logs))
-    ordered = ranked.repartitionByRange("rank").sortWithinPartitions("rank")
+    # The ranking is already range-partitioned and sorted on (count desc,
+    # word), which is rank order; this sort keeps that guarantee explicit and
+    # costs nothing, since Spark drops a sort the data already satisfies.
+    ordered = ranked.sortWithinPartitions(*words.by_count())
     text.key_value_lines(ordered, "word", "n").write.mode("errorifexists").text(out)
 
 
