@@ -114,12 +114,8 @@ def sampled_histogram(
 
 def lexicon(spark: SparkSession, title_paths: list[str], out: str, distinct: bool = True, files: int = 10) -> None:
     """Title words in byte order in ``files`` range-partitioned part files."""
-    t = _titles(spark, title_paths)
-    if distinct:
-        text.write_sorted(titles.lexicon(t), "word", out, files)
-    else:
-        occurrences = t.select(F.explode(titles.title_words("title")).alias("word"))
-        text.write_sorted(occurrences, "word", out, files)
+    words_ = titles.title_word_rows(_titles(spark, title_paths)).select("word")
+    text.write_sorted(words_.distinct() if distinct else words_, "word", out, files)
 
 
 def ingest_logs(spark: SparkSession, logs: list[str], table: str) -> int:
