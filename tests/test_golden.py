@@ -360,3 +360,9 @@ def test_all_buckets_and_the_report(spark, tmp_path):
     assert len(report) == 29
     assert [r.bucket for r in report][-3:] == ["number", "symbol", "total"]
     assert report[-1].n == 28 and abs(report[-1].pct - 100.0) < 1e-9
+
+
+def test_title_coverage_program_all_words(spark, files):
+    programs.main(["title_coverage", "--titles", files["titles"], "--logs", files["log"], "--out", files["out"], "--match", "all"])
+    found, missing = _read_parts(files["out"])
+    assert found.startswith("Qexist\t57.14") and missing.startswith("Qnot_exit\t42.85")
