@@ -1,14 +1,12 @@
 """Iterative graph computations over edge DataFrames.
 
-Both algorithms are rounds of joins and aggregates, with each round's small
-state (one row per node) written to the shared checkpoint folder so lineage
-stays short and a lost executor only costs the current round. Every round
-ends with one count, used to test convergence; there is no round limit.
-
-Click graphs have hubs (a portal URL clicked from millions of queries), and
-after a few rounds most nodes of a giant component share one label. Joins
-on such keys are salted (:mod:`quarry.operators.skew`): hub endpoints are
-found once from the edges, hot labels once per round from the per-node state.
+Both algorithms are rounds of joins and aggregates, with each round's state
+written to the shared checkpoint folder so lineage stays short and a lost
+executor only costs the current round. Every round ends with one aggregate,
+used to test convergence; there is no round limit.
+
+Click graphs have hubs (a portal URL clicked from millions of queries). The
+random walk salts its joins on them (:mod:`quarry.operators.skew`).
 """
 
 from __future__ import annotations
@@ -21,59 +19,68 @@ from quarry.operators.skew import hot_keys, salted_join
 from quarry.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph, labelled by their smallest right node.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, component`` for every node of an undirected graph.
 
-    ``edges`` has columns ``left`` and ``right``. Returns ``(left, component)``
-    and ``(right, component)``. Each round sends every right node the
-    smallest label among its left neighbours, lets each label jump to its own
-    label (pointer jumping, which halves long chains), and sends the result
-    back to the left nodes. A round that changes no right label is a fixed
-    point: labels are then constant on each component and equal to its
-    smallest right node.
+    A component is named by its smallest node. ``left`` and ``right`` hold
+    node labels of one type; self-loops and repeated edges are ignored.
+
+    Each round first links every node's larger neighbours to the smallest
+    node it sees (large star), then every node's smaller neighbours to the
+    smallest of them (small star). This shortens a chain by a constant factor
+    a round, so rounds grow with the logarithm of its length. A round that
+    changes no edge leaves one star per component.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    hot_l = hot_keys(e, "l").checkpoint()
-    hot_r = hot_keys(e, "r").checkpoint()
-    r_lab = e.select("r").distinct().withColumn("comp", F.col("r")).checkpoint()
-
-    def labels_of_left(r_lab: DataFrame) -> DataFrame:
-        joined = salted_join(e, r_lab, "r", "inner", ["l", "r"], hot_r)
-        return joined.groupBy("l").agg(F.min("comp").alias("comp"))
-
-    l_lab = labels_of_left(r_lab)
+    a, b = F.col(left), F.col(right)
+    high_low = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    state = high_low.distinct().checkpoint()
+    seen = None
     while True:
-        offered = salted_join(e, l_lab, "l", "inner", ["l", "r"], hot_l).groupBy("r").agg(
-            F.min("comp").alias("offer")
-        )
-        stepped = (
-            r_lab.join(offered, "r", "left")
-            .select("r", F.least("comp", F.coalesce("offer", "comp")).alias("comp"))
-            .checkpoint()
-        )
-        # Pointer jumping: each label takes its own label's label. Many nodes
-        # share a label, so the join on it is salted too.
-        label_of_label = stepped.select(F.col("r").alias("comp"), F.col("comp").alias("next"))
-        jumped = (
-            salted_join(stepped, label_of_label, "comp", "left", ["r"], hot_keys(stepped, "comp"))
-            .select("r", F.least("comp", F.coalesce("next", "comp")).alias("comp"))
+        signature = state.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        ).first()
+        if signature == seen:
+            return (
+                state.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                .unionByName(state.select(F.col("v").alias("node"), F.col("v").alias("component")))
+                .distinct()
+            )
+        seen = signature
+        # Each edge u > v: the smallest node next to u is at most v.
+        both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
+        large = (
+            state.select(F.col("v").alias("u"), F.col("u").alias("far"))
+            .join(nearest, "u")
+            .select(F.col("far").alias("u"), F.col("low").alias("v"))
+            .distinct()
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n")
-            .join(r_lab.alias("o"), "r")
-            .where(F.col("n.comp") != F.col("o.comp"))
-            .count()
-        )
-        r_lab = jumped
-        l_lab = labels_of_left(r_lab).checkpoint()
-        if changed == 0:
-            break
-    return (
-        l_lab.select(F.col("l").alias(left), "comp"),
-        r_lab.select(F.col("r").alias(right), "comp"),
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        state = small.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Connected components of a bipartite graph, labelled by their smallest right node.
+
+    ``edges`` has columns ``left`` and ``right``. Returns ``(left, comp)``
+    and ``(right, comp)``. Nodes of both sides enter one graph, right nodes
+    ordered first so that the smallest label of a component is one of them.
+    """
+    nodes = edges.select(
+        F.struct(F.lit(1).alias("side"), F.col(left).alias("label")).alias("l"),
+        F.struct(F.lit(0).alias("side"), F.col(right).alias("label")).alias("r"),
     )
+    found = connected_components(nodes, "l", "r").checkpoint()
+
+    def side(number: int, name: str) -> DataFrame:
+        return found.where(F.col("node.side") == number).select(
+            F.col("node.label").alias(name), F.col("component.label").alias("comp")
+        )
+
+    return side(1, left), side(0, right)
 
 
 def bipartite_pagerank(
