@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language_profiles, parity_join, substring_dedup
+from quarry.llm import context_tree, language_profiles, parity_join, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier documents."""
     cut = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned on six of seven folds."""
+    docs = _table(spark, data_dir, "documents")
+    scores = context_tree.score_texts(docs, docs.where(_fold(7) != 2))
+    return scores.select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
