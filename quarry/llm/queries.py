@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import context_tree, language_profiles, parity_join, substring_dedup
+from quarry.llm import context_tree, fingerprints, language_profiles, parity_join, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,24 @@ def scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half swapped for the next document's."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = docs.withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
+    pairs = fingerprints.with_next(marked, ["text", "fingerprint"])
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
+    changed = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    both = changed.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    return both.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
