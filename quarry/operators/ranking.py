@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 # Low bits of monotonically_increasing_id() hold the row's index in its partition.
 _INDEX_BITS = 33
 
@@ -33,21 +35,24 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
     """Add a dense 1-based position in ``order`` to every row.
 
     ``order`` should be a total order (add tie breakers) so that the numbering
-    is reproducible when a lost partition is recomputed. The range exchange
-    is shared by both uses of the sorted data, so the input is shuffled once.
+    is reproducible. The ordered rows are written once to the checkpoint
+    folder; counts and positions are both read from that copy, so they agree
+    whatever columns the rows have and however the plan is changed later.
     """
+    checkpoint_root(df.sparkSession)
     keys = _cols(order)
-    ranged = df.repartitionByRange(*keys)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.sortWithinPartitions(*keys).select(
-        "*",
-        F.shiftright(mid, _INDEX_BITS).alias("_part"),
-        mid.bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)).alias("_idx"),
-    )
-    # Counting needs no sort: the partition index is the same either way.
-    counts = ranged.groupBy(F.spark_partition_id().cast("long").alias("_part")).agg(
-        F.count(F.lit(1)).alias("_cnt")
+    tagged = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .select(
+            "*",
+            F.shiftright(mid, _INDEX_BITS).alias("_part"),
+            mid.bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)).alias("_idx"),
+        )
+        .checkpoint()
     )
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     return (
