@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import context_tree, fingerprints, language_profiles, parity_join, substring_dedup
+from quarry.llm import (
+    context_tree,
+    decontamination,
+    fingerprints,
+    language_profiles,
+    licenses,
+    mixing,
+    parity_join,
+    secrets,
+    sharding,
+    substring_dedup,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +80,55 @@ def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    docs = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.train_ratio(secrets.labelled_samples(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind, *_ in secrets.PATTERNS]
+    every = F.array_sort(F.concat("secrets", "added"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("secrets")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices that documents hold."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def mixing_rates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to repeat every document for 80 % good, 20 % plain and no toxic text."""
+    docs = _table(spark, data_dir, "documents")
+    model = mixing.learn_domains(docs, mixing.domains_of_labels(_table(spark, data_dir, "labels")))
+    shares = mixing.domain_shares(docs, model).checkpoint()
+    tokens = shares.agg(F.sum("n_tokens")).first()[0] or 0
+    weights = {"high": 0.8, "low": 0.2, "toxic": 0.0}
+    return mixing.fit_rates(shares, [weights[name] * tokens for name in model.domains]).select(
+        "doc_id", "n_tokens", *[F.get("domains", F.lit(d)).alias(name) for d, name in enumerate(model.domains)], "rate"
+    )
+
+
+def shards_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of every document, equal texts together."""
+    placed = sharding.with_shards(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        sharding.row_size(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+    )
+    return sharding.with_slots(placed).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of benchmark items in documents, verbatim or with other values."""
+    return decontamination.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -41,6 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _CODES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _CODES[_IS_SPACE] = 0
 _FOLDED_CODES = _CODES[_LOWER]
+_IS_MARK = np.isin(_BYTES, list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
@@ -94,8 +95,11 @@ def text_chunks(
             start = stop
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Words:
-    """Words of the documents in ``data``; ``fold_case`` lower-cases A to Z."""
+def find_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, plain: bool = False) -> Words:
+    """Words of the documents in ``data``; ``fold_case`` lower-cases A to Z.
+
+    With ``plain``, ASCII punctuation before or after a word does not count.
+    """
     letter = ~_IS_SPACE[data]
     begins = letter.copy()
     begins[1:] &= ~letter[:-1]
@@ -107,9 +111,14 @@ def find_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) ->
         return Words(np.zeros(0, np.uint64), first, offsets)
     # The sum of code * base**position over a word, moved back to position 0.
     terms = (_FOLDED_CODES if fold_case else _CODES)[data]
+    origin = first
+    if plain:
+        terms[_IS_MARK[data]] = 0
+        solid = np.append(np.flatnonzero(terms), len(data) - 1)
+        origin = solid[np.searchsorted(solid[:-1], first)]
     terms *= _powers_of(_BASE, len(data))
     hashes = np.add.reduceat(terms, first)
-    hashes *= _powers_of(_INVERSE, len(data))[first]
+    hashes *= _powers_of(_INVERSE, len(data))[origin]
     return Words(mix(hashes), first, offsets)
 
 
