@@ -95,12 +95,13 @@ def learn_profiles(
 ) -> DataFrame:
     """``lang, gram, rank``: the ``size`` most frequent n-grams of every language.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``.
+    ``labelled`` has ``doc_id``, ``text`` and ``lang``, with as many different
+    languages as profiles can be sent to every task.
     """
     usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", F.col("lang").cast("string"))
     share = usable.groupBy("lang").agg((F.lit(float(sample_per_language)) / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = usable.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = usable.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
     counts = sample.mapInArrow(_count_ngrams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size).select("lang", "gram", "rank")
