@@ -7,7 +7,7 @@ Packages:
 * ``quarry.sources`` - typed tables, raw-line parsing and validation, text
   readers and writers;
 * ``quarry.operators`` - reusable relational building blocks (grouped
-  counts, shares, distributed ranking and top-k, graph iterations, sketches);
+  counts, shares, distributed ranking and top-k, graph iterations);
 * ``quarry.plans`` - the analyses themselves, as DataFrame to DataFrame
   functions;
 * ``quarry.streaming`` - the same analyses maintained over arriving files;

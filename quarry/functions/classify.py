@@ -33,7 +33,7 @@ def initial_bucket(word: Column | str) -> Column:
 
 def ascii_digits(text: Column | str, max_len: int) -> Column:
     """True when ``text`` is 1 to ``max_len`` ASCII digits."""
-    return _col(text).rlike(f"^[0-9]{{1,{max_len}}}$")
+    return _col(text).rlike(rf"\A[0-9]{{1,{max_len}}}\z")
 
 
 def percent(part: Column | str, total: Column | str) -> Column:

@@ -84,7 +84,7 @@ def normalised_query(query: Column | str) -> Column:
 
 def word_count(query: Column | str) -> Column:
     """Number of non-empty space-separated pieces; 0 for null or blank."""
-    return F.coalesce(F.size(raw_query_words(query)), F.lit(0)).cast("int")
+    return F.when(_col(query).isNull(), 0).otherwise(F.size(raw_query_words(query))).cast("int")
 
 
 def remove_stopwords(tokens: Column, stop_words: Iterable[str]) -> Column:
@@ -123,4 +123,5 @@ def search_key(user_id: Column | str = "user_id", time: Column | str = "query_ti
     Inside Spark a search is grouped on the two columns directly; this form
     is only for writing keys out.
     """
-    return F.concat_ws("@@", _col(user_id).cast("string"), _col(time))
+    parts = [F.coalesce(c.cast("string"), F.lit("")) for c in (_col(user_id), _col(time))]
+    return F.concat_ws("@@", *parts)

@@ -327,11 +327,14 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streams -----------------------------------------------------------------------
-# The stored tables are read as a stream of arriving files: the log table's
-# files (or raw line files) in the data folder are the landing zone.
+# The stored tables are read as a stream of arriving files. A table is one file
+# or a folder of part files; a path pattern covers both.
 
-LOG_FILES = "query_log*.parquet"
-LINE_FILES = "log_lines*.parquet"
+FILES_PER_BATCH = 1_000
+
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.log_stream(spark, f"{data_dir}/query_log*.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -341,45 +344,45 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_queries_per_day")
-    return analyses.running_day_counts(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+    return analyses.running_day_counts(_log_stream(spark, data_dir), result, checkpoint)
 
 
 def stream_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_success_rate")
-    return analyses.running_success_rate(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+    return analyses.running_success_rate(_log_stream(spark, data_dir), result, checkpoint)
 
 
 def stream_popular_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_popular_urls")
-    return analyses.running_url_reach(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+    return analyses.running_url_reach(_log_stream(spark, data_dir), result, checkpoint)
 
 
 def stream_popular_words(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_popular_words")
-    return analyses.running_word_counts(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+    return analyses.running_word_counts(_log_stream(spark, data_dir), result, checkpoint)
 
 
 def stream_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_distinct_users_per_day")
-    return analyses.running_users_per_day(analyses.log_stream(spark, data_dir, LOG_FILES), result, checkpoint)
+    return analyses.running_users_per_day(_log_stream(spark, data_dir), result, checkpoint)
 
 
 def stream_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage over the log's files as a stream; hot words come from the stored log."""
     result, checkpoint = _stream_dirs(spark, "stream_title_coverage")
-    stream = analyses.log_stream(spark, data_dir, LOG_FILES)
-    hot = hot_keys(words.word_occurrences(load_search_log(spark, data_dir)), "word")
+    stream = _log_stream(spark, data_dir)
+    hot = hot_keys(words.word_occurrences(load_search_log(spark, data_dir)), "word").checkpoint()
     return analyses.running_title_coverage(stream, load_title_lines(spark, data_dir), result, checkpoint, hot)
 
 
 def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_ingest_log_lines")
-    return analyses.ingest_lines_stream(analyses.lines_stream(spark, data_dir, LINE_FILES), result, checkpoint)
+    return analyses.ingest_lines_stream(analyses.lines_stream(spark, f"{data_dir}/log_lines*.parquet", files_per_batch=FILES_PER_BATCH), result, checkpoint)
 
 
 def stream_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_hourly_counts_watermark")
-    stream = analyses.log_stream(spark, data_dir, LOG_FILES)
+    stream = _log_stream(spark, data_dir)
     return analyses.hourly_counts_with_watermark(stream, result, checkpoint)
 
 

@@ -103,10 +103,9 @@ def bipartite_pagerank(
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).cast("double").alias("w"))
     w_l = e.groupBy("l").agg(F.sum("w").alias("wl"))
     w_r = e.groupBy("r").agg(F.sum("w").alias("wr"))
+    weighed = salted_join(salted_join(e, w_l, "l", "inner", ["r"]), w_r, "r", "inner", ["l"])
     moves = (
-        e.join(w_l, "l")
-        .join(w_r, "r")
-        .select("l", "r", (F.col("w") / F.col("wl")).alias("p_lr"), (F.col("w") / F.col("wr")).alias("p_rl"))
+        weighed.select("l", "r", (F.col("w") / F.col("wl")).alias("p_lr"), (F.col("w") / F.col("wr")).alias("p_rl"))
         .checkpoint()
     )
     lefts = moves.select("l").distinct().checkpoint()

@@ -116,7 +116,8 @@ def coverage_per_day(log: DataFrame, titles: DataFrame) -> DataFrame:
 
 def top_missing_words(log: DataFrame, titles: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent query words that no title holds."""
-    counts = missing_query_words(log, titles).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = word_occurrences(log).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.join(vocabulary(titles), "word", "left_anti")
     return top_k(counts, k, [F.desc("n"), F.asc("word")]).select("word", "n", "rank")
 
 

@@ -6,10 +6,10 @@
   modes, which keep the hashed values themselves and are practically exact;
   a plain HyperLogLog (``approx_count_distinct``) can merge two of four
   users into one register and report three.
-* Heavy query words use a Misra-Gries summary of ``HEAVY_COUNTERS`` counters
-  per task: a word's estimate is at most ``T / 20001`` below its count, so
-  every word of share 0.1% or more clears the 0.075% report line, and no
-  word under 0.05% can reach it.
+* Heavy query words use the built-in frequent-items sketch with room for
+  ``HEAVY_TRACKED`` words. Its counts are off by a few times ``T`` divided by
+  that number at most, so every word of share 0.1% or more clears the 0.075%
+  report line, and no word under 0.05% can reach it.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.time import day_label
-from quarry.operators.sketches import heavy_hitters
 from quarry.plans.volume import clicks
 from quarry.plans.words import word_occurrences
 
 SKETCH_LG_K = 14
-HEAVY_COUNTERS = 20_000
+HEAVY_TRACKED = 1 << 16
+HEAVY_REPORTED = 2_000
 HEAVY_REPORT_SHARE = 0.00075
 
 
@@ -46,7 +46,12 @@ def approx_distinct_users_per_day(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_words(log: DataFrame, share: float = HEAVY_REPORT_SHARE, k: int = HEAVY_COUNTERS) -> DataFrame:
+def approx_heavy_words(log: DataFrame, share: float = HEAVY_REPORT_SHARE) -> DataFrame:
     """Frequent query words with estimated counts, from one bounded pass."""
-    found, _ = heavy_hitters(word_occurrences(log), "word", share, k)
-    return found.select(F.col("item").alias("word"), "n_est")
+    found = word_occurrences(log).agg(
+        F.expr(f"approx_top_k(word, {HEAVY_REPORTED}, {HEAVY_TRACKED})").alias("top"), F.count("word").alias("total")
+    )
+    items = found.select("total", F.explode("top").alias("top"))
+    return items.where(F.col("top.count") >= F.col("total") * share).select(
+        F.col("top.item").alias("word"), F.col("top.count").alias("n_est")
+    )

@@ -102,7 +102,9 @@ def duplicate_log_rows(log: DataFrame) -> DataFrame:
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -156,8 +158,8 @@ def append_log_batch(spark: SparkSession, table_dir: str, lines: DataFrame) -> i
     ``applied/`` (the ledger of ``src_file, line_no`` keys already added).
     Lines already in the ledger are skipped, so re-running the job adds
     nothing twice. A stop after the data but before the ledger is written
-    leaves the same lines unrecorded, so the next run stages the same batch
-    under the same name and rewrites its partition. Returns the rows added.
+    leaves data that no reader counts; the next run stages these lines again,
+    alone or with others that arrived since. Returns the rows added.
     """
     rows, _, n = stage_batch(spark, table_dir, lines)
     if n == 0:
@@ -180,6 +182,8 @@ def append_rows(spark: SparkSession, table_dir: str, rows: DataFrame, batch: str
         .partitionBy(BATCH_COLUMN)
         .parquet(os.path.join(table_dir, "data"))
     )
+    loaded = spark.createDataFrame([(None, None, batch)], LEDGER_SCHEMA)
+    _replace_partition(loaded, os.path.join(table_dir, "applied"))
 
 
 def read_log_table(spark: SparkSession, table_dir: str, base: DataFrame | None = None) -> DataFrame:
@@ -187,9 +191,12 @@ def read_log_table(spark: SparkSession, table_dir: str, base: DataFrame | None =
 
     ``base`` is an existing, read-only log that the table extends: its rows
     are read in place rather than copied, and the appended batches live in
-    ``table_dir``.
+    ``table_dir``. Only batches named in the ledger count: data left by a
+    stop before its batch was recorded is not part of the table.
     """
-    added = _read_or_empty(spark, os.path.join(table_dir, "data"), TABLE_SCHEMA).select(*LOG_COLUMNS)
+    recorded = _read_or_empty(spark, os.path.join(table_dir, "applied"), LEDGER_SCHEMA).select(BATCH_COLUMN).distinct()
+    data = _read_or_empty(spark, os.path.join(table_dir, "data"), TABLE_SCHEMA)
+    added = data.join(F.broadcast(recorded), BATCH_COLUMN, "left_semi").select(*LOG_COLUMNS)
     return added if base is None else base.select(*LOG_COLUMNS).unionByName(added)
 
 
@@ -211,7 +218,7 @@ def save_day_counts(spark: SparkSession, state_dir: str, log: DataFrame) -> None
     counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "version"
     ).parquet(os.path.join(state_dir, "counts"))
-    marker = spark.createDataFrame([("", 0)], APPLIED_FILES_SCHEMA)
+    marker = spark.createDataFrame([(None, 0)], APPLIED_FILES_SCHEMA)
     marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "version"
     ).parquet(os.path.join(state_dir, "applied"))

@@ -104,7 +104,9 @@ def new_words_per_day(log: DataFrame) -> DataFrame:
     dated = log.withColumn("day", day_label("query_time")).where(strict_day("day").isNotNull())
     pairs = word_occurrences(dated, "day").distinct()
     first = pairs.groupBy("word").agg(F.min("day").alias("first_day"))
-    used = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("n_words"))
+    # A day whose queries hold no word has zeros.
+    counted = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("n_words"))
+    used = dated.select("day").distinct().join(counted, "day", "left").select("day", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"))
     new = first.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("n_new"))
     return (
         used.join(new, "day", "left")
@@ -169,7 +171,8 @@ WITH {LOG_CTE}, dated AS (SELECT {DAY} AS day, query FROM log),
 occ AS (SELECT day, unnest({_qw()}) AS word FROM dated WHERE {_strict_day('day')} IS NOT NULL),
 w AS (SELECT DISTINCT day, word FROM occ),
 first AS (SELECT word, min(day) AS first_day FROM w GROUP BY 1),
-used AS (SELECT day, count(*) AS n_words FROM w GROUP BY 1),
+days AS (SELECT DISTINCT day FROM dated WHERE {_strict_day('day')} IS NOT NULL),
+used AS (SELECT d.day, count(w.word) AS n_words FROM days d LEFT JOIN w ON d.day = w.day GROUP BY 1),
 new AS (SELECT first_day AS day, count(*) AS n_new FROM first GROUP BY 1)
 SELECT u.day, u.n_words, coalesce(n.n_new, 0) AS n_new FROM used u LEFT JOIN new n ON u.day = n.day
 """

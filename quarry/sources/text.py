@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.lines import parse_log_lines
+from quarry.sources.lines import line_text, parse_log_lines
 from quarry.sources.tables import LOG_COLUMNS
 
 
@@ -23,13 +23,15 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines of one or more text paths: ``src_file, line``.
+    """Lines of one or more text paths: ``src_file`` (the file's full path), ``line``.
+
+    A line ends at a line feed only; a carriage return before it stays.
 
     ``block_start`` and ``row_id`` give a reproducible order inside a file
     (byte offset of the split, then position in it).
     """
-    return spark.read.text(_paths(paths)).select(
-        F.col("_metadata.file_name").alias("src_file"),
+    return spark.read.text(_paths(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
@@ -75,7 +77,7 @@ def read_search_log(
 
 def read_titles(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One title per line: ``src_file, block_start, row_id, title``."""
-    return read_lines(spark, paths).withColumnRenamed("line", "title")
+    return read_lines(spark, paths).select("src_file", "block_start", "row_id", line_text("line").alias("title"))
 
 
 def read_stop_words(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -86,7 +88,7 @@ def read_stop_words(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
 def read_key_values(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Saved ``key<TAB>value`` lines, split at the first tab."""
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(_paths(paths)).select(
+    return spark.read.text(_paths(paths), lineSep="\n").select(
         F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value")
     )
 

@@ -45,7 +45,9 @@ class VersionedTable:
         """Latest committed batch and latest committed snapshot (before ``before``)."""
         try:
             commits = self.spark.read.parquet(os.path.join(self.path, COMMITS))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None, None
         if before is not None:
             commits = commits.where(F.col(VERSION) < before)

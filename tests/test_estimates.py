@@ -41,14 +41,13 @@ def test_heavy_words_against_exact_counts(spark, sf001):
         assert abs(n - exact[w]) <= 0.0001 * total
 
 
-def test_heavy_words_with_few_counters_keeps_the_bound(spark):
-    # Made-up words: one hot word among many rare ones, summarised with only
-    # 50 counters per task so that decrements actually happen.
-    rows = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(7000)]
-    df = spark.createDataFrame(rows, "word string").repartition(4)
-    found, total = estimates.heavy_hitters(df, "word", 0.05, 50)
-    got = {r.item: r.n_est for r in found.collect()}
-    assert total == 10000
-    assert set(got) == {"hot"}
-    assert 3000 - total / 51 <= got["hot"] <= 3000
-    assert found.where(F.col("n_est") > 3000).count() == 0
+def test_heavy_words_among_more_words_than_the_sketch_holds(spark):
+    # Made-up words: two hot ones among 150,000 rare ones.
+    rare = spark.range(150_000).select(F.concat(F.lit("w"), "id").alias("query"))
+    hot = spark.range(3_000).select(F.lit("hot warm").alias("query"))
+    log = rare.union(hot).select(
+        F.lit(1).cast("long").alias("user_id"), "query", F.lit("2006-01-01 00:00:00").alias("query_time"),
+        F.lit(None).cast("int").alias("item_rank"), F.lit(None).cast("string").alias("click_url"), F.lit("f").alias("src_file"),
+    )
+    got = {r.word: r.n_est for r in estimates.approx_heavy_words(log).collect()}
+    assert set(got) == {"hot", "warm"} and all(abs(n - 3_000) <= 20 for n in got.values())

@@ -321,7 +321,7 @@ def test_search_key_text(spark):
     from quarry.functions.text import search_key
 
     df = spark.createDataFrame([(1, "2006-01-01 10:00:00"), (None, "x")], "user_id long, query_time string")
-    assert [r.k for r in df.select(search_key().alias("k")).collect()] == ["1@@2006-01-01 10:00:00", "x"]
+    assert [r.k for r in df.select(search_key().alias("k")).collect()] == ["1@@2006-01-01 10:00:00", "@@x"]
 
 
 def test_single_file_key_values_stay_ordered(spark, files, tmp_path):

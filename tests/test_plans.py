@@ -47,11 +47,17 @@ def test_per_group_limits_trim_before_the_shuffle(spark, sf0001):
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_full_rankings_use_range_partitioning(spark, sf0001):
-    for name in ("popular_words", "lexicon", "lexicon_with_duplicates", "query_lexicon"):
-        plan = _plan(getattr(jobs, name)(spark, sf0001))
-        assert "rangepartitioning" in plan
-        assert "ReusedExchange" in plan
+def test_global_ranks_are_dense_with_extra_columns(spark):
+    from quarry.operators.ranking import global_rank
+
+    rows = spark.range(20_000).selectExpr("id % 5000 as k", "id", "uuid() as other").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = global_rank(rows, ["k", "id"]).orderBy("rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [r["rank"] for r in got] == list(range(1, 20_001))
+    assert [(r.k, r.id) for r in got] == sorted((r.k, r.id) for r in got)
 
 
 def test_distinct_counts_are_combined_map_side(spark, sf0001):
@@ -59,14 +65,6 @@ def test_distinct_counts_are_combined_map_side(spark, sf0001):
     assert "partial_count" in plan or "merge_count" in plan
 
 
-def test_heavy_words_use_arrow_batches(spark, sf0001):
-    from quarry.plans.estimates import word_occurrences
-    from quarry.operators.sketches import misra_gries
-    from quarry.sources.tables import load_search_log
-
-    plan = _plan(misra_gries(word_occurrences(load_search_log(spark, sf0001)), "word", 100))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
-
 
 @pytest.mark.parametrize(
     "name",

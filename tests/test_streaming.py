@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quarry import jobs
 from quarry.operators.skew import hot_keys
 from quarry.plans import coverage, ingest, volume, words
 from quarry.sources.tables import load_log_lines, load_title_lines, read_table, search_log
@@ -173,3 +174,10 @@ def test_continuous_trigger_keeps_the_table_current(spark, landing):
     finally:
         for query in spark.streams.active:
             query.stop()
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/query_log.parquet")
+    log.repartition(3).write.parquet(str(tmp_path / "query_log.parquet"))
+    got = {tuple(r) for r in jobs.stream_queries_per_day(spark, str(tmp_path)).collect()}
+    assert got == {tuple(r) for r in jobs.queries_per_day(spark, sf0001).select("day", "n").collect()} and got
