@@ -14,32 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, language_profiles, mixing, parity_join, sharding
+from quarry.llm.selection import without
 from quarry.session import scratch_dir
 
-MOST_BROADCAST = 5_000_000
-
-
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without these ids; up to ``MOST_BROADCAST`` of them are sent to all tasks."""
-    ids = dropped.select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_anti")
-
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which a language can be recognised; texts without letters go."""
     found = language_profiles.identify_language(docs, language_profiles.learn_profiles(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language_profiles.UNDETERMINED))
+    return without(docs, found.where(F.col("lang_pred") == language_profiles.UNDETERMINED))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    return _without(docs, parity_join.similar_groups(docs).where("doc_id != component_id"))
+    return without(docs, parity_join.similar_groups(docs).where("doc_id != component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, decontamination.benchmark_passages(docs, benchmark))
+    return without(docs, decontamination.benchmark_passages(docs, benchmark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +43,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     sums = [F.sum(F.get("domains", F.lit(d)) * F.col("n_tokens")) for d in range(len(model.domains))]
     present = shares.agg(*sums).first()
     targets = [0.0 if name == "toxic" else n or 0.0 for name, n in zip(model.domains, present, strict=True)]
-    return _without(docs, mixing.fit_rates(shares, targets).where("rate < 0.5"))
+    return without(docs, mixing.fit_rates(shares, targets).where("rate < 0.5"))
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,11 +16,15 @@ similarity of at least ``percent / 100``, without comparing all pairs:
   spare, so that a set with few empty parts need not join on them; the few
   sets with more are sketched again with other hashes among themselves.
 
-Documents with equal sets are one node. Only connectivity is asked for, so a
-group of near copies is first compared with one member per symbol. Pairs that
-share a symbol and are still in different components are then compared in
-full: no link between different texts is lost, and a group of ``n`` copies
-costs about ``n`` comparisons instead of ``n * n``.
+Documents with equal sets are one node. Only connectivity is asked for, so
+the nodes that share a symbol are first compared with the most typical one of
+them (the one with most shared symbols), and a group of ``n`` near copies
+costs about ``n`` comparisons instead of ``n * n``. Nodes that share a symbol
+and are still in different components are then compared in full where at most
+``CROWD`` nodes have the symbol, and with ``CENTRES`` more members where it is
+a crowd. Two linked texts far from the typical text of a crowd differ from it
+in the same places, and the symbols there are shared by few others, so the
+full comparison sees them.
 
 Results for odd rows: a null or blank text has an empty set and is linked
 with nothing. A row without a document id takes no part and has no
@@ -33,10 +37,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import signed
+from quarry.llm.selection import sized
 from quarry.llm.words import find_words, mix, shingle_sets, text_chunks
 from quarry.operators.graph import connected_components
 from quarry.session import checkpoint_root
@@ -45,6 +50,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BAND_GROWTH = 1.25
 SKETCHES = 3
+CROWD = 32
+CENTRES = 3
 
 
 def most_different(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -128,10 +135,9 @@ def _emit_sets(length: int):
 
 def _emit_keys(length: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in text_chunks(batches):
+        for rows, data, bounds in text_chunks(batches):
             hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
             sizes = np.diff(offsets)
-            nodes = signed(_set_ids(hashes, offsets))
             owners = np.repeat(np.arange(len(sizes)), sizes)
             floors = _bands(int(sizes.max(initial=1)) + 1, percent)
             own = np.searchsorted(floors, np.maximum(sizes, 1), "right") - 1
@@ -140,7 +146,9 @@ def _emit_keys(length: int, percent: int):
             for bands, chosen in ((own, sizes > 0), (np.maximum(own - 1, 0), below)):
                 mine = chosen[owners]
                 keys, of = _symbols(hashes[mine], owners[mine], np.where(chosen, sizes, 0), bands, floors, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(nodes[of])], ["key", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed(keys)), rows.column("doc_id").take(pa.array(of))], ["key", "doc_id"]
+                )
 
     return run
 
@@ -170,6 +178,11 @@ def _links(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(length, percent), "a bigint, b bigint")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of different nodes, the larger first."""
+    return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -183,41 +196,44 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     sets = texts.mapInArrow(_emit_sets(length), f"doc_id {kind}, n_shingles bigint, node bigint").checkpoint()
     nodes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    keys = texts.where("doc_id is not null").select("text").mapInArrow(_emit_keys(length, percent), "key bigint, node bigint")
-    buckets = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre < other")
-    members = keys.join(buckets.select("key", "centre"), "key").distinct().checkpoint()
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Links among the pairs, with one text read for every node in them."""
-        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        chosen = needed.join(nodes, "node")
-        return _links(pairs, texts.join(chosen, "doc_id").dropDuplicates(["node"]), length, percent)
-
-    stars = members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct().checkpoint()
-    links = compared(stars).checkpoint()
-    found = connected_components(links, "a", "b").checkpoint()
-
-    # What is left: nodes that share a symbol but no component yet.
-    placed = members.select("key", "node").join(found, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("key"), "key").checkpoint()
-    groups = apart.select("key", "component").distinct()
-    crossings = (
-        groups.withColumnRenamed("component", "left")
-        .join(groups.withColumnRenamed("component", "right"), "key")
-        .where("left < right")
-    )
-    rest = (
-        crossings.join(apart.select("key", F.col("component").alias("left"), F.col("node").alias("x")), ["key", "left"])
-        .join(apart.select("key", F.col("component").alias("right"), F.col("node").alias("y")), ["key", "right"])
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+    keys = texts.where("doc_id is not null").mapInArrow(_emit_keys(length, percent), f"key bigint, doc_id {kind}")
+    # One exchange: rows are two numbers, and a window needs no second copy of them.
+    same = Window.partitionBy("key")
+    shared = keys.select("key", "doc_id", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
+    members = (
+        shared.where("low < high")
+        .select("key", "doc_id")
+        .join(sets.where("n_shingles > 0").select("doc_id", "node").distinct(), "doc_id")
+        .select("key", "node")
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
         .checkpoint()
     )
-    more = compared(rest).checkpoint()
+    typical = members.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
+    centres = members.join(typical, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
+    stars = _ordered(members.join(centres, "key").select(F.col("node").alias("a"), "b")).checkpoint()
+
+    # One text of every node that has a partner to be compared with.
+    compared = nodes.join(members.select("node").distinct(), "node")
+    chosen = texts.join(sized(compared), "doc_id").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    links = _links(stars, chosen, length, percent).checkpoint()
+    found = connected_components(links, "a", "b").checkpoint()
+
+    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    picks = [F.max_by("node", F.xxhash64("node", F.lit(k))).alias(f"pick{k}") for k in range(CENTRES)]
+    mixed = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), *picks)
+        .where("low < high")
+    )
+    apart = placed.join(mixed, "key").checkpoint()
+    few = apart.where(F.col("n") <= CROWD).select("key", "node", "component")
+    others = few.select("key", F.col("node").alias("b"), F.col("component").alias("theirs"))
+    in_full = few.join(others, "key").where("node < b and component != theirs").select(F.col("node").alias("a"), "b")
+    # Symbols of one crowd mostly pick the same members.
+    crowd = apart.where(F.col("n") > CROWD).select("node", F.array(*[f"pick{k}" for k in range(CENTRES)]).alias("picks")).distinct()
+    crowd = crowd.select(F.col("node").alias("a"), F.explode("picks").alias("b"))
+    rest = _ordered(in_full.union(crowd)).join(stars, ["a", "b"], "left_anti")
+    more = _links(rest, chosen, length, percent).checkpoint()
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
 
