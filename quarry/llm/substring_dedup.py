@@ -12,6 +12,9 @@ Seed and extend, in three distributed steps:
 3. *Maximal repeats.* Overlapping repeated windows of a document merge into
    spans, which are cut from its text.
 
+Texts that repeat an earlier one word for word are known by their digest and
+skip the first two steps.
+
 Rows meet only through aggregates with a map-side combine and equi-joins
 that adaptive execution can split, so a passage found in a third of all
 documents is neither gathered in one task nor expanded into pairs.
@@ -27,12 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import lists, signed
 from quarry.llm.words import Words, find_words, mix, text_chunks, window_hashes, word_ends
-from quarry.session import checkpoint_root
 
 WINDOW_WORDS = 13
 SEED_WORDS = 5
@@ -91,20 +93,41 @@ def _emit_windows(length: int, seed: int):
     return run
 
 
+def _by_id(docs: DataFrame) -> DataFrame:
+    """Ids and texts, dealt by id; Spark shuffles them once for all joins of a query."""
+    return docs.select("doc_id", "text").repartition("doc_id")
+
+
+def _is_copy() -> Column:
+    return F.coalesce(F.array_contains("copies", F.md5("text")), F.lit(False))
+
+
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, copies``: digests of the texts that a smaller document id has word for word."""
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.md5("text").alias("digest"))
+    holder = texts.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"))
+    copies = texts.join(holder.where("holder < other"), "digest").where("holder < doc_id")
+    return copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copies"))
+
+
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
-    """``doc_id, starts``: first words of the windows that a smaller document id also holds."""
-    checkpoint_root(docs.sparkSession)
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    anchors = texts.mapInArrow(_emit_anchors(length, seed), f"anchor bigint, doc_id {kind}")
+    """``doc_id, starts``: first words of the windows that a smaller document id also holds.
+
+    Copies of whole texts take no part: the first of them has the same
+    windows and a smaller id.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    first_texts = _by_id(docs).join(copied_texts(docs), "doc_id", "left").where(~_is_copy()).select("doc_id", "text")
+    anchors = first_texts.mapInArrow(_emit_anchors(length, seed), f"anchor bigint, doc_id {kind}")
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
-    windows = texts.join(seeds, "doc_id").mapInArrow(
+    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    # Left joins only: a filter on one use of the texts would make it a second shuffle.
+    windows = _by_id(docs).join(seeds, "doc_id", "left").mapInArrow(
         _emit_windows(length, seed), f"window bigint, doc_id {kind}, first int"
     )
     holder = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"))
     repeated = windows.join(holder.where("holder < other"), "window").where("holder < doc_id")
-    return repeated.groupBy("doc_id").agg(F.collect_set("first").alias("starts")).checkpoint()
+    return repeated.groupBy("doc_id").agg(F.collect_set("first").alias("starts"))
 
 
 def _spans(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +165,8 @@ def _cut(length: int):
             change = np.zeros(len(ends) + 1, np.int64)
             np.add.at(change, at, 1)
             np.add.at(change, at + length, -1)
-            removed = np.cumsum(change)[:-1] > 0
+            copied = rows.column("copied").to_numpy(zero_copy_only=False) & (np.diff(words.offsets) >= length)
+            removed = (np.cumsum(change)[:-1] > 0) | np.repeat(copied, np.diff(words.offsets))
             total = np.concatenate([[0], np.cumsum(removed)])
             document, first, after = _spans(removed, words.offsets)
             pairs = pa.StructArray.from_arrays(
@@ -174,8 +198,10 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS, seed: int = SEED
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
-        docs.select("doc_id", "text")
+        _by_id(docs)
+        .join(copied_texts(docs), "doc_id", "left")
         .join(repeated_windows(docs, length, seed), "doc_id", "left")
+        .select("doc_id", "text", "starts", _is_copy().alias("copied"))
         .mapInArrow(
             _cut(length),
             f"doc_id {kind}, n_words bigint, n_removed bigint, kept_text string, "
