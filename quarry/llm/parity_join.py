@@ -22,9 +22,14 @@ them (the one with most shared symbols), and a group of ``n`` near copies
 costs about ``n`` comparisons instead of ``n * n``. Nodes that share a symbol
 and are still in different components are then compared in full where at most
 ``CROWD`` nodes have the symbol, and with ``CENTRES`` more members where it is
-a crowd. Two linked texts far from the typical text of a crowd differ from it
-in the same places, and the symbols there are shared by few others, so the
-full comparison sees them.
+a crowd.
+
+What is then still apart in a crowd mostly holds one common passage and is not
+alike. These nodes are sketched again in ``FINE`` times as many parts. Two
+linked sets differ in at most ``d`` of them, so in any common order of the
+symbols they share one of their first ``d + 1`` (prefix filter). With the
+rarest symbols first, those of the common passage come last and join nothing,
+while every linked pair is still found and compared.
 
 Results for odd rows: a null or blank text has an empty set and is linked
 with nothing. A row without a document id takes no part and has no
@@ -52,6 +57,7 @@ BAND_GROWTH = 1.25
 SKETCHES = 3
 CROWD = 32
 CENTRES = 3
+FINE = 4
 
 
 def most_different(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -68,6 +74,26 @@ def _bands(largest: int, percent: int) -> np.ndarray:
     return np.array(floors)
 
 
+def _parity(items: np.ndarray, owners: np.ndarray, width: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """XOR symbols of all parts of every set, and the set of each; set ``i`` has ``width[i]`` parts."""
+    base = np.concatenate([[0], np.cumsum(width)])
+    place = mix(items + np.uint64(seed))
+    slot = base[owners] + (place % width[owners].astype(np.uint64)).astype(np.int64)
+    order = np.argsort(slot, kind="stable")
+    sorted_slots = slot[order]
+    first = np.flatnonzero(np.r_[True, sorted_slots[1:] != sorted_slots[:-1]]) if len(order) else order
+    symbols = np.zeros(base[-1], np.uint64)
+    if len(first):
+        symbols[sorted_slots[first]] = np.bitwise_xor.reduceat(mix(place[order]), first)
+    return symbols, np.repeat(np.arange(len(width)), width)
+
+
+def _labelled(symbols: np.ndarray, owner: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Join keys: equal for equal symbols of the same part of the same sketch."""
+    part = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    return mix(symbols + mix(sketch.astype(np.uint64) << np.uint64(32) | part.astype(np.uint64)))
+
+
 def _symbols(
     hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray, bands: np.ndarray, floors: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -89,24 +115,13 @@ def _symbols(
         mine = number[owners] >= 0
         of, items = number[owners[mine]], hashes[mine]
         width = parts[open_sets]
-        base = np.concatenate([[0], np.cumsum(width)])
-        place = mix(items + np.uint64(2 * sketch + 1))
-        slot = base[of] + (place % width[of].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(slot, kind="stable")
-        sorted_slots = slot[order]
-        first = np.flatnonzero(np.r_[True, sorted_slots[1:] != sorted_slots[:-1]]) if len(order) else order
-        symbols = np.zeros(base[-1], np.uint64)
-        if len(first):
-            symbols[sorted_slots[first]] = np.bitwise_xor.reduceat(mix(place[order]), first)
-        owner = np.repeat(np.arange(len(open_sets)), width)
+        symbols, owner = _parity(items, of, width, 2 * sketch + 1)
         empty = np.bincount(owner[symbols == 0], minlength=len(open_sets))
         crowded = empty > spare[open_sets]
         used = symbols != 0
         if sketch == SKETCHES - 1:
             used |= crowded[owner]
-        part = np.arange(base[-1]) - base[owner]
-        label = (bands[open_sets][owner] * SKETCHES + sketch).astype(np.uint64) << np.uint64(32) | part.astype(np.uint64)
-        keys.append(mix(symbols + mix(label))[used])
+        keys.append(_labelled(symbols, owner, bands[open_sets][owner] * SKETCHES + sketch)[used])
         key_owners.append(open_sets[owner[used]])
         open_sets = open_sets[crowded]
     if not keys:
@@ -133,17 +148,25 @@ def _emit_sets(length: int):
     return run
 
 
+def _sketched(
+    sizes: np.ndarray, percent: int
+) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The size bands, and twice ``(band, chosen)`` of every set: its own band and, where partners may be, the one below."""
+    floors = _bands(int(sizes.max(initial=1)) + 1, percent)
+    own = np.searchsorted(floors, np.maximum(sizes, 1), "right") - 1
+    smallest_partner = -(-sizes * percent // 100)
+    below = (own > 0) & (smallest_partner < floors[own])
+    return floors, iter([(own, sizes > 0), (np.maximum(own - 1, 0), below)])
+
+
 def _emit_keys(length: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_chunks(batches):
             hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
             sizes = np.diff(offsets)
             owners = np.repeat(np.arange(len(sizes)), sizes)
-            floors = _bands(int(sizes.max(initial=1)) + 1, percent)
-            own = np.searchsorted(floors, np.maximum(sizes, 1), "right") - 1
-            smallest_partner = -(-sizes * percent // 100)
-            below = (own > 0) & (smallest_partner < floors[own])
-            for bands, chosen in ((own, sizes > 0), (np.maximum(own - 1, 0), below)):
+            floors, sketched = _sketched(sizes, percent)
+            for bands, chosen in sketched:
                 mine = chosen[owners]
                 keys, of = _symbols(hashes[mine], owners[mine], np.where(chosen, sizes, 0), bands, floors, percent)
                 yield pa.RecordBatch.from_arrays(
@@ -153,6 +176,31 @@ def _emit_keys(length: int, percent: int):
     return run
 
 
+def _emit_fine_keys(length: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_chunks(batches):
+            hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
+            sizes = np.diff(offsets)
+            owners = np.repeat(np.arange(len(sizes)), sizes)
+            floors, sketched = _sketched(sizes, percent)
+            for bands, chosen in sketched:
+                differing = most_different(floors[bands + 1] - 1, percent)
+                prefix = np.where(chosen & (differing > 0), differing + 1, 0)
+                mine = prefix[owners] > 0
+                symbols, of = _parity(hashes[mine], owners[mine], FINE * prefix, 2 * SKETCHES + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(signed(_labelled(symbols, of, bands[of]))),
+                        rows.column("node").take(pa.array(of)),
+                        pa.array(bands[of].astype(np.int32)),
+                        pa.array(prefix[of].astype(np.int32)),
+                    ],
+                    ["key", "node", "band", "prefix"],
+                )
+
+    return run
+
+
 def _compare(length: int, percent: int):
     def sets(rows: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
         whole = next(text_chunks([rows], column, chunk_bytes=1 << 62))
@@ -183,6 +231,40 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with the component of each node; a node without links is its own."""
+    return members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(links), "a", "b").checkpoint()
+
+
+def _across(placed: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a key and are in different components."""
+    others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("theirs"))
+    return placed.join(others, "key").where("node < b and component != theirs").select(F.col("node").alias("a"), "b")
+
+
+def _apart_in_crowds(crowds: DataFrame, found: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs that may be linked among crowd members in different components."""
+    placed = _placed(crowds, found)
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = placed.join(mixed, "key").select("node", "component").distinct().checkpoint()
+    fine = (
+        texts.join(nodes, "node")
+        .select("node", "text")
+        .mapInArrow(_emit_fine_keys(length, percent), "key bigint, node bigint, band int, prefix int")
+        .checkpoint()
+    )
+    common = fine.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rarest = Window.partitionBy("node", "band").orderBy(F.coalesce("n", F.lit(1)), "key")
+    first = fine.join(common, "key", "left").withColumn("place", F.row_number().over(rarest))
+    return _across(first.where("place <= prefix and n > 1").select("key", "node").join(nodes, "node"))
+
+
 def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -218,7 +300,7 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     links = _links(stars, chosen, length, percent).checkpoint()
     found = connected_components(links, "a", "b").checkpoint()
 
-    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = _placed(members, found)
     picks = [F.max_by("node", F.xxhash64("node", F.lit(k))).alias(f"pick{k}") for k in range(CENTRES)]
     mixed = (
         placed.groupBy("key")
@@ -227,15 +309,19 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     )
     apart = placed.join(mixed, "key").checkpoint()
     few = apart.where(F.col("n") <= CROWD).select("key", "node", "component")
-    others = few.select("key", F.col("node").alias("b"), F.col("component").alias("theirs"))
-    in_full = few.join(others, "key").where("node < b and component != theirs").select(F.col("node").alias("a"), "b")
     # Symbols of one crowd mostly pick the same members.
-    crowd = apart.where(F.col("n") > CROWD).select("node", F.array(*[f"pick{k}" for k in range(CENTRES)]).alias("picks")).distinct()
+    crowds = apart.where(F.col("n") > CROWD)
+    crowd = crowds.select("node", F.array(*[f"pick{k}" for k in range(CENTRES)]).alias("picks")).distinct()
     crowd = crowd.select(F.col("node").alias("a"), F.explode("picks").alias("b"))
-    rest = _ordered(in_full.union(crowd)).join(stars, ["a", "b"], "left_anti")
+    rest = _ordered(_across(few).union(crowd)).join(stars, ["a", "b"], "left_anti")
     more = _links(rest, chosen, length, percent).checkpoint()
     if not more.isEmpty():
-        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "a", "b")
+        found = _joined(found, more)
+    if not crowds.isEmpty():
+        left = _ordered(_apart_in_crowds(crowds.select("key", "node"), found, chosen, length, percent))
+        last = _links(left, chosen, length, percent).checkpoint()
+        if not last.isEmpty():
+            found = _joined(found, last)
 
     placed_nodes = nodes.join(found, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from quarry.llm import parity_join
 from quarry.llm.parity_join import similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,6 +63,25 @@ def test_matches_all_pairs(spark):
         assert got == expected(rows, length, percent)
 
 
+def test_links_inside_a_crowd(spark, monkeypatch):
+    # Texts around one common passage: most are not alike, some are in pairs far from the typical text.
+    monkeypatch.setattr(parity_join, "CROWD", 2)
+    monkeypatch.setattr(parity_join, "CENTRES", 1)
+    rng = random.Random(11)
+    passage = [f"p{i}" for i in range(150)]
+    rows = []
+    for _ in range(40):
+        words = passage + [f"u{rng.randrange(10**6)}" for _ in range(rng.choice([20, 35, 60]))]
+        rows.append((len(rows), " ".join(words)))
+        for _ in range(rng.randrange(3)):
+            edited = list(words)
+            edited[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, 4, 85).collect()}
+    assert got == expected(rows, 4, 85)
+
+
 def test_every_linked_pair_shares_a_symbol():
     from quarry.llm.parity_join import _bands, _symbols
 
