@@ -29,7 +29,9 @@ alike. These nodes are sketched again in ``FINE`` times as many parts. Two
 linked sets differ in at most ``d`` of them, so in any common order of the
 symbols they share one of their first ``d + 1`` (prefix filter). With the
 rarest symbols first, those of the common passage come last and join nothing,
-while every linked pair is still found and compared.
+while every linked pair is still found. Of these pairs, the bit sketches
+(``PARITY_BITS`` parities of the shingles) are compared first: they differ in no
+more bits than the sets differ in shingles.
 
 Results for odd rows: a null or blank text has an empty set and is linked
 with nothing. A row without a document id takes no part and has no
@@ -45,7 +47,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import signed
+from quarry.llm.arrow import list_column, signed
 from quarry.llm.selection import sized
 from quarry.llm.words import find_words, mix, shingle_sets, text_chunks
 from quarry.operators.graph import connected_components
@@ -58,6 +60,7 @@ SKETCHES = 3
 CROWD = 32
 CENTRES = 3
 FINE = 4
+PARITY_BITS = 1024
 
 
 def most_different(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -201,6 +204,38 @@ def _emit_fine_keys(length: int, percent: int):
     return run
 
 
+def _emit_parities(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_chunks(batches):
+            hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
+            sizes = np.diff(offsets)
+            bit = mix(hashes) % np.uint64(PARITY_BITS)
+            sketch = np.zeros((len(sizes), PARITY_BITS // 64), np.uint64)
+            at = np.repeat(np.arange(len(sizes)), sizes), (bit >> np.uint64(6)).astype(np.int64)
+            np.bitwise_xor.at(sketch, at, np.uint64(1) << (bit & np.uint64(63)))
+            words = list_column(signed(sketch.ravel()), np.full(len(sizes), sketch.shape[1]), pa.int64())
+            yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(sizes), words], ["node", "size", "parity"])
+
+    return run
+
+
+def _close(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs whose bit sketches do not rule out a link."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sketches = (
+        texts.join(nodes, "node")
+        .select("node", "text")
+        .mapInArrow(_emit_parities(length), "node bigint, size bigint, parity array<bigint>")
+        .checkpoint()
+    )
+    for side in ("a", "b"):
+        named = [F.col(name).alias(new) for name, new in (("node", side), ("size", f"size_{side}"), ("parity", f"parity_{side}"))]
+        pairs = pairs.join(sketches.select(*named), side)
+    bits = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return pairs.where(differing * percent <= F.least("size_a", "size_b") * (100 - percent)).select("a", "b")
+
+
 def _compare(length: int, percent: int):
     def sets(rows: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
         whole = next(text_chunks([rows], column, chunk_bytes=1 << 62))
@@ -313,13 +348,13 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     crowds = apart.where(F.col("n") > CROWD)
     crowd = crowds.select("node", F.array(*[f"pick{k}" for k in range(CENTRES)]).alias("picks")).distinct()
     crowd = crowd.select(F.col("node").alias("a"), F.explode("picks").alias("b"))
-    rest = _ordered(_across(few).union(crowd)).join(stars, ["a", "b"], "left_anti")
-    more = _links(rest, chosen, length, percent).checkpoint()
+    rest = _ordered(_across(few).union(crowd)).join(stars, ["a", "b"], "left_anti").checkpoint()
+    more = _links(_close(rest, chosen, length, percent), chosen, length, percent).checkpoint()
     if not more.isEmpty():
         found = _joined(found, more)
     if not crowds.isEmpty():
-        left = _ordered(_apart_in_crowds(crowds.select("key", "node"), found, chosen, length, percent))
-        last = _links(left, chosen, length, percent).checkpoint()
+        left = _ordered(_apart_in_crowds(crowds.select("key", "node"), found, chosen, length, percent)).checkpoint()
+        last = _links(_close(left, chosen, length, percent), chosen, length, percent).checkpoint()
         if not last.isEmpty():
             found = _joined(found, last)
 
