@@ -15,9 +15,9 @@ Seed and extend, in three distributed steps:
 Texts that repeat an earlier one word for word are known by their digest and
 skip the first two steps.
 
-Rows meet only through aggregates with a map-side combine and equi-joins
-that adaptive execution can split, so a passage found in a third of all
-documents is neither gathered in one task nor expanded into pairs.
+Rows meet only through aggregates with a map-side combine and equi-joins with
+one row per window, so a common passage is never expanded into pairs. All
+places of one window are joined in one task, as rows of three numbers.
 
 Results for odd rows: a null text has no words. A document without an id is
 returned whole and is compared with nothing. Rows that repeat a document id
