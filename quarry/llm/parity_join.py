@@ -25,13 +25,16 @@ and are still in different components are then compared in full where at most
 a crowd.
 
 What is then still apart in a crowd mostly holds one common passage and is not
-alike. These nodes are sketched again in ``FINE`` times as many parts. Two
-linked sets differ in at most ``d`` of them, so in any common order of the
-symbols they share one of their first ``d + 1`` (prefix filter). With the
-rarest symbols first, those of the common passage come last and join nothing,
-while every linked pair is still found. Of these pairs, the bit sketches
-(``PARITY_BITS`` parities of the shingles) are compared first: they differ in no
-more bits than the sets differ in shingles.
+alike. These sets are joined on their rarest shingles (prefix filter). Of two
+linked sets, at most a fifth or so of the larger and about half that share of
+the smaller is missing in the other, so in any common order of the shingles both
+begin with the same shared one after that many others at most. With the rarest
+shingles first, those of the common passage come last and join nothing, while
+every linked pair is still found. How common a shingle is comes from counts in
+``BINS`` bins of a hash: a table of fixed size, which sets the order only and so
+never the result. Of these pairs, the bit sketches (``PARITY_BITS`` parities of
+the shingles) are compared first: they differ in no more bits than the sets
+differ in shingles.
 
 Results for odd rows: a null or blank text has an empty set and is linked
 with nothing. A row without a document id takes no part and has no
@@ -47,7 +50,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import list_column, signed
+from quarry.llm.arrow import Tally, list_column, signed
 from quarry.llm.selection import sized
 from quarry.llm.words import find_words, mix, shingle_sets, text_chunks
 from quarry.operators.graph import connected_components
@@ -59,7 +62,7 @@ BAND_GROWTH = 1.25
 SKETCHES = 3
 CROWD = 32
 CENTRES = 3
-FINE = 4
+BINS = 1 << 20
 PARITY_BITS = 1024
 
 
@@ -179,27 +182,56 @@ def _emit_keys(length: int, percent: int):
     return run
 
 
-def _emit_fine_keys(length: int, percent: int):
+def _emit_bins(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for _, data, bounds in text_chunks(batches):
+            hashes, _ = shingle_sets(find_words(data, bounds, fold_case=True), length)
+            tally.add(hashes % np.uint64(BINS))
+        for bins, counts in tally.take():
+            yield pa.RecordBatch.from_arrays([pa.array(signed(bins)), pa.array(counts)], ["bin", "n"])
+
+    return run
+
+
+def _how_common(texts: DataFrame, length: int) -> np.ndarray:
+    """For every bin, the number of texts' shingles in it."""
+    found = texts.select("text").mapInArrow(_emit_bins(length), "bin bigint, n bigint")
+    counted = found.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(BINS, np.int64)
+    common[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+    return common
+
+
+def _prefixes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many first shingles hold a common one, for the smaller and the larger of two linked sets."""
+    shared_by_smaller = -(-2 * percent * sizes // (100 + percent))
+    shared_by_larger = -(-percent * sizes // 100)
+    return sizes - shared_by_smaller + 1, sizes - shared_by_larger + 1
+
+
+def _emit_rarest(length: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_chunks(batches):
             hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
             sizes = np.diff(offsets)
             owners = np.repeat(np.arange(len(sizes)), sizes)
-            floors, sketched = _sketched(sizes, percent)
-            for bands, chosen in sketched:
-                differing = most_different(floors[bands + 1] - 1, percent)
-                prefix = np.where(chosen & (differing > 0), differing + 1, 0)
-                mine = prefix[owners] > 0
-                symbols, of = _parity(hashes[mine], owners[mine], FINE * prefix, 2 * SKETCHES + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(signed(_labelled(symbols, of, bands[of]))),
-                        rows.column("node").take(pa.array(of)),
-                        pa.array(bands[of].astype(np.int32)),
-                        pa.array(prefix[of].astype(np.int32)),
-                    ],
-                    ["key", "node", "band", "prefix"],
-                )
+            seen = common[(hashes % np.uint64(BINS)).astype(np.int64)]
+            order = np.lexsort((hashes, seen, owners))
+            place = np.arange(len(hashes)) - offsets[owners]
+            smaller, larger = _prefixes(sizes, percent)
+            # A shingle alone in its bin is in no other set.
+            used = (place < larger[owners]) & (seen[order] > 1)
+            of = owners[used]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(signed(hashes[order][used])),
+                    rows.column("node").take(pa.array(of)),
+                    pa.array(sizes[of]),
+                    pa.array(place[used] < smaller[of]),
+                ],
+                ["key", "node", "size", "smaller"],
+            )
 
     return run
 
@@ -222,12 +254,8 @@ def _emit_parities(length: int):
 def _close(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose bit sketches do not rule out a link."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sketches = (
-        texts.join(nodes, "node")
-        .select("node", "text")
-        .mapInArrow(_emit_parities(length), "node bigint, size bigint, parity array<bigint>")
-        .checkpoint()
-    )
+    held = texts.join(sized(nodes), "node").select("node", "text")
+    sketches = sized(held.mapInArrow(_emit_parities(length), "node bigint, size bigint, parity array<bigint>"))
     for side in ("a", "b"):
         named = [F.col(name).alias(new) for name, new in (("node", side), ("size", f"size_{side}"), ("parity", f"parity_{side}"))]
         pairs = pairs.join(sketches.select(*named), side)
@@ -287,17 +315,15 @@ def _apart_in_crowds(crowds: DataFrame, found: DataFrame, texts: DataFrame, leng
     """All pairs that may be linked among crowd members in different components."""
     placed = _placed(crowds, found)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    nodes = placed.join(mixed, "key").select("node", "component").distinct().checkpoint()
-    fine = (
-        texts.join(nodes, "node")
-        .select("node", "text")
-        .mapInArrow(_emit_fine_keys(length, percent), "key bigint, node bigint, band int, prefix int")
-        .checkpoint()
+    nodes = sized(placed.join(mixed, "key").select("node", "component").distinct())
+    held = texts.join(nodes, "node").select("node", "text")
+    rarest = held.mapInArrow(
+        _emit_rarest(length, percent, _how_common(held, length)), "key bigint, node bigint, size bigint, smaller boolean"
     )
-    common = fine.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rarest = Window.partitionBy("node", "band").orderBy(F.coalesce("n", F.lit(1)), "key")
-    first = fine.join(common, "key", "left").withColumn("place", F.row_number().over(rarest))
-    return _across(first.where("place <= prefix and n > 1").select("key", "node").join(nodes, "node"))
+    keys = rarest.join(nodes, "node").checkpoint()
+    larger = keys.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("theirs"))
+    pairs = keys.where("smaller").join(larger, "key").where("component != theirs and (size < size_b or size = size_b and node < b)")
+    return pairs.where(100 * F.col("size") >= percent * F.col("size_b")).select(F.col("node").alias("a"), "b")
 
 
 def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

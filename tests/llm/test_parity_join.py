@@ -106,3 +106,17 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id or 0), r.n_shingles, r.component_id or 0) for r in similar_groups(docs).collect())
     assert got == [(0, 0, 0), (0, 26, 0), (5, 26, 5), (5, 26, 5), (7, 0, 7), (9, 27, 5)]
     assert similar_groups(docs.where("doc_id > 100")).collect() == []
+
+
+def test_linked_sets_share_one_of_their_first_shingles():
+    rng = np.random.default_rng(5)
+    for _ in range(2000):
+        percent = int(rng.integers(60, 100))
+        common, a, b = (int(n) for n in rng.integers(0, [60, 12, 12]))
+        if not common or 100 * common < percent * (common + a + b):
+            continue
+        places = rng.permutation(common + a + b)
+        first, second = places[: common + a], np.r_[places[:common], places[common + a :]]
+        small, large = sorted((np.sort(first), np.sort(second)), key=len)
+        smaller, larger = parity_join._prefixes(np.array([len(small), len(large)]), percent)
+        assert set(small[: smaller[0]].tolist()) & set(large[: larger[1]].tolist())
