@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import clickgraph, coverage, estimates, ingest, modeling, sessions, titles, volume, words
+from quarry.plans import clickgraph, coverage, demand, estimates, exports, ingest, modeling, sessions, titles, volume, words
 from quarry.operators.skew import hot_keys
 from quarry.session import scratch_dir
 from quarry.streaming import analyses
@@ -245,6 +245,36 @@ def title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_duplicates(load_title_lines(spark, data_dir))
 
 
+def title_prefix_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.title_prefix_index(load_title_lines(spark, data_dir))
+
+
+# --- demand --------------------------------------------------------------------
+
+
+def article_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.article_demand(load_search_log(spark, data_dir), load_title_lines(spark, data_dir))
+
+
+def rising_words_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.rising_words_per_week(load_search_log(spark, data_dir))
+
+
+def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.hourly_volume_forecast(load_search_log(spark, data_dir))
+
+
+# --- exports -------------------------------------------------------------------
+
+
+def search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.search_table(load_search_log(spark, data_dir), scratch_dir(spark, "search_table"))
+
+
+def shareable_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.shareable_log(load_search_log(spark, data_dir), scratch_dir(spark, "shareable_log"))
+
+
 # --- raw batches -----------------------------------------------------------------
 
 
@@ -281,6 +311,16 @@ def append_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_log_table(spark, table, base=load_raw_log(spark, data_dir))
 
 
+def nightly_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw batch into the stored log and report on all days."""
+    folder = scratch_dir(spark, "nightly_log_load")
+    return ingest.nightly_log_load(spark, folder, load_log_lines(spark, data_dir), load_raw_log(spark, data_dir))
+
+
+def original_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.original_count_check(load_log_lines(spark, data_dir))
+
+
 def incremental_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored log's day counts, then merge the raw batch into them twice."""
     state = scratch_dir(spark, "incremental_queries_per_day")

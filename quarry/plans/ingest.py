@@ -17,11 +17,13 @@ may live on any shared file system.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quarry.functions.classify import has_click, percent
 from quarry.functions.time import day_label
 from quarry.operators.relational import count_by
 from quarry.plans.volume import queries_per_day
@@ -274,6 +276,64 @@ def merge_day_counts(spark: SparkSession, state_dir: str, lines: DataFrame) -> i
     return version
 
 
+# ----------------------------------------------------------------------------
+# The nightly load
+
+
+def quarantine_new_lines(spark: SparkSession, path: str, lines: DataFrame) -> None:
+    """Add the defective lines that ``path`` does not hold yet, with file, line number and defect."""
+    schema = "src_file string, line_no long, line string, status string"
+    known = _read_or_empty(spark, path, schema).select(*LINE_KEY)
+    status = lines.select(*LINE_KEY, "line", line_status("line").alias("status"))
+    bad = status.where(~F.col("status").isin(OK, HEADER))
+    bad.join(known, LINE_KEY, "left_anti").write.mode("append").parquet(path)
+
+
+def daily_report(log: DataFrame) -> DataFrame:
+    """Per day: rows, distinct users, rows with a clicked result and their share."""
+    users = log.groupBy(day_label("query_time").alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(has_click()).alias("clicks")
+    )
+    days = users.groupBy("day").agg(
+        F.sum("rows").alias("n_rows"), F.count("user_id").alias("n_users"), F.sum("clicks").alias("n_success")
+    )
+    return days.withColumn("pct", percent("n_success", "n_rows"))
+
+
+def nightly_log_load(spark: SparkSession, folder: str, lines: DataFrame, base: DataFrame) -> DataFrame:
+    """Load a batch into the log that extends ``base`` and return the new daily report.
+
+    ``folder`` holds the appended rows (``log``), the refused lines
+    (``quarantine``) and one report per load (``reports``). A line is added to
+    either at most once, so the load may be repeated, also after a stop.
+    """
+    table = os.path.join(folder, "log")
+    quarantine_new_lines(spark, os.path.join(folder, "quarantine"), lines)
+    append_log_batch(spark, table, lines.where(line_status("line") == OK))
+    report = os.path.join(folder, "reports", uuid.uuid4().hex)
+    daily_report(search_log(read_log_table(spark, table, base))).write.parquet(report)
+    return spark.read.parquet(report)
+
+
+def original_count_check(lines: DataFrame) -> DataFrame:
+    """Lines per day as a reader that skips empty fields counts them, and as cleaned.
+
+    Such a reader takes header lines for searches, and an empty field moves the
+    later ones up, so that its third field may not be the time.
+    """
+    fields = line_fields(line_text("line"))
+    literal, clean = (day_label(F.get(f, F.lit(2))) for f in (F.array_remove(fields, ""), fields))
+    both = F.array(
+        F.struct(literal.alias("day"), F.lit(True).alias("original")), F.struct(clean.alias("day"), F.lit(False).alias("original"))
+    )
+    read = lines.select(F.coalesce(is_header(fields), F.lit(False)).alias("header"), F.explode(both).alias("r"))
+    return (
+        read.where("r.original or not header")
+        .groupBy("r.day")
+        .agg(F.count_if("r.original").alias("n_original"), F.count_if(~F.col("r.original")).alias("n_clean"))
+    )
+
+
 # ----------------------------------------------------------------------------
 # Key/value text round trip
 
@@ -372,3 +432,25 @@ SELECT coalesce(day, '') AS key, CAST(n AS VARCHAR) AS value FROM c
 """
 
 STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stop_words"
+
+NIGHTLY_LOG_LOAD_SQL = f"""
+WITH {_STATUS},
+rows AS (
+  SELECT user_id, query_time, click_url FROM query_log WHERE query_time IS DISTINCT FROM 'QueryTime'
+  UNION ALL
+  SELECT CAST(f.fields[1] AS BIGINT), f.fields[3], f.fields[5] FROM f JOIN status s USING (src_file, line_no)
+  WHERE s.status = 'ok')
+SELECT {DAY} AS day, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+  count(*) FILTER (WHERE click_url <> '') AS n_success,
+  100 * (count(*) FILTER (WHERE click_url <> ''))::DOUBLE / count(*) AS pct
+FROM rows GROUP BY 1
+"""
+
+ORIGINAL_COUNT_CHECK_SQL = f"""
+WITH {_FIELDS},
+days AS (
+  SELECT split_part(list_filter(fields, lambda x: x <> '')[3], ' ', 1) AS day, 1 AS o, 0 AS c FROM f
+  UNION ALL
+  SELECT split_part(fields[3], ' ', 1), 0, 1 FROM f WHERE fields[1] IS DISTINCT FROM 'AnonID')
+SELECT day, CAST(sum(o) AS BIGINT) AS n_original, CAST(sum(c) AS BIGINT) AS n_clean FROM days GROUP BY 1
+"""

@@ -105,6 +105,12 @@ def title_duplicates(titles: DataFrame) -> DataFrame:
 
 
 
+def title_prefix_index(titles: DataFrame) -> DataFrame:
+    """Every distinct title with the lower-cased word that starts it, for query completion."""
+    first = titles.select(F.get(vocab_words("title"), F.lit(0)).alias("word"), "title")
+    return first.where(F.col("word").isNotNull()).distinct()
+
+
 # ----------------------------------------------------------------------------
 # The same analyses stated in plain SQL over the stored tables.
 
@@ -177,3 +183,8 @@ TITLE_DUPLICATES_SQL = """
 SELECT title, count(*) AS n, count(DISTINCT src_file) AS n_files
 FROM title_lines GROUP BY 1 HAVING count(*) >= 2
 """
+
+TITLE_PREFIX_INDEX_SQL = f"""
+WITH t AS (SELECT DISTINCT title FROM title_lines)
+SELECT {_vw('title')}[1] AS word, title FROM t WHERE len({_vw('title')}) > 0
+"""
