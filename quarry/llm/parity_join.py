@@ -228,9 +228,10 @@ def _emit_rarest(length: int, percent: int, common: np.ndarray):
                     pa.array(signed(hashes[order][used])),
                     rows.column("node").take(pa.array(of)),
                     pa.array(sizes[of]),
+                    pa.array(sizes[of] - place[used]),
                     pa.array(place[used] < smaller[of]),
                 ],
-                ["key", "node", "size", "smaller"],
+                ["key", "node", "size", "rest", "smaller"],
             )
 
     return run
@@ -317,13 +318,15 @@ def _apart_in_crowds(crowds: DataFrame, found: DataFrame, texts: DataFrame, leng
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     nodes = sized(placed.join(mixed, "key").select("node", "component").distinct())
     held = texts.join(nodes, "node").select("node", "text")
-    rarest = held.mapInArrow(
-        _emit_rarest(length, percent, _how_common(held, length)), "key bigint, node bigint, size bigint, smaller boolean"
-    )
+    kinds = "key bigint, node bigint, size bigint, rest bigint, smaller boolean"
+    rarest = held.mapInArrow(_emit_rarest(length, percent, _how_common(held, length)), kinds)
     keys = rarest.join(nodes, "node").checkpoint()
-    larger = keys.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("theirs"))
-    pairs = keys.where("smaller").join(larger, "key").where("component != theirs and (size < size_b or size = size_b and node < b)")
-    return pairs.where(100 * F.col("size") >= percent * F.col("size_b")).select(F.col("node").alias("a"), "b")
+    named = [F.col(name).alias(f"{name}_b") for name in ("node", "size", "rest", "component")]
+    pairs = keys.where("smaller").join(keys.select("key", *named), "key")
+    pairs = pairs.where("component != component_b and (size < size_b or size = size_b and node < node_b)")
+    # From their first common shingle on, both sets must still hold all that linked sets share.
+    enough = (100 + percent) * F.least("rest", "rest_b") >= percent * (F.col("size") + F.col("size_b"))
+    return pairs.where(enough).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
 
 
 def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
