@@ -36,14 +36,22 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents at their fitted rates, rounded: none of the toxic domain, all else as it is."""
-    labels = mixing.domains_of_labels(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    model = mixing.learn_domains(docs, labels)
-    shares = mixing.domain_shares(docs, model).checkpoint()
-    sums = [F.sum(F.get("domains", F.lit(d)) * F.col("n_tokens")) for d in range(len(model.domains))]
-    present = shares.agg(*sums).first()
-    targets = [0.0 if name == "toxic" else n or 0.0 for name, n in zip(model.domains, present, strict=True)]
-    return without(docs, mixing.fit_rates(shares, targets).where("rate < 0.5"))
+    """Documents that are not toxic: by their label, or without one by what is more likely.
+
+    A whole document stays or goes, so its own probability decides. A fitted
+    rate would also lower texts that are toxic with a small probability only.
+    """
+    labels = mixing.domains_of_labels(spark.read.parquet(f"{data_dir}/labels.parquet")).where("domain is not null")
+    toxic = labels.where("domain = 'toxic'").select("doc_id")
+    try:
+        model = mixing.learn_domains(docs, labels)
+    except mixing.NothingLabelled:
+        return without(docs, toxic)
+    if "toxic" not in model.domains:
+        return without(docs, toxic)
+    likely = F.get("domains", F.lit(model.domains.index("toxic"))) > 0.5
+    found = mixing.domain_shares(docs, model).where(likely).select("doc_id")
+    return without(docs, found.join(labels, "doc_id", "left_anti").union(toxic))
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

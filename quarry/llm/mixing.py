@@ -21,6 +21,7 @@ the probabilities of the labelled sample at large. Repeated rows count each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +35,6 @@ from quarry.llm.words import find_words, text_chunks
 
 SAMPLE_ROWS = 10_000
 LEAST_DOCUMENTS = 5
-LEAST_CHI_SQUARED = 60.0
 STEPS = 60
 TOLERANCE = 1e-4
 
@@ -60,6 +60,16 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(1, keepdims=True)
 
 
+class NothingLabelled(ValueError):
+    """No labelled document has a text to learn from."""
+
+
+def _least_chi_squared(words: int, domains: int) -> float:
+    """What under one of so many words exceeds by chance, if none is tied to a domain."""
+    free, rarity = domains - 1, math.log(max(words, 1))
+    return free + 2 * math.sqrt(free * rarity) + 2 * rarity
+
+
 @dataclass
 class DomainModel:
     """A weight of every known word and a constant, per domain. ``known`` is sorted."""
@@ -100,7 +110,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPL
     names = np.array(sample["domain"].to_pylist(), object)
     domains = sorted(set(names))
     if not domains:
-        raise ValueError("no labelled document has a text in docs")
+        raise NothingLabelled("no labelled document has a text in docs")
     truth = (names[:, None] == np.array(domains, object)).astype(float)
     lists = sample["words"].combine_chunks()
     row = np.repeat(np.arange(len(names)), np.diff(lists.offsets.to_numpy()))
@@ -108,7 +118,8 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPL
     seen = np.stack([np.bincount(word, y[row], len(known)) for y in truth.T], 1)
     documents = seen.sum(1)
     expected = documents[:, None] * truth.mean(0)
-    telling = (documents >= LEAST_DOCUMENTS) & (((seen - expected) ** 2 / expected).sum(1) >= LEAST_CHI_SQUARED)
+    least = _least_chi_squared(len(known), len(domains))
+    telling = (documents >= LEAST_DOCUMENTS) & (((seen - expected) ** 2 / expected).sum(1) >= least)
     chosen = telling[word]
     words, row, known = known[word[chosen]], row[chosen], known[telling]
     at = np.searchsorted(known, words)

@@ -1,0 +1,22 @@
+"""Stages of the corpus pipeline: what they keep and what they drop."""
+
+from __future__ import annotations
+
+from corpus_pipeline import mixed
+
+
+def test_mixing_drops_toxic_texts_only(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").join(docs.select("doc_id"), "doc_id")
+    kept = mixed(spark, docs, folder).select("doc_id").distinct()
+    assert labels.where("toxic = 0").join(kept, "doc_id", "left_anti").count() == 0
+    assert labels.where("toxic = 1").join(kept, "doc_id").count() == 0
+    assert kept.count() > 0.8 * docs.count()
+
+
+def test_mixing_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a text"), (None, None)], "doc_id long, text string")
+    spark.createDataFrame([(9, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert mixed(spark, docs, str(tmp_path)).count() == 2
+    assert mixed(spark, docs.where("doc_id > 1"), str(tmp_path)).count() == 0
