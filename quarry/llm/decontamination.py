@@ -1,20 +1,24 @@
 """Benchmark questions in documents, also with other numbers and names.
 
-Words are canonicalised to a template: a word with a digit becomes a number, a
-capitalised word inside a sentence a name, and a unit of measure a unit; all
-other words count without case and punctuation. Windows of ``WINDOW`` template
-words are looked up among those of the benchmark. Matches on one alignment of
-a document and an item join to passages. A passage counts if it covers
-``LEAST_WORDS`` words (or the whole of a shorter item) and its slots are
-consistent: the same value in the item is always the same value in the
-document, and different ones stay different. So a question asked again with
-other numbers is found, and a chance likeness of templates is not.
+Words are compared without case and punctuation, and also as a template: a
+word with a digit becomes a number, a capitalised word inside a sentence a
+name, and a unit of measure a unit. Windows of ``WINDOW`` words are looked up
+among those of the benchmark, both as they are and as templates; a template
+needs ``LEAST_LITERAL`` words that are no slots. Where a window is found, the
+document is laid over the item, and runs of matching windows are passages.
+
+A passage counts if it covers ``LEAST_WORDS`` words (or the whole of a shorter
+item) and its slots are consistent: the same value in the item is always the
+same value in the document, and different ones stay different. So a question
+asked again with other numbers is found, and a chance likeness of templates is
+not.
+
+Items of fewer than ``WINDOW`` words are found where all their words stand in a
+row, unchanged; an item of one common word is therefore found in most texts.
 
 The benchmark is a stated set of queries. It is sent to every task in blocks of
-``BLOCK`` items, and each block is compared with all documents.
-
-A null text holds nothing. Items of fewer than ``WINDOW`` words are ordinary
-phrases and are not searched for. Rows without an item id are left out.
+``BLOCK`` items, and each block is compared with all documents. A null text
+holds nothing. Rows without an item id are left out.
 """
 
 from __future__ import annotations
@@ -45,6 +49,7 @@ _IS_DIGIT = np.zeros(256, np.int64)
 _IS_DIGIT[48:58] = 1
 _IS_CAPITAL = np.zeros(256, bool)
 _IS_CAPITAL[65:91] = True
+_NEW_LINE = 10
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[[ord(c) for c in ".!?:"]] = True
 
@@ -62,7 +67,8 @@ def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray]
         return words, template
     last = data[word_ends(data, bounds) - 1]
     opens = np.ones(len(template), bool)
-    opens[1:] = _ENDS_SENTENCE[last[:-1]]
+    lines = np.cumsum(data == _NEW_LINE)[words.first]
+    opens[1:] = _ENDS_SENTENCE[last[:-1]] | (np.diff(lines) > 0)
     opens[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
     template[_IS_CAPITAL[data[words.first]] & ~opens] = _NAME
     template[np.isin(words.hashes, _unit_hashes())] = _UNIT
@@ -71,11 +77,30 @@ def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray]
 
 
 def _windows(words: Words, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the template windows with enough literal words."""
+    """Hashes and first words of all windows as they are, and of the templates with enough literal words."""
+    exact, exact_starts = window_hashes(words, WINDOW)
     hashes, starts = window_hashes(Words(template, words.first, words.offsets), WINDOW)
-    literal = np.concatenate([[0], np.cumsum(template > 3)])
-    enough = literal[starts + WINDOW] - literal[starts] >= LEAST_LITERAL
-    return hashes[enough], starts[enough]
+    # A capitalised first word can open a sentence in the item and not in the document.
+    named = starts[template[starts] == _NAME]
+    opened = template[named[:, None] + np.arange(WINDOW)]
+    opened[:, 0] = words.hashes[named]
+    flat = Words(opened.ravel(), np.zeros(opened.size, np.int64), np.arange(len(named) + 1) * WINDOW)
+    hashes, starts = np.concatenate([hashes, window_hashes(flat, WINDOW)[0]]), np.concatenate([starts, named])
+    literal = np.concatenate([[0], np.cumsum(template > _UNIT)])
+    opening = (np.arange(len(starts)) >= len(starts) - len(named)).astype(np.int64)
+    enough = literal[starts + WINDOW] - literal[starts] + opening >= LEAST_LITERAL
+    return np.concatenate([exact, hashes[enough]]), np.concatenate([exact_starts, starts[enough]])
+
+
+def _pairs(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every row number with each position from its ``low`` to before its ``high``."""
+    times = high - low
+    return np.repeat(np.arange(len(low)), times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
+def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(np.r_[False, flags, False]))
+    return zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)
 
 
 def _consistent(theirs: np.ndarray, ours: np.ndarray) -> bool:
@@ -84,6 +109,23 @@ def _consistent(theirs: np.ndarray, ours: np.ndarray) -> bool:
     return pairs == len(set(theirs.tolist())) == len(set(ours.tolist()))
 
 
+def _passages(same: np.ndarray, equal: np.ndarray, literal: np.ndarray, theirs: np.ndarray, ours: np.ndarray, least: int):
+    """First word, size and whether it is verbatim, of every passage in a document laid over an item."""
+
+    def full(flags: np.ndarray) -> np.ndarray:
+        return np.convolve(flags, np.ones(WINDOW, np.int64), "valid")
+
+    exact = full(equal) == WINDOW
+    found = exact | ((full(same) == WINDOW) & (full(literal) >= LEAST_LITERAL))
+    covered = np.convolve(found, np.ones(WINDOW, np.int64)) > 0
+    for first, end in _runs(covered):
+        if end - first < least:
+            continue
+        slots = first + np.flatnonzero(~(equal & literal)[first:end])
+        if _consistent(theirs[slots], ours[slots]):
+            yield first, end - first, bool(equal[first:end].all())
+
+
 def _search(items: pa.Table):
     batch = pa.RecordBatch.from_arrays([c.combine_chunks() for c in items.columns], items.column_names)
     _, data, bounds = next(text_chunks([batch], chunk_bytes=1 << 62))
@@ -94,42 +136,48 @@ def _search(items: pa.Table):
     item_of = asked.documents()
     sizes = np.diff(asked.offsets)
     item_ids = batch.column("item_id")
+    short = {}
+    for size in range(1, WINDOW):
+        hashes, starts = window_hashes(asked, size)
+        whole = sizes[item_of[starts]] == size
+        if whole.any():
+            order = np.argsort(hashes[whole], kind="stable")
+            short[size] = hashes[whole][order], item_of[starts[whole]][order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_chunks(batches):
             words, template = _templates(data, bounds)
+            document_of = words.documents()
             hashes, starts = _windows(words, template)
-            low, high = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
-            times = high - low
-            at = np.repeat(starts, times)
-            theirs = known_starts[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-            # One alignment: the same distance between a word and its counterpart, in one document.
-            document = np.searchsorted(words.offsets, at, "right") - 1
-            order = np.lexsort((at, at - theirs, document))
-            at, theirs, document = at[order], theirs[order], document[order]
-            new = np.ones(len(at), bool)
-            new[1:] = (np.diff(at - theirs) != 0) | (np.diff(document) != 0) | (np.diff(at) > WINDOW)
-            new[1:] |= np.diff(item_of[theirs]) != 0
-            first = np.flatnonzero(new)
+            row, place = _pairs(np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right"))
+            at, theirs = starts[row], known_starts[place]
+            # One alignment: a document and an item with the same distance between a word and its counterpart.
+            alignments = np.unique(np.stack([document_of[at], item_of[theirs], at - theirs], 1), axis=0)
             found = []
-            for i, j in zip(first, np.r_[first[1:], len(at)][: len(first)], strict=True):
-                size = at[j - 1] + WINDOW - at[i]
-                item = item_of[theirs[i]]
-                if size < min(LEAST_WORDS, sizes[item]):
-                    continue
-                ours, asked_words = slice(at[i], at[i] + size), slice(theirs[i], theirs[i] + size)
-                slots = template[ours] <= 3
-                a, b = asked.hashes[asked_words][slots], words.hashes[ours][slots]
-                if _consistent(a, b):
-                    found.append((document[i], item, at[i] - words.offsets[document[i]], size, bool((a == b).all())))
-            columns = list(zip(*found, strict=True)) or [[]] * 5
+            for document, item, shift in alignments.tolist():
+                first = max(words.offsets[document], asked.offsets[item] + shift)
+                end = min(words.offsets[document + 1], asked.offsets[item + 1] + shift)
+                ours, asked_words = slice(first, end), slice(first - shift, end - shift)
+                a, b = asked.hashes[asked_words], words.hashes[ours]
+                equal = a == b
+                same = equal | (asked_template[asked_words] == template[ours])
+                literal = equal & ((asked_template[asked_words] > _UNIT) | (template[ours] > _UNIT))
+                for start, size, verbatim in _passages(same, equal, literal, a, b, min(LEAST_WORDS, sizes[item])):
+                    found.append((document, item, first + start - words.offsets[document], size, verbatim))
+            columns = [np.array(c, np.int64) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 5
+            for size, (wanted, of) in short.items():
+                hashes, starts = window_hashes(words, size)
+                row, place = _pairs(np.searchsorted(wanted, hashes, "left"), np.searchsorted(wanted, hashes, "right"))
+                at = starts[row]
+                more = [document_of[at], of[place], at - words.offsets[document_of[at]], np.full(len(at), size), np.ones(len(at))]
+                columns = [np.concatenate([c, m.astype(np.int64)]) for c, m in zip(columns, more, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column("doc_id").take(pa.array(columns[0], pa.int64())),
-                    item_ids.take(pa.array(columns[1], pa.int64())),
-                    pa.array(columns[2], pa.int64()),
-                    pa.array(columns[3], pa.int64()),
-                    pa.array(columns[4], pa.bool_()),
+                    rows.column("doc_id").take(pa.array(columns[0])),
+                    item_ids.take(pa.array(columns[1])),
+                    pa.array(columns[2]),
+                    pa.array(columns[3]),
+                    pa.array(columns[4] > 0),
                 ],
                 ["doc_id", "item_id", "first_word", "n_words", "verbatim"],
             )

@@ -27,9 +27,26 @@ def test_passages(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_passages(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found if r.doc_id in (0, 2, 8)} == {(0, 7, True), (2, 7, False), (8, 7, True)}
-    assert {r.doc_id for r in found} <= {0, 1, 2, 8}
+    assert {r.doc_id for r in found} <= {0, 1, 2, 8, 9}
+    assert [tuple(r)[1:] for r in found if r.doc_id == 9] == [(10, 0, 14, True)]
     assert [(r.first_word, r.n_words) for r in found if r.doc_id == 8] == [(0, len(ITEM.split()))]
     in_blocks = benchmark_passages(docs, benchmark, block=1).collect()
     assert sorted(map(tuple, in_blocks)) == sorted(map(tuple, found))
     assert benchmark_passages(docs, benchmark.where("item_id < 0")).collect() == []
     assert benchmark_passages(docs.where("doc_id < 0"), benchmark).collect() == []
+
+
+def test_short_items(spark):
+    items = [(1, "Which river runs through Paris?"), (2, "Each box holds 12 red pens and 7 caps"), (3, "Only three words"), (4, "")]
+    texts = [
+        "He asked: which river runs through Paris and why",
+        "Which river runs through Rome?",
+        "Exercises\nEach box holds 12 red pens and 7 caps",
+        "Exercises\nEach box holds 30 red pens and 5 caps",
+        "Exercises - Each box holds 30 red pens and 5 caps",
+        "Each box holds 12 red pens and",
+        "only three",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2, 5, True), (2, 2, 1, 9, True), (3, 2, 1, 9, False), (4, 2, 2, 9, False)]
