@@ -11,7 +11,8 @@ A passage counts if it covers ``LEAST_WORDS`` words (or the whole of a shorter
 item) and its slots are consistent: the same value in the item is always the
 same value in the document, and different ones stay different. So a question
 asked again with other numbers is found, and a chance likeness of templates is
-not.
+not. Where slots contradict each other, every longest consistent part is
+looked at by itself; such parts can overlap. Verbatim text is always consistent.
 
 Items of fewer than ``WINDOW`` words are found where all their words stand in a
 row, unchanged; an item of one common word is therefore found in most texts.
@@ -103,10 +104,22 @@ def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)
 
 
-def _consistent(theirs: np.ndarray, ours: np.ndarray) -> bool:
-    """Whether equal values stand for equal values, both ways."""
-    pairs = len(set(zip(theirs.tolist(), ours.tolist(), strict=True)))
-    return pairs == len(set(theirs.tolist())) == len(set(ours.tolist()))
+def _consistent_parts(theirs: list[int], ours: list[int], places: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """The longest parts of a run of ``size`` words in which equal values stand for equal values, both ways.
+
+    The slots at ``places`` hold the values ``theirs`` in the item and ``ours`` in the document.
+    """
+    start = 0
+    last_theirs: dict[int, int] = {}
+    last_ours: dict[int, int] = {}
+    for k, (a, b) in enumerate(zip(theirs, ours, strict=True)):
+        clashes = [j for j in (last_theirs.get(a), last_ours.get(b)) if j is not None and (theirs[j], ours[j]) != (a, b)]
+        # An earlier slot with the same pair can hide a clash only if that clash has moved the start already.
+        if clashes and places[max(clashes)] >= start:
+            yield start, places[k]
+            start = places[max(clashes)] + 1
+        last_theirs[a] = last_ours[b] = k
+    yield start, size
 
 
 def _passages(same: np.ndarray, equal: np.ndarray, literal: np.ndarray, theirs: np.ndarray, ours: np.ndarray, least: int):
@@ -122,8 +135,9 @@ def _passages(same: np.ndarray, equal: np.ndarray, literal: np.ndarray, theirs:
         if end - first < least:
             continue
         slots = first + np.flatnonzero(~(equal & literal)[first:end])
-        if _consistent(theirs[slots], ours[slots]):
-            yield first, end - first, bool(equal[first:end].all())
+        for start, stop in _consistent_parts(theirs[slots].tolist(), ours[slots].tolist(), (slots - first).tolist(), end - first):
+            if stop - start >= least:
+                yield first + start, stop - start, bool(equal[first + start : first + stop].all())
 
 
 def _search(items: pa.Table):

@@ -27,7 +27,9 @@ def test_passages(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_passages(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found if r.doc_id in (0, 2, 8)} == {(0, 7, True), (2, 7, False), (8, 7, True)}
-    assert {r.doc_id for r in found} <= {0, 1, 2, 8, 9}
+    assert {r.doc_id for r in found} <= {0, 1, 2, 3, 8, 9}
+    unchanged = len(ITEM[ITEM.index("counts") :].split())
+    assert [r.n_words for r in found if r.doc_id == 3 and r.verbatim] == [unchanged]
     assert [tuple(r)[1:] for r in found if r.doc_id == 9] == [(10, 0, 14, True)]
     assert [(r.first_word, r.n_words) for r in found if r.doc_id == 8] == [(0, len(ITEM.split()))]
     in_blocks = benchmark_passages(docs, benchmark, block=1).collect()
@@ -50,3 +52,12 @@ def test_short_items(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 2, 5, True), (2, 2, 1, 9, True), (3, 2, 1, 9, False), (4, 2, 2, 9, False)]
+
+
+def test_one_edited_value(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    words[10] = words[20] = words[30] = "250"
+    edited = [*words[:20], "900", *words[21:]]
+    docs = spark.createDataFrame([(1, " ".join(edited))], "doc_id long, text string")
+    found = benchmark_passages(docs, spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")).collect()
+    assert (1, 5, 21, 39, True) in set(map(tuple, found))
