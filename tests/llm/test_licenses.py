@@ -27,3 +27,24 @@ def test_planted_notices(spark):
     got = find_licenses(docs.union(docs)).collect()
     assert {(r.doc_id, r.license) for r in got} == expected and len(got) == len(expected)
     assert find_licenses(docs.where("doc_id > 600")).collect() == []
+
+
+def test_versions_and_families(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation; either version {} of the License, or any later version."
+    )
+    cases = [
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        (header.format("library", "Lesser General", "2.1"), {"LGPL-2.1"}),
+        (header.format("program", "General", "3"), {"GPL-3.0"}),
+        (header.format("program", "Affero General", "3"), {"AGPL-3.0"}),
+        ("Licensed under the Apache License, Version 1.1", {"Apache-1.1"}),
+        ("Licensed under the Apache License, Version 7.5", set()),
+        ("// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0)\nint x;", {"MIT", "GPL-2.0"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+    ]
+    docs = spark.createDataFrame([(i, f"some words before\n{t}\nand after") for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
+    assert found == {(i, name) for i, (_, names) in enumerate(cases) for name in names}
