@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, language_profiles, mixing, parity_join, sharding
 from quarry.llm.selection import without
-from quarry.session import scratch_dir
+from quarry.session import checkpoint_root, scratch_dir
+
+# Random letters score about 0.2 from ten words on, prose in a learned language 0.38 or more.
+LEAST_LIKENESS = 0.3
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language can be recognised; texts without letters go."""
-    found = language_profiles.identify_language(docs, language_profiles.learn_profiles(docs))
-    return without(docs, found.where(F.col("lang_pred") == language_profiles.UNDETERMINED))
+    """Documents near enough to the profile of a language; where no language was learned, all with letters."""
+    checkpoint_root(spark)
+    profiles = language_profiles.learn_profiles(docs).checkpoint()
+    if profiles.isEmpty():
+        return without(docs, docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}")))
+    found = language_profiles.identify_language(docs, profiles)
+    return without(docs, found.where((F.col("lang_pred") == language_profiles.UNDETERMINED) | (F.col("score") < LEAST_LIKENESS)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

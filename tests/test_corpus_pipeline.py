@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import mixed
+import random
+
+from pyspark.sql import functions as F
+
+from corpus_pipeline import mixed, with_known_language
 
 
 def test_mixing_drops_toxic_texts_only(spark, data_root):
@@ -20,3 +24,19 @@ def test_mixing_without_labels(spark, tmp_path):
     spark.createDataFrame([(9, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert mixed(spark, docs, str(tmp_path)).count() == 2
     assert mixed(spark, docs.where("doc_id > 1"), str(tmp_path)).count() == 0
+
+
+def test_language_without_labels(spark):
+    rows = [(1, "a text", None), (2, "1234 !?", None), (3, None, None), (4, "текст", None), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in with_known_language(spark, docs, "").collect()} == {1, 4, None}
+
+
+def test_language_rejects_noise_only(spark, data_root):
+    rng = random.Random(3)
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Random letters, made up for the test.
+    noise = [(-i, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(40)), None) for i in range(1, 21)]
+    kept = with_known_language(spark, docs.union(spark.createDataFrame(noise, docs.schema)), "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where(F.coalesce("text", F.lit("")).rlike(r"\p{L}")).count()
