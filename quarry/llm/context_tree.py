@@ -206,6 +206,7 @@ def _score(tree: ContextTree, common: np.ndarray, common_counts: np.ndarray, end
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("row").take(pa.array(np.r_[np.arange(rows.num_rows), of[first]])),
+                    pa.concat_arrays([rows.column("doc_id"), pa.nulls(len(first), rows.column("doc_id").type)]),
                     # A document's own row meets no word: it only has to go somewhere.
                     pa.array(np.r_[strings[offsets[:-1]] * 0x9E3779B1 + np.arange(rows.num_rows), rare[first]]),
                     pa.array(np.r_[np.zeros(rows.num_rows, np.int64), times]),
@@ -214,7 +215,7 @@ def _score(tree: ContextTree, common: np.ndarray, common_counts: np.ndarray, end
                     pa.array(np.r_[base, zeros]),
                     pa.array(np.r_[logs, zeros]),
                 ],
-                ["row", "word", "times", "n_tokens", "n_known", "base_score", "score"],
+                ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"],
             )
 
     return run
@@ -226,7 +227,7 @@ def score_texts(
     """Scores of every text in ``docs`` by what ``training`` holds; both have ``doc_id`` and ``text``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``;
-    scores are log10 probabilities. Rows with equal id and text are one row.
+    scores are log10 probabilities. Every row of ``docs`` gets its own, also where ids repeat or are null.
     """
     checkpoint_root(docs.sparkSession)
     counts = count_words(training).checkpoint()
@@ -238,17 +239,20 @@ def score_texts(
     order = np.argsort(common)
     tree = learn_context_tree(training, depth, contexts)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select(F.col("doc_id").alias("row"), "text").mapInArrow(
+    # Written first, so that a recomputed task finds the same numbers.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").checkpoint()
+    parts = numbered.mapInArrow(
         _score(tree, common[order], common_counts[order], ends, scale),
-        f"row {kind}, word bigint, times bigint, n_tokens bigint, n_known bigint, base_score double, score double",
+        f"row bigint, doc_id {kind}, word bigint, times bigint, n_tokens bigint, n_known bigint, base_score double, score double",
     )
     c = F.coalesce("c", F.lit(0))
     joined = parts.join(counts, "word", "left").select(
-        F.col("row").alias("doc_id"),
+        "row",
+        "doc_id",
         "n_tokens",
         (F.col("n_known") + F.when(c > 0, F.col("times")).otherwise(0)).alias("n_known"),
         (F.col("base_score") + F.col("times") * F.log10((c + 1) / F.lit(scale))).alias("base_score"),
         "score",
     )
-    sums = joined.groupBy("doc_id").agg(*[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")])
+    sums = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")])
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(tokens).alias("train_tokens"), "base_score", "score")

@@ -167,17 +167,28 @@ def _sketched(
 
 def _emit_keys(length: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_chunks(batches):
+        for _, data, bounds in text_chunks(batches):
             hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
             sizes = np.diff(offsets)
             owners = np.repeat(np.arange(len(sizes)), sizes)
+            nodes = signed(_set_ids(hashes, offsets))
             floors, sketched = _sketched(sizes, percent)
             for bands, chosen in sketched:
                 mine = chosen[owners]
                 keys, of = _symbols(hashes[mine], owners[mine], np.where(chosen, sizes, 0), bands, floors, percent)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(keys)), rows.column("doc_id").take(pa.array(of))], ["key", "doc_id"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(nodes[of])], ["key", "node"])
+
+    return run
+
+
+def _own_texts(length: int):
+    """Of rows with a text and a node, those whose text is the node's; a repeated document id brings others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_chunks(batches):
+            hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
+            own = signed(_set_ids(hashes, offsets)) == rows.column("node").to_numpy()
+            yield rows.filter(pa.array(own))
 
     return run
 
@@ -342,25 +353,19 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     sets = texts.mapInArrow(_emit_sets(length), f"doc_id {kind}, n_shingles bigint, node bigint").checkpoint()
     nodes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    keys = texts.where("doc_id is not null").mapInArrow(_emit_keys(length, percent), f"key bigint, doc_id {kind}")
+    keys = texts.where("doc_id is not null").mapInArrow(_emit_keys(length, percent), "key bigint, node bigint")
     # One exchange: rows are two numbers, and a window needs no second copy of them.
     same = Window.partitionBy("key")
-    shared = keys.select("key", "doc_id", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
-    members = (
-        shared.where("low < high")
-        .select("key", "doc_id")
-        .join(sets.where("n_shingles > 0").select("doc_id", "node").distinct(), "doc_id")
-        .select("key", "node")
-        .distinct()
-        .checkpoint()
-    )
+    shared = keys.select("key", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+    members = shared.where("low < high").select("key", "node").distinct().checkpoint()
     typical = members.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
     centres = members.join(typical, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
     stars = _ordered(members.join(centres, "key").select(F.col("node").alias("a"), "b")).checkpoint()
 
     # One text of every node that has a partner to be compared with.
     compared = nodes.join(members.select("node").distinct(), "node")
-    chosen = texts.join(sized(compared), "doc_id").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    candidates = texts.join(sized(compared), "doc_id").select("node", "text")
+    chosen = candidates.mapInArrow(_own_texts(length), "node bigint, text string").dropDuplicates(["node"]).checkpoint()
     links = _links(stars, chosen, length, percent).checkpoint()
     found = connected_components(links, "a", "b").checkpoint()
 

@@ -66,3 +66,10 @@ def test_longer_contexts_help_on_held_out_texts(spark, data_root):
     assert sums[1][0] > 0.9 * sums[0][0] and sums[1][1] == held.count()
     untrained = score_texts(held.limit(3), docs.where("doc_id < 0")).collect()
     assert len(untrained) == 3 and all(r.n_known == 0 for r in untrained)
+
+
+def test_every_row_has_its_own_score(spark):
+    rows = [(1, "the cat"), (1, "the cat"), (1, "a dog barks"), (None, "new words"), (None, "the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_texts(docs, docs.limit(2), common_words=1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 2), (0, 3), (1, 3), (1, 3), (1, 4)]

@@ -120,3 +120,13 @@ def test_linked_sets_share_one_of_their_first_shingles():
         small, large = sorted((np.sort(first), np.sort(second)), key=len)
         smaller, larger = parity_join._prefixes(np.array([len(small), len(large)]), percent)
         assert set(small[: smaller[0]].tolist()) & set(large[: larger[1]].tolist())
+
+
+def test_repeated_ids_keep_their_links(spark):
+    first, second = ([f"{c}{i}" for i in range(100)] for c in "ab")
+    # Both rows of id 5 have a near copy, and only the one of the second is linked to id 1.
+    rows = [(5, " ".join(first)), (5, " ".join(second)), (7, " ".join([*first[:-1], "x"])), (1, " ".join([*second[:-1], "x"]))]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        found = sorted((r.doc_id, r.component_id) for r in similar_groups(docs).collect())
+        assert found == [(1, 1), (5, 1), (5, 5), (7, 5)]
