@@ -7,6 +7,8 @@ itself returns in full.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from quarry.llm import (
     secrets,
     sharding,
     substring_dedup,
+    token_alignment,
 )
+from quarry.session import scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,3 +136,19 @@ def shards_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of benchmark items in documents, verbatim or with other values."""
     return decontamination.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual each pair of tokens is.
+
+    ``TOKENIZER_DIR`` names the folder of the vocabulary files.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = [os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_table(spark, data_dir, "documents"), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = scratch_dir(spark, "aligned-tokens")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links").write.parquet(stored)
+    kept = spark.read.parquet(stored)
+    weighed = token_alignment.weigh_links(kept, token_alignment.count_links(kept).checkpoint())
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
