@@ -20,6 +20,7 @@ from quarry.llm import (
     licenses,
     mixing,
     parity_join,
+    quality,
     secrets,
     sharding,
     substring_dedup,
@@ -152,3 +153,15 @@ def aligned_tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame
     kept = spark.read.parquet(stored)
     weighed = token_alignment.weigh_links(kept, token_alignment.count_links(kept).checkpoint())
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four of five folds."""
+    stored = scratch_dir(spark, "text-statistics")
+    quality.measure_texts(_table(spark, data_dir, "documents")).write.parquet(stored)
+    measured = spark.read.parquet(stored)
+    model = quality.learn_quality(measured, _table(spark, data_dir, "labels").where(_fold(5) != 0))
+    scores = quality.score_quality(measured, model)
+    return scores.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
