@@ -21,6 +21,7 @@ from quarry.llm import (
     mixing,
     parity_join,
     quality,
+    ranked_search,
     secrets,
     sharding,
     substring_dedup,
@@ -165,3 +166,8 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
