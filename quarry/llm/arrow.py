@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,18 @@ def list_column(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: str, values: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Rows in pieces whose lists in ``column`` have about ``values`` values together; a longer list is a piece of its own."""
+    for batch in batches:
+        ends = np.cumsum(lists(batch.column(column))[1])
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + values, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def signed(hashes: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit hashes as the signed values that Spark's bigint holds."""
     return hashes.view(np.int64)

@@ -36,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import Tally, list_column
+from quarry.llm.arrow import Tally, list_column, lists, slices
 from quarry.llm.words import text_chunks
 
 # How byte-level vocabularies of this family cut a text before merging bytes.
@@ -202,7 +202,7 @@ def link_ids(link: str) -> list:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally = Tally()
-    for rows in batches:
+    for rows in slices(batches, "links"):
         tally.add(rows.column("links").flatten().to_numpy())
     for links, counts in tally.take():
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
@@ -221,10 +221,9 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 def _look_up(links: np.ndarray, counts: np.ndarray, best: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            column = rows.column("links")
-            asked = column.flatten().to_numpy()
-            row = np.repeat(np.arange(rows.num_rows), pc.list_value_length(column).to_numpy(zero_copy_only=False))
+        for rows in slices(batches, "links"):
+            asked, sizes = lists(rows.column("links"))
+            row = np.repeat(np.arange(rows.num_rows), sizes)
             place = np.minimum(np.searchsorted(links, asked), len(links) - 1)
             known = links[place] == asked
             place, row = place[known], row[known]
