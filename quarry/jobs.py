@@ -13,7 +13,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import clickgraph, coverage, demand, estimates, exports, ingest, modeling, sessions, titles, volume, words
+from quarry.plans import (
+    activity,
+    clickgraph,
+    coverage,
+    demand,
+    estimates,
+    exports,
+    ingest,
+    modeling,
+    phrases,
+    related,
+    sessions,
+    spelling,
+    titles,
+    trends,
+    volume,
+    words,
+)
 from quarry.operators.skew import hot_keys
 from quarry.session import scratch_dir
 from quarry.streaming import analyses
@@ -351,6 +368,48 @@ def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.query_reformulations(load_search_log(spark, data_dir))
 
 
+def time_between_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.time_between_searches(load_search_log(spark, data_dir))
+
+
+# --- words that belong together, related URLs and trends ---------------------------
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.spelling_suggestions(load_search_log(spark, data_dir), load_title_lines(spark, data_dir))
+
+
+def query_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrases.query_segmentation(load_search_log(spark, data_dir), load_title_lines(spark, data_dir))
+
+
+def query_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrases.query_phrases(load_search_log(spark, data_dir))
+
+
+def words_searched_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrases.words_searched_together(load_search_log(spark, data_dir))
+
+
+def related_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_urls(load_search_log(spark, data_dir))
+
+
+def word_demand_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.word_demand_changes(load_search_log(spark, data_dir))
+
+
+def success_rate_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.success_rate_error_bars(load_search_log(spark, data_dir))
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a state for every day of the log, and report on the last 7 and 28 days from the states."""
+    states = os.path.join(scratch_dir(spark, "active_users"), "states")
+    activity.renew_day_states(spark, states, load_search_log(spark, data_dir))
+    return activity.active_users(activity.read_day_states(spark, states))
+
+
 # --- estimates -------------------------------------------------------------------
 
 
@@ -415,6 +474,11 @@ def stream_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.running_title_coverage(stream, load_title_lines(spark, data_dir), result, checkpoint, hot)
 
 
+def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, "stream_search_sessions")
+    return analyses.running_sessions(_log_stream(spark, data_dir), result, checkpoint)
+
+
 def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, "stream_ingest_log_lines")
     return analyses.ingest_lines_stream(analyses.lines_stream(spark, f"{data_dir}/log_lines*.parquet", files_per_batch=FILES_PER_BATCH), result, checkpoint)

@@ -29,14 +29,16 @@ SESSION_GAP_SECONDS = 30 * 60
 USER_DAY = ["user_id", "day"]
 
 
+def valid_times(log: DataFrame) -> DataFrame:
+    """``user_id, ts`` of every log row with a user and a valid time."""
+    rows = log.select("user_id", strict_timestamp("query_time").alias("ts"))
+    return rows.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+
+
 def distinct_times(log: DataFrame) -> DataFrame:
     """``user_id, ts, day, n``: each user's distinct valid times with row counts."""
-    rows = log.select("user_id", strict_timestamp("query_time").alias("ts")).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    )
-    return rows.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "day", F.to_date("ts")
-    )
+    times = valid_times(log).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    return times.withColumn("day", F.to_date("ts"))
 
 
 def _gap_seconds(later, earlier):
@@ -45,7 +47,12 @@ def _gap_seconds(later, earlier):
 
 def search_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: ``user_id, session_start, session_end, n_rows, n_searches``."""
-    checkpoint_root(log.sparkSession)
+    return sessions_of_times(distinct_times(log), gap_seconds)
+
+
+def sessions_of_times(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions from each user's distinct times and their row counts: ``user_id, ts, n``."""
+    checkpoint_root(times.sparkSession)
     in_day = Window.partitionBy(*USER_DAY).orderBy("ts")
     over_days = Window.partitionBy("user_id").orderBy("day")
 
@@ -55,7 +62,7 @@ def search_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     prev = F.lag("ts").over(in_day)
     gap_start = F.when(prev.isNotNull() & (_gap_seconds(F.col("ts"), prev) > gap_seconds), F.col("ts"))
     times = (
-        distinct_times(log)
+        times.withColumn("day", F.to_date("ts"))
         .withColumn("gap_start", gap_start)
         .withColumn("open_start", F.max("gap_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
         .checkpoint()
@@ -84,6 +91,28 @@ def search_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     )
 
 
+def time_between_searches(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long users pause before their next search, by the hour they pause in.
+
+    Output: ``hour, n_pauses`` and the seconds ``p50, p90, p99`` that so many percent
+    of the hour's pauses do not exceed, from mergeable sketches whose ranks are right
+    to one in ``accuracy``. Pauses within a day come from one window per (user, day),
+    those over night from the first and last time of a user's active days.
+    """
+    checkpoint_root(log.sparkSession)
+    following = F.lead("ts").over(Window.partitionBy(*USER_DAY).orderBy("ts"))
+    times = distinct_times(log).select(*USER_DAY, "ts", following.alias("next")).checkpoint()
+    days = times.groupBy(*USER_DAY).agg(F.min("ts").alias("first"), F.max("ts").alias("ts"))
+    next_day = F.lead("first").over(Window.partitionBy("user_id").orderBy("day"))
+    pauses = times.select("ts", "next").union(days.select("ts", next_day)).where("next is not null")
+    seconds = _gap_seconds(F.col("next"), F.col("ts"))
+    limits = F.percentile_approx(seconds, [0.5, 0.9, 0.99], accuracy)
+    found = pauses.groupBy(F.hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("n_pauses"), limits.alias("limits"))
+    return found.select(
+        "hour", "n_pauses", *[F.get("limits", F.lit(i)).cast("double").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
+    )
+
+
 def _searches_band(n):
     return (
         F.when(n == 1, "1").when(n == 2, "2").when(n <= 5, "3-5").when(n <= 10, "6-10").otherwise("11+")

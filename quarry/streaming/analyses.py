@@ -8,8 +8,8 @@ as it stands; running it again later processes only the files that arrived
 since. With ``every`` (an interval such as ``"1 minute"``) the query keeps
 running in the session, one micro-batch per interval, and the returned
 table reads whatever has been committed when it is queried.
-Checkpoints record which files and state each micro-batch covered, and
-result tables record each batch's updated rows under its batch id (see
+Checkpoints record which files and state each micro-batch covered, and each
+micro-batch's whole result is written under its id (see
 :mod:`quarry.streaming.tables`), so a restart after a stop neither loses nor
 double-counts rows.
 
@@ -24,7 +24,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.classify import has_click, percent
 from quarry.functions.text import query_words
@@ -34,10 +33,12 @@ from quarry.plans import ingest as _ingest
 from quarry.plans import volume as _volume
 from quarry.plans.coverage import vocabulary
 from quarry.operators.skew import salted_join
+from quarry.plans.sessions import SEARCH_SESSIONS_SQL, sessions_of_times, valid_times
 from quarry.plans.sql_parts import LOG_CTE, query_words as _qw
+from quarry.session import checkpoint_root
 from quarry.sources.lines import parse_log_lines
 from quarry.sources.tables import LOG_LINES_SCHEMA, LOG_SCHEMA, not_header
-from quarry.streaming.tables import VersionedTable, upsert_sink
+from quarry.streaming.tables import keep_result
 
 
 def log_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -60,44 +61,17 @@ def lines_stream(spark: SparkSession, folder: str, glob: str | None = None, file
     return reader.parquet(folder)
 
 
-def _run_upsert(stream: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None) -> None:
-    """Run the update-mode query into ``table``.
-
-    Without ``every`` it processes the files present and stops; with an
-    interval such as ``"1 minute"`` it keeps running, one micro-batch per
-    interval, and returns at once (the query stays active in the session).
-    """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(upsert_sink(table))
-        .option("checkpointLocation", checkpoint)
-    )
-    if every:
-        writer.trigger(processingTime=every).start()
-        return
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
-
-
 def running_day_counts(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Rows per day label: ``day, n``."""
-    spark = stream.sparkSession
     counts = stream.groupBy(day_label("query_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    table = VersionedTable(spark, result, _schema("day string, n long"), ["day"])
-    _run_upsert(counts, table, checkpoint, every)
-    return table.current()
+    return keep_result(counts, result, checkpoint, every)
 
 
 def running_success_rate(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """One row: rows, click rows and their percentage."""
     spark = stream.sparkSession
     totals = stream.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(has_click()).alias("n_success"))
-    table = VersionedTable(spark, result, _schema("n_rows long, n_success long"), [])
-    _run_upsert(totals, table, checkpoint, every)
-    current = table.current()
+    current = keep_result(totals, result, checkpoint, every)
     # Before any input the table is empty; report zero rows then.
     filled = current.unionByName(spark.createDataFrame([(0, 0)], "n_rows long, n_success long")).agg(
         F.max("n_rows").alias("n_rows"), F.max("n_success").alias("n_success")
@@ -109,7 +83,6 @@ def running_url_reach(
     stream: DataFrame, result: str, checkpoint: str, more_than: int = 15, every: str | None = None
 ) -> DataFrame:
     """URLs with more than ``more_than`` distinct clicking users: ``click_url, n_users``."""
-    spark = stream.sparkSession
     reach = (
         stream.where(has_click() & F.col("user_id").isNotNull())
         .select("click_url", "user_id")
@@ -117,22 +90,17 @@ def running_url_reach(
         .groupBy("click_url")
         .agg(F.count(F.lit(1)).alias("n_users"))
     )
-    table = VersionedTable(spark, result, _schema("click_url string, n_users long"), ["click_url"])
-    _run_upsert(reach, table, checkpoint, every)
-    return table.current().where(F.col("n_users") > more_than)
+    return keep_result(reach, result, checkpoint, every).where(F.col("n_users") > more_than)
 
 
 def running_word_counts(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Occurrences of every lower-cased query word: ``word, n``."""
-    spark = stream.sparkSession
     counts = (
         stream.select(F.explode(query_words("query")).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    table = VersionedTable(spark, result, _schema("word string, n long"), ["word"])
-    _run_upsert(counts, table, checkpoint, every)
-    return table.current()
+    return keep_result(counts, result, checkpoint, every)
 
 
 def running_users_per_day(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
@@ -142,7 +110,6 @@ def running_users_per_day(stream: DataFrame, result: str, checkpoint: str, every
     files (a streaming query keeps one aggregation), each with its own
     checkpoint and result table; the answer joins the two day tables.
     """
-    spark = stream.sparkSession
     rows = running_day_counts(stream, os.path.join(result, "rows"), os.path.join(checkpoint, "rows"), every)
     users = (
         stream.where(F.col("user_id").isNotNull())
@@ -151,11 +118,10 @@ def running_users_per_day(stream: DataFrame, result: str, checkpoint: str, every
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("n_users"))
     )
-    table = VersionedTable(spark, os.path.join(result, "users"), _schema("day string, n_users long"), ["day"])
-    _run_upsert(users, table, os.path.join(checkpoint, "users"), every)
+    counted = keep_result(users, os.path.join(result, "users"), os.path.join(checkpoint, "users"), every)
     return (
         rows.alias("r")
-        .join(table.current().alias("u"), F.col("r.day").eqNullSafe(F.col("u.day")), "left")
+        .join(counted.alias("u"), F.col("r.day").eqNullSafe(F.col("u.day")), "left")
         .select(
             F.col("r.day").alias("day"),
             F.col("r.n").alias("n_rows"),
@@ -185,8 +151,9 @@ def running_title_coverage(
     (:func:`quarry.operators.skew.salted_join`), since a streaming query
     cannot count its own words before joining them.
     """
-    spark = stream.sparkSession
-    vocab = vocabulary(titles).select("word", F.lit(True).alias("hit"))
+    # Written once: every micro-batch reads the static side again.
+    checkpoint_root(stream.sparkSession)
+    vocab = vocabulary(titles).checkpoint().select("word", F.lit(True).alias("hit"))
     words = stream.select("user_id", "query_time", F.explode(query_words("query")).alias("word"))
     if hot is None:
         marked = words.join(vocab, "word", "left")
@@ -201,15 +168,24 @@ def running_title_coverage(
         .groupBy("kind")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    table = VersionedTable(spark, result, _schema("kind string, n long"), ["kind"])
-    _run_upsert(counts, table, checkpoint, every)
-    totals = table.current().agg(
+    totals = keep_result(counts, result, checkpoint, every).agg(
         F.coalesce(F.max(F.when(F.col("kind") == "search", F.col("n"))), F.lit(0)).cast("long").alias("n_searches"),
         F.coalesce(F.max(F.when(F.col("kind") == "found", F.col("n"))), F.lit(0)).cast("long").alias("n_found"),
     )
     return totals.withColumn("pct_found", percent("n_found", "n_searches"))
 
 
+def running_sessions(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:
+    """Search sessions so far, as :func:`quarry.plans.sessions.search_sessions` defines them.
+
+    Rows may come in any order and however late: they may lengthen a session, join two
+    or form their own. So the state keeps each user's distinct times, and the session
+    table is made from them after every micro-batch.
+    """
+    times = valid_times(stream).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    return keep_result(times, result, checkpoint, every, sessions_of_times)
+
+
 def ingest_lines_stream(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Parse arriving raw lines and append them to the log table at ``table_path``.
 
@@ -280,4 +256,6 @@ STREAM_TITLE_COVERAGE_SQL = (
     f"SELECT n_searches, n_found, pct_found FROM ({_coverage.TITLE_COVERAGE_ANY_SQL})"
 )
 
+STREAM_SEARCH_SESSIONS_SQL = SEARCH_SESSIONS_SQL
+
 STREAM_INGEST_LOG_LINES_SQL = _ingest.INGEST_LOG_LINES_SQL

@@ -1,107 +1,50 @@
-"""Result tables that a streaming query keeps up to date, exactly once.
+"""Result tables of streaming aggregations.
 
-Without a transactional table format, a result table is kept as a log of
-batches: micro-batch ``b`` writes the rows it updated (each with its new
-value) to ``<path>/v=<b>`` and then a one-row commit record to
-``<path>/_commits/v=<b>``. Readers take, for every key, the row of the latest
-committed batch that touched it. Every ``snapshot_every``-th batch writes the
-whole merged state instead of its updates and says so in its commit record,
-so readers start from the latest snapshot and read only the batches after
-it; writes stay proportional to the keys a batch changes, except for the
-periodic snapshot.
-
-A micro-batch replayed after a failure has the same batch id and sees the
-same committed batches before it, so it rewrites the same files instead of
-adding a second copy, and a batch without its commit record is never read.
+Spark keeps the running totals in the query's own state. After each micro-batch it
+hands over the whole result (complete output mode), which is written to a folder named
+by the batch's id; readers take the newest folder that was finished. A micro-batch that
+is repeated after a stop has the same id and replaces its own folder, so nothing counts
+twice. Older folders are not needed again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
-
-COMMITS = "_commits"
-VERSION = "v"
-SNAPSHOT_EVERY = 50
-
-
-class VersionedTable:
-    """A keyed result table stored as committed batches under ``path``."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = keys
-        self.snapshot_every = snapshot_every
 
-    def _commits(self, before: int | None) -> tuple[int | None, int | None]:
-        """Latest committed batch and latest committed snapshot (before ``before``)."""
-        try:
-            commits = self.spark.read.parquet(os.path.join(self.path, COMMITS))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None, None
-        if before is not None:
-            commits = commits.where(F.col(VERSION) < before)
-        row = commits.agg(
-            F.max(VERSION).alias("latest"), F.max(F.when(F.col("snapshot"), F.col(VERSION))).alias("base")
-        ).first()
-        if row is None or row.latest is None:
-            return None, None
-        return int(row.latest), None if row.base is None else int(row.base)
 
-    def latest_version(self) -> int | None:
-        return self._commits(None)[0]
+def keep_result(
+    running: DataFrame, path: str, checkpoint: str, every: str | None = None, final: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Run the aggregation ``running``, keep its result under ``path``, and return it as it stands.
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """Every key with its value from the latest committed batch that set it."""
-        latest, base = self._commits(before)
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        stored = StructType(self.schema.fields + [StructField(VERSION, LongType())])
-        batches = self.spark.read.schema(stored).parquet(self.path).where(F.col(VERSION) <= latest)
-        if base is not None:
-            batches = batches.where(F.col(VERSION) >= base)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = F.max_by(F.struct(*values), F.col(VERSION)).alias("_row")
-        grouped = batches.groupBy(*self.keys).agg(newest) if self.keys else batches.agg(newest)
-        return grouped.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-    def write_batch(self, updates: DataFrame, version: int) -> None:
-        """Write a batch's updated rows (or, periodically, the whole state), then commit."""
-        snapshot = version > 0 and version % self.snapshot_every == 0
-        rows = updates.select(*self.schema.fieldNames())
-        if snapshot:
-            rows = self._merged(rows, version)
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{VERSION}={version}"))
-        marker = self.spark.createDataFrame([(version, snapshot)], "committed long, snapshot boolean")
-        marker.write.mode("overwrite").parquet(os.path.join(self.path, COMMITS, f"{VERSION}={version}"))
-
-    def _merged(self, updates: DataFrame, version: int) -> DataFrame:
-        """The state before ``version`` with ``updates`` applied (null keys match)."""
-        previous = self.current(before=version)
-        if not self.keys:
-            return updates
-        same = None
-        for k in self.keys:
-            cond = F.col(f"p.{k}").eqNullSafe(F.col(f"u.{k}"))
-            same = cond if same is None else same & cond
-        kept = previous.alias("p").join(updates.alias("u"), same, "left_anti")
-        return kept.unionByName(updates)
-
-
-def upsert_sink(table: VersionedTable):
-    """A ``foreachBatch`` function that records each micro-batch in ``table``."""
+    Without ``every`` all files present are processed first. With an interval such as
+    ``"1 minute"`` the query goes on in the session, and the result of this moment is
+    returned. ``final`` turns running totals into the result that is stored.
+    """
+    spark = running.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
-    return write
+        result = final(batch) if final else batch
+        result.write.mode("overwrite").parquet(os.path.join(path, f"batch-{batch_id}"))
+
+    writer = running.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    if every:
+        writer.trigger(processingTime=every).start()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    empty = spark.createDataFrame([], running.schema)
+    return read_result(spark, path, final(empty) if final else empty)
+
+
+def read_result(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The newest finished result under ``path``, or ``empty`` before there is one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "batch-*", "_SUCCESS"))
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [file.getPath().getParent() for file in files]
+    if not folders:
+        return empty
+    newest = max(folders, key=lambda folder: int(folder.getName().split("-")[1]))
+    return spark.read.schema(empty.schema).parquet(newest.toString())

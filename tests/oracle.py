@@ -7,11 +7,11 @@ import os
 
 import duckdb
 
-from quarry.plans import coverage, demand, ingest, sessions, titles, volume, words
+from quarry.plans import coverage, demand, ingest, phrases, related, sessions, titles, trends, volume, words
 from quarry.streaming import analyses
 
 TABLES = ["query_log", "log_lines", "title_lines", "stop_words"]
-MODULES = [volume, words, coverage, demand, titles, ingest, sessions, analyses]
+MODULES = [volume, words, coverage, demand, titles, ingest, sessions, phrases, related, trends, analyses]
 
 
 def statement(name: str) -> str | None:

@@ -14,6 +14,7 @@ from quarry.operators.skew import hot_keys
 from quarry.plans import coverage, ingest, volume, words
 from quarry.sources.tables import load_log_lines, load_title_lines, read_table, search_log
 from quarry.streaming import analyses
+from quarry.streaming.tables import read_result
 
 
 def _rows(df):
@@ -105,21 +106,39 @@ def test_watermark_drops_only_late_rows(spark, landing):
     assert hourly.where(F.col("window_end") <= F.col("window_start")).count() == 0
 
 
-def test_result_table_replays_and_ignores_uncommitted(spark, tmp_path):
-    from pyspark.sql.types import StructType
+def test_result_is_the_newest_finished_one(spark, tmp_path):
+    path = str(tmp_path / "t")
+    empty = spark.createDataFrame([], "day string, n long")
+    assert read_result(spark, path, empty).count() == 0
+    for batch, n in ((0, 1), (2, 2), (10, 3)):
+        spark.createDataFrame([("a", n)], empty.schema).write.parquet(f"{path}/batch-{batch}")
+    assert read_result(spark, path, empty).first().n == 3
+    # A folder whose writing was stopped has no success mark.
+    spark.createDataFrame([("a", 9)], empty.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/batch-11"
+    )
+    assert read_result(spark, path, empty).first().n == 3
+
+
+def test_sessions_follow_late_rows(spark, tmp_path):
+    # Made-up rows: the second file joins the two sessions of the first one.
+    folder = tmp_path / "in"
+    schema = "user_id long, query string, query_time string, item_rank int, click_url string, src_file string"
 
-    from quarry.streaming.tables import VersionedTable
+    def land(name, times):
+        rows = [(1, "q", time, None, None, name) for time in times]
+        spark.createDataFrame(rows, schema).write.parquet(str(folder / name))
 
-    table = VersionedTable(spark, str(tmp_path / "t"), StructType.fromDDL("day string, n long"), ["day"])
-    assert table.current().count() == 0
-    table.write_batch(spark.createDataFrame([("a", 1), (None, 2)], "day string, n long"), 0)
-    table.write_batch(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
-    # A replay of batch 1 rewrites the same files.
-    table.write_batch(spark.createDataFrame([("a", 5)], "day string, n long"), 1)
-    assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 5), (None, 2)]
-    # A delta written without its commit record (a stop mid-batch) is not read.
-    spark.createDataFrame([("a", 99)], "day string, n long").write.parquet(str(tmp_path / "t" / "v=2"))
-    assert sorted(map(tuple, table.current().collect()), key=str) == [("a", 5), (None, 2)]
+    def run():
+        found = analyses.running_sessions(_stream(spark, str(folder)), str(tmp_path / "r"), str(tmp_path / "c"))
+        return sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.n_rows, r.n_searches) for r in found.collect())
+
+    land("a", ["2006-01-01 10:00:00", "2006-01-01 10:45:00", "2006-01-01 10:45:00", "2006-01-01 12:00:00", "no time"])
+    assert run() == [("10:00:00", "10:00:00", 1, 1), ("10:45:00", "10:45:00", 2, 1), ("12:00:00", "12:00:00", 1, 1)]
+    land("b", ["2006-01-01 10:15:00", "2006-01-01 11:15:01"])
+    joined = [("10:00:00", "10:45:00", 4, 3), ("11:15:01", "11:15:01", 1, 1), ("12:00:00", "12:00:00", 1, 1)]
+    assert run() == joined
+    assert run() == joined
 
 
 def test_search_split_over_files_counts_once(spark, tmp_path):
@@ -139,25 +158,6 @@ def test_search_split_over_files_counts_once(spark, tmp_path):
     assert (final.n_searches, final.n_found, final.pct_found) == (1, 1, 100.0)
 
 
-def test_result_table_snapshots(spark, tmp_path):
-    from pyspark.sql.types import StructType
-
-    from quarry.streaming.tables import VersionedTable
-
-    schema = StructType.fromDDL("word string, n long")
-    table = VersionedTable(spark, str(tmp_path / "t"), schema, ["word"], snapshot_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 3), (None, 1)], [("a", 4)]]
-    for version, rows in enumerate(batches):
-        table.write_batch(spark.createDataFrame(rows, schema), version)
-    # Batches 2 and 4 were written as whole snapshots.
-    assert spark.read.parquet(str(tmp_path / "t" / "v=4")).count() == 4
-    want = [("a", 4), ("b", 3), ("c", 1), (None, 1)]
-    assert sorted(map(tuple, table.current().collect()), key=str) == sorted(want, key=str)
-    # Replaying a snapshot batch gives the same state.
-    table.write_batch(spark.createDataFrame(batches[4], schema), 4)
-    assert sorted(map(tuple, table.current().collect()), key=str) == sorted(want, key=str)
-
-
 def test_continuous_trigger_keeps_the_table_current(spark, landing):
     import time
 
@@ -169,7 +169,7 @@ def test_continuous_trigger_keeps_the_table_current(spark, landing):
         deadline = time.time() + 120
         while table.count() == 0 and time.time() < deadline:
             time.sleep(1)
-            table = analyses.VersionedTable(spark, f"{work}/r", table.schema, ["day"]).current()
+            table = read_result(spark, f"{work}/r", table)
         assert table.count() > 0
     finally:
         for query in spark.streams.active:
