@@ -62,6 +62,8 @@ BAND_GROWTH = 1.25
 SKETCHES = 3
 CROWD = 32
 CENTRES = 3
+# Texts that one task compares with the same other one.
+PARTNERS = 2_000
 BINS = 1 << 20
 PARITY_BITS = 1024
 
@@ -181,23 +183,19 @@ def _emit_keys(length: int, percent: int):
     return run
 
 
-def _own_texts(length: int):
-    """Of rows with a text and a node, those whose text is the node's; a repeated document id brings others."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_chunks(batches):
-            hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
-            own = signed(_set_ids(hashes, offsets)) == rows.column("node").to_numpy()
-            yield rows.filter(pa.array(own))
-
-    return run
+def _own_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with a text and a node whose text is the node's, and their sets; a repeated document id brings others."""
+    for rows, data, bounds in text_chunks(batches):
+        hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
+        own = signed(_set_ids(hashes, offsets)) == rows.column("node").to_numpy()
+        sizes = np.diff(offsets)
+        yield rows.filter(pa.array(own)), hashes[np.repeat(own, sizes)], np.concatenate([[0], np.cumsum(sizes[own])])
 
 
 def _emit_bins(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
-        for _, data, bounds in text_chunks(batches):
-            hashes, _ = shingle_sets(find_words(data, bounds, fold_case=True), length)
+        for _, hashes, _ in _own_sets(batches, length):
             tally.add(hashes % np.uint64(BINS))
         for bins, counts in tally.take():
             yield pa.RecordBatch.from_arrays([pa.array(signed(bins)), pa.array(counts)], ["bin", "n"])
@@ -207,7 +205,7 @@ def _emit_bins(length: int):
 
 def _how_common(texts: DataFrame, length: int) -> np.ndarray:
     """For every bin, the number of texts' shingles in it."""
-    found = texts.select("text").mapInArrow(_emit_bins(length), "bin bigint, n bigint")
+    found = texts.mapInArrow(_emit_bins(length), "bin bigint, n bigint")
     counted = found.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(BINS, np.int64)
     common[counted["bin"].to_numpy()] = counted["n"].to_numpy()
@@ -223,8 +221,7 @@ def _prefixes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _emit_rarest(length: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_chunks(batches):
-            hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
+        for rows, hashes, offsets in _own_sets(batches, length):
             sizes = np.diff(offsets)
             owners = np.repeat(np.arange(len(sizes)), sizes)
             seen = common[(hashes % np.uint64(BINS)).astype(np.int64)]
@@ -250,8 +247,7 @@ def _emit_rarest(length: int, percent: int, common: np.ndarray):
 
 def _emit_parities(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_chunks(batches):
-            hashes, offsets = shingle_sets(find_words(data, bounds, fold_case=True), length)
+        for rows, hashes, offsets in _own_sets(batches, length):
             sizes = np.diff(offsets)
             bit = mix(hashes) % np.uint64(PARITY_BITS)
             sketch = np.zeros((len(sizes), PARITY_BITS // 64), np.uint64)
@@ -263,11 +259,16 @@ def _emit_parities(length: int):
     return run
 
 
-def _close(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def _texts_of(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``wanted`` (``node`` and more) with the text of the document that stands for each node."""
+    return texts.join(sized(wanted.join(nodes, "node")), "doc_id").drop("doc_id")
+
+
+def _close(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose bit sketches do not rule out a link."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    held = texts.join(sized(nodes), "node").select("node", "text")
-    sketches = sized(held.mapInArrow(_emit_parities(length), "node bigint, size bigint, parity array<bigint>"))
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sketched = _texts_of(ends, nodes, texts).mapInArrow(_emit_parities(length), "node bigint, size bigint, parity array<bigint>")
+    sketches = sized(sketched.dropDuplicates(["node"]))
     for side in ("a", "b"):
         named = [F.col(name).alias(new) for name, new in (("node", side), ("size", f"size_{side}"), ("parity", f"parity_{side}"))]
         pairs = pairs.join(sketches.select(*named), side)
@@ -277,28 +278,41 @@ def _close(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
 
 
 def _compare(length: int, percent: int):
-    def sets(rows: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-        whole = next(text_chunks([rows], column, chunk_bytes=1 << 62))
-        hashes, offsets = shingle_sets(find_words(whole[1], whole[2], fold_case=True), length)
-        pair = np.repeat(np.arange(rows.num_rows), np.diff(offsets))
-        return mix(hashes + mix(pair.astype(np.uint64) + np.uint64(1))), pair
+    """Compares sorted rows with the first of their ``centre`` and ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _ in text_chunks(batches, "text_a"):
-            (a, pair), (b, pair_b) = sets(rows, "text_a"), sets(rows, "text_b")
-            common = np.bincount(pair[np.isin(a, b)], minlength=rows.num_rows)
-            union = np.bincount(pair, minlength=rows.num_rows) + np.bincount(pair_b, minlength=rows.num_rows) - common
-            linked = pa.array((100 * common >= percent * union) & (common > 0))
-            yield rows.select(["a", "b"]).filter(linked)
+        known, held = None, np.zeros(0, np.uint64)
+        for rows, hashes, offsets in _own_sets(batches, length):
+            node, centre, part = (rows.column(name).to_numpy() for name in ("node", "centre", "part"))
+            starts = np.flatnonzero(np.r_[True, (centre[1:] != centre[:-1]) | (part[1:] != part[:-1])]) if len(node) else node
+            linked = np.zeros(len(node), bool)
+            for start, stop in zip(starts, np.append(starts[1:], len(node))):
+                if known != (centre[start], part[start]):
+                    known, held = (centre[start], part[start]), hashes[offsets[start] : offsets[start + 1]]
+                mine = hashes[offsets[start] : offsets[stop]]
+                place = np.minimum(np.searchsorted(held, mine), len(held) - 1)
+                shared = np.concatenate([[0], np.cumsum(held[place] == mine)])[offsets[start : stop + 1] - offsets[start]]
+                common, sizes = np.diff(shared), np.diff(offsets[start : stop + 1])
+                linked[start:stop] = 100 * common >= percent * (sizes + len(held) - common)
+            linked &= node != centre
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(centre[linked])], ["a", "b"])
 
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs of nodes ``a, b`` whose sets are similar enough; ``texts`` has one text per node."""
-    with_a = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    both = with_a.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(length, percent), "a bigint, b bigint")
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs of nodes ``a, b`` whose sets are similar enough.
+
+    The texts of all ``a`` go to their ``b``, whose text comes first. A ``b`` with many
+    partners is dealt to several tasks.
+    """
+    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts"))
+    part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")
+    members = pairs.join(parts, "b").select(F.col("a").alias("node"), F.col("b").alias("centre"), part)
+    centres = parts.select("b", F.col("b").alias("centre"), F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
+    placed = _texts_of(members.union(centres), nodes, texts).repartition("centre", "part")
+    ordered = placed.sortWithinPartitions("centre", "part", F.desc(F.col("node") == F.col("centre")))
+    return ordered.mapInArrow(_compare(length, percent), "a bigint, b bigint")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -323,15 +337,15 @@ def _across(placed: DataFrame) -> DataFrame:
     return placed.join(others, "key").where("node < b and component != theirs").select(F.col("node").alias("a"), "b")
 
 
-def _apart_in_crowds(crowds: DataFrame, found: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def _apart_in_crowds(crowds: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """All pairs that may be linked among crowd members in different components."""
     placed = _placed(crowds, found)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    nodes = sized(placed.join(mixed, "key").select("node", "component").distinct())
-    held = texts.join(nodes, "node").select("node", "text")
+    apart = sized(placed.join(mixed, "key").select("node", "component").distinct())
+    held = _texts_of(apart.select("node"), nodes, texts)
     kinds = "key bigint, node bigint, size bigint, rest bigint, smaller boolean"
     rarest = held.mapInArrow(_emit_rarest(length, percent, _how_common(held, length)), kinds)
-    keys = rarest.join(nodes, "node").checkpoint()
+    keys = rarest.dropDuplicates(["key", "node"]).join(apart, "node").checkpoint()
     named = [F.col(name).alias(f"{name}_b") for name in ("node", "size", "rest", "component")]
     pairs = keys.where("smaller").join(keys.select("key", *named), "key")
     pairs = pairs.where("component != component_b and (size < size_b or size = size_b and node < node_b)")
@@ -362,11 +376,8 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     centres = members.join(typical, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
     stars = _ordered(members.join(centres, "key").select(F.col("node").alias("a"), "b")).checkpoint()
 
-    # One text of every node that has a partner to be compared with.
-    compared = nodes.join(members.select("node").distinct(), "node")
-    candidates = texts.join(sized(compared), "doc_id").select("node", "text")
-    chosen = candidates.mapInArrow(_own_texts(length), "node bigint, text string").dropDuplicates(["node"]).checkpoint()
-    links = _links(stars, chosen, length, percent).checkpoint()
+    nodes = nodes.checkpoint()
+    links = _links(stars, nodes, texts, length, percent).checkpoint()
     found = connected_components(links, "a", "b").checkpoint()
 
     placed = _placed(members, found)
@@ -378,17 +389,18 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     )
     apart = placed.join(mixed, "key").checkpoint()
     few = apart.where(F.col("n") <= CROWD).select("key", "node", "component")
-    # Symbols of one crowd mostly pick the same members.
+    # Symbols of one crowd mostly pick the same members; each member is compared with CENTRES in all.
     crowds = apart.where(F.col("n") > CROWD)
-    crowd = crowds.select("node", F.array(*[f"pick{k}" for k in range(CENTRES)]).alias("picks")).distinct()
-    crowd = crowd.select(F.col("node").alias("a"), F.explode("picks").alias("b"))
+    picked = [F.max_by(f"pick{k}", F.xxhash64(f"pick{k}", F.lit(k))).alias(f"pick{k}") for k in range(CENTRES)]
+    crowd = crowds.groupBy("node").agg(*picked)
+    crowd = crowd.select(F.col("node").alias("a"), F.explode(F.array(*[f"pick{k}" for k in range(CENTRES)])).alias("b"))
     rest = _ordered(_across(few).union(crowd)).join(stars, ["a", "b"], "left_anti").checkpoint()
-    more = _links(_close(rest, chosen, length, percent), chosen, length, percent).checkpoint()
+    more = _links(_close(rest, nodes, texts, length, percent), nodes, texts, length, percent).checkpoint()
     if not more.isEmpty():
         found = _joined(found, more)
     if not crowds.isEmpty():
-        left = _ordered(_apart_in_crowds(crowds.select("key", "node"), found, chosen, length, percent)).checkpoint()
-        last = _links(_close(left, chosen, length, percent), chosen, length, percent).checkpoint()
+        left = _ordered(_apart_in_crowds(crowds.select("key", "node"), found, nodes, texts, length, percent)).checkpoint()
+        last = _links(_close(left, nodes, texts, length, percent), nodes, texts, length, percent).checkpoint()
         if not last.isEmpty():
             found = _joined(found, last)
 
