@@ -65,6 +65,7 @@ CENTRES = 3
 # Texts that one task compares with the same other one.
 PARTNERS = 2_000
 BINS = 1 << 20
+BIN_PARTS = 64
 PARITY_BITS = 1024
 
 
@@ -192,23 +193,39 @@ def _own_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[
         yield rows.filter(pa.array(own)), hashes[np.repeat(own, sizes)], np.concatenate([[0], np.cumsum(sizes[own])])
 
 
+def _packed(tally: Tally) -> Iterator[pa.RecordBatch]:
+    """Counted bins as rows that each hold one part of all bins."""
+    for bins, counts in tally.take():
+        parts, sizes = np.unique(bins // np.uint64(BINS // BIN_PARTS), return_counts=True)
+        lists_of = [list_column(values, sizes, pa.int64()) for values in (signed(bins), counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *lists_of], ["part", "bins", "counts"])
+
+
 def _emit_bins(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for _, hashes, _ in _own_sets(batches, length):
             tally.add(hashes % np.uint64(BINS))
-        for bins, counts in tally.take():
-            yield pa.RecordBatch.from_arrays([pa.array(signed(bins)), pa.array(counts)], ["bin", "n"])
+        yield from _packed(tally)
 
     return run
 
 
+def _add_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tally = Tally()
+    for rows in batches:
+        bins, counts = (rows.column(name).flatten().to_numpy() for name in ("bins", "counts"))
+        tally.add(bins.astype(np.uint64), counts)
+    yield from _packed(tally)
+
+
 def _how_common(texts: DataFrame, length: int) -> np.ndarray:
     """For every bin, the number of texts' shingles in it."""
-    found = texts.mapInArrow(_emit_bins(length), "bin bigint, n bigint")
-    counted = found.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    kinds = "part int, bins array<bigint>, counts array<bigint>"
+    added = texts.mapInArrow(_emit_bins(length), kinds).repartition("part").mapInArrow(_add_bins, kinds)
     common = np.zeros(BINS, np.int64)
-    common[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+    for rows in added.toArrow().to_batches():
+        np.add.at(common, rows.column("bins").flatten().to_numpy(), rows.column("counts").flatten().to_numpy())
     return common
 
 
