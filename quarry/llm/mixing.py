@@ -86,6 +86,12 @@ class DomainModel:
         return _softmax(_sums(self.weights[at], offsets) + self.constant)
 
 
+def without_labels(domains: list[str]) -> DomainModel:
+    """A model that holds all ``domains`` equally likely, for a corpus that nobody has labelled."""
+    size = len(domains)
+    return DomainModel(domains, np.zeros(0, np.int64), np.zeros((1, size)), np.zeros(size))
+
+
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in text_chunks(batches):
         words, offsets, _ = _features(data, bounds)

@@ -27,7 +27,7 @@ from quarry.llm import (
     substring_dedup,
     token_alignment,
 )
-from quarry.session import scratch_dir
+from quarry.session import checkpoint_root, scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,10 +112,14 @@ def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to repeat every document for 80 % good, 20 % plain and no toxic text."""
     docs = _table(spark, data_dir, "documents")
-    model = mixing.learn_domains(docs, mixing.domains_of_labels(_table(spark, data_dir, "labels")))
+    weights = {"high": 0.8, "low": 0.2, "toxic": 0.0}
+    try:
+        model = mixing.learn_domains(docs, mixing.domains_of_labels(_table(spark, data_dir, "labels")))
+    except mixing.NothingLabelled:
+        model = mixing.without_labels(list(weights))
+    checkpoint_root(spark)
     shares = mixing.domain_shares(docs, model).checkpoint()
     tokens = shares.agg(F.sum("n_tokens")).first()[0] or 0
-    weights = {"high": 0.8, "low": 0.2, "toxic": 0.0}
     return mixing.fit_rates(shares, [weights[name] * tokens for name in model.domains]).select(
         "doc_id", "n_tokens", *[F.get("domains", F.lit(d)).alias(name) for d, name in enumerate(model.domains)], "rate"
     )

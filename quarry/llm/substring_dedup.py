@@ -21,7 +21,7 @@ places of one window are joined in one task, as rows of three numbers.
 
 Results for odd rows: a null text has no words. A document without an id is
 returned whole and is compared with nothing. Rows that repeat a document id
-are one document and never remove each other's words.
+never remove each other's words, and each loses only what is in its own text.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from quarry.llm.words import Words, find_words, mix, text_chunks, window_hashes,
 
 WINDOW_WORDS = 13
 SEED_WORDS = 5
+_LOW_BITS = (1 << 32) - 1
 
 
 def _window_anchors(words: Words, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,8 +111,13 @@ def copied_texts(docs: DataFrame) -> DataFrame:
     return copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copies"))
 
 
+def _place(first: Column, window: Column) -> Column:
+    """The first word of a window with 32 bits of its hash, which tell it from another text's with the same id."""
+    return F.shiftleft(first.cast("bigint"), 32).bitwiseOR(window.bitwiseAND(F.lit(_LOW_BITS)))
+
+
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
-    """``doc_id, starts``: first words of the windows that a smaller document id also holds.
+    """``doc_id, starts``: places of the windows that a smaller document id also holds.
 
     Copies of whole texts take no part: the first of them has the same
     windows and a smaller id.
@@ -127,7 +133,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, seed: int = SE
     )
     holder = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"))
     repeated = windows.join(holder.where("holder < other"), "window").where("holder < doc_id")
-    return repeated.groupBy("doc_id").agg(F.collect_set("first").alias("starts"))
+    return repeated.groupBy("doc_id").agg(F.collect_set(_place(F.col("first"), F.col("window"))).alias("starts"))
 
 
 def _spans(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +167,13 @@ def _cut(length: int):
         for rows, data, bounds in text_chunks(batches):
             words, ends = find_words(data, bounds), word_ends(data, bounds)
             starts, sizes = lists(rows.column("starts"))
-            at = np.repeat(words.offsets[:-1], sizes) + starts.astype(np.int64)
+            starts = starts.astype(np.int64)
+            at = np.repeat(words.offsets[:-1], sizes) + (starts >> 32)
+            windows, firsts = window_hashes(words, length)
+            place = np.searchsorted(firsts, at)
+            own = np.append(firsts, -1)[place] == at
+            own &= np.append(signed(windows), 0)[place] & _LOW_BITS == starts & _LOW_BITS
+            at = at[own]
             change = np.zeros(len(ends) + 1, np.int64)
             np.add.at(change, at, 1)
             np.add.at(change, at + length, -1)

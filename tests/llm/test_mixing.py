@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.mixing import domain_shares, domains_of_labels, fit_rates, learn_domains
+from quarry.llm.queries import mixing_rates_of_documents
 
 
 def test_domains_and_rates(spark, data_root):
@@ -37,3 +38,11 @@ def test_odd_rows(spark):
     assert fit_rates(domain_shares(empty, model), [1.0, 1.0]).collect() == []
     with pytest.raises(ValueError):
         learn_domains(empty, labels)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
+def test_rates_without_labels(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = mixing_rates_of_documents(spark, str(tmp_path)).collect()
+    assert [(r.doc_id, round(r.high, 2)) for r in sorted(found)] == [(d, 0.33) for d, _ in rows]

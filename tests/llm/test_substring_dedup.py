@@ -57,3 +57,12 @@ def test_spans_and_odd_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(docs).collect() == []
+
+
+def test_repeated_ids_lose_only_what_their_own_text_repeats(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    other = " ".join(f"o{i}" for i in range(60))
+    rows = [(1, shared), (2, f"{shared} end"), (2, other), (2, "three words only"), (2, f"{other} {shared}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.kept_text) for r in remove_repeats(docs).collect())
+    assert got == sorted([(1, shared), (2, "end"), (2, other), (2, "three words only"), (2, other)])
