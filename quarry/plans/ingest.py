@@ -110,6 +110,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _not_in(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose ``keys`` are not in ``known``; a missing key equals a missing key."""
+    same = [F.col(f"r.{key}").eqNullSafe(F.col(f"k.{key}")) for key in keys]
+    return rows.alias("r").join(known.alias("k"), same, "left_anti")
+
+
 def _batch_digest(keys: DataFrame) -> tuple[str, int]:
     """Order-independent digest of a set of line keys, and its size."""
     row = keys.agg(
@@ -134,7 +140,7 @@ def stage_batch(spark: SparkSession, table_dir: str, lines: DataFrame) -> tuple[
     """
     checkpoint_root(spark)
     applied = _read_or_empty(spark, os.path.join(table_dir, "applied"), LEDGER_SCHEMA).select(*LINE_KEY)
-    fresh = ingest_log_lines(lines).join(applied, LINE_KEY, "left_anti").checkpoint(eager=True)
+    fresh = _not_in(ingest_log_lines(lines).dropDuplicates(LINE_KEY), applied, LINE_KEY).checkpoint(eager=True)
     batch, n = _batch_digest(fresh.select(*LINE_KEY))
     return fresh.withColumn(BATCH_COLUMN, F.lit(batch)), batch, n
 
@@ -248,13 +254,13 @@ def merge_day_counts(spark: SparkSession, state_dir: str, lines: DataFrame) -> i
     counts_dir = os.path.join(state_dir, "counts")
     applied = _read_or_empty(spark, applied_dir, APPLIED_FILES_SCHEMA)
     current = _latest_version(applied)
-    fresh = lines.join(applied.select("src_file"), "src_file", "left_anti")
+    # The first version records no file.
+    fresh = _not_in(lines, applied.where("version > 0").select("src_file"), ["src_file"])
     files = fresh.select("src_file").distinct().checkpoint(eager=True)
     if files.isEmpty():
         return current
     batch = count_by(ingest_log_lines(fresh), day_label("query_time").alias("day"), name="d")
     saved = read_day_counts(spark, state_dir)
-    # Full outer join on day: days the batch does not touch keep their count.
     # Null-safe full outer join on day: days the batch does not touch keep
     # their count, and the null day merges with the null day.
     merged = (

@@ -118,6 +118,11 @@ def lexicon(spark: SparkSession, title_paths: list[str], out: str, distinct: boo
     text.write_sorted(words_.distinct() if distinct else words_, "word", out, files)
 
 
+def query_lexicon(spark: SparkSession, logs: list[str], out: str, files: int = 10) -> None:
+    """Distinct query words in byte order in ``files`` range-partitioned part files."""
+    text.write_sorted(words.word_occurrences(text.read_search_log(spark, logs)).select("word").distinct(), "word", out, files)
+
+
 def ingest_logs(spark: SparkSession, logs: list[str], table: str) -> int:
     """Append raw log files to the search-log table at ``table``, exactly once.
 
@@ -174,6 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         if name == "lexicon":
             s.add_argument("--with-duplicates", action="store_true")
             s.add_argument("--files", type=int, default=10)
+    s = sub.add_parser("query_lexicon")
+    s.add_argument("logs", nargs="+")
+    s.add_argument("--out", required=True)
+    s.add_argument("--files", type=int, default=10)
     s = sub.add_parser("validate_logs")
     s.add_argument("logs", nargs="+")
     s.add_argument("--quarantine", required=True)
@@ -209,6 +218,8 @@ def main(argv: list[str] | None = None) -> None:
         sampled_histogram(spark, a.titles, a.out, a.lines, a.per_split)
     elif a.program == "lexicon":
         lexicon(spark, a.titles, a.out, distinct=not a.with_duplicates, files=a.files)
+    elif a.program == "query_lexicon":
+        query_lexicon(spark, a.logs, a.out, a.files)
     elif a.program == "validate_logs":
         validate_logs(spark, a.logs, a.quarantine).orderBy("status").show(truncate=False)
     elif a.program == "ingest_logs":

@@ -86,10 +86,10 @@ def read_stop_words(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
 
 
 def read_key_values(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Saved ``key<TAB>value`` lines, split at the first tab."""
+    """Saved ``key<TAB>value`` lines, split at the first tab; a line without one is a key with the value ''."""
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(_paths(paths), lineSep="\n").select(
-        F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value")
+        F.get(parts, 0).alias("key"), F.coalesce(F.get(parts, 1), F.lit("")).alias("value")
     )
 
 

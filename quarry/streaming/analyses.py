@@ -190,10 +190,11 @@ def ingest_lines_stream(stream: DataFrame, table_path: str, checkpoint: str) ->
     """Parse arriving raw lines and append them to the log table at ``table_path``.
 
     The file sink records every committed micro-batch in its own log, so each
-    ``(src_file, line_no)`` lands in the table exactly once across restarts;
+    ``(src_file, line_no)`` lands in the table exactly once across restarts, also
+    if it arrives in two files;
     reading the folder goes through that log and ignores partial writes.
     """
-    parsed = parse_log_lines(stream, keep=["src_file", "line_no"])
+    parsed = parse_log_lines(stream, keep=["src_file", "line_no"]).dropDuplicates(["src_file", "line_no"])
     query = (
         parsed.writeStream.format("parquet")
         .option("path", table_path)

@@ -46,3 +46,11 @@ def test_validate_program_quarantines_defects(spark, tmp_path):
     assert counts == {"header": 1, "ok": 1, "short": 1, "bad_id": 1}
     kept = spark.read.parquet(str(tmp_path / "q"))
     assert sorted((r.line_no, r.status) for r in kept.collect()) == [(3, "short"), (4, "bad_id")]
+
+
+def test_query_lexicon_is_sorted_over_its_files(spark, tmp_path):
+    log = tmp_path / "log.txt"
+    log.write_text("AnonID\tQuery\tQueryTime\tItemRank\tClickURL\n1\tb A\t2006-01-01 10:00:00\n2\tc é  a\t2006-01-01 10:00:00\n")
+    programs.query_lexicon(spark, [str(log)], str(tmp_path / "out"), files=2)
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert [line for part in parts for line in part.read_text().splitlines()] == ["a", "b", "c", "é"]

@@ -82,3 +82,25 @@ def test_key_value_round_trip_is_exact(spark, tmp_path):
     got = sorted((r.key, r.value) for r in ingest.day_counts_text_roundtrip(spark, log, path).collect())
     assert got == sorted([("2006-01-01", "2"), ("12/31/2005", "1"), ("", "1"), ("", "1"), ("é-day", "1")])
     assert len(glob.glob(os.path.join(path, "part-*"))) >= 1
+
+
+def test_missing_and_repeated_line_keys_are_added_once(spark, tmp_path):
+    # Made-up lines: one key twice in the batch, and lines without a file name.
+    line = "7\tsome words\t2006-01-01 10:00:00"
+    rows = [("a", 1, line), ("a", 1, line), (None, 2, line), ("a", 3, line)]
+    lines = spark.createDataFrame(rows, "src_file string, line_no long, line string")
+    table, state = str(tmp_path / "table"), str(tmp_path / "state")
+    assert [ingest.append_log_batch(spark, table, lines) for _ in range(2)] == [3, 0]
+    assert ingest.read_log_table(spark, table).count() == 3
+
+    log = spark.createDataFrame([("2006-01-01 09:00:00",)], "query_time string")
+    ingest.save_day_counts(spark, state, log)
+    for _ in range(2):
+        ingest.merge_day_counts(spark, state, lines.distinct())
+        assert [tuple(r) for r in ingest.read_day_counts(spark, state).collect()] == [("2006-01-01", 4)]
+
+
+def test_a_saved_day_with_a_line_feed_reads_as_two_lines(spark, tmp_path):
+    log = spark.createDataFrame([("a\nb c",), ("d\r",)], "query_time string")
+    found = ingest.day_counts_text_roundtrip(spark, log, str(tmp_path / "days"))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", ""), ("b", "1"), ("d\r", "1")]
