@@ -54,7 +54,6 @@ from quarry.llm.arrow import Tally, list_column, signed
 from quarry.llm.selection import sized
 from quarry.llm.words import find_words, mix, shingle_sets, text_chunks
 from quarry.operators.graph import connected_components
-from quarry.operators.ranking import top_k_per_group
 from quarry.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -393,10 +392,9 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     typical = members.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
     best = F.max(F.struct("weight", F.col("node").alias("b"))).alias("best")
     centres = members.join(typical, "node").groupBy("key").agg(best).select("key", "best.*")
-    # Symbols of a large group have many centres; each node is first compared with a few.
-    chosen = members.join(centres, "key").where("node != b").select("node", "b", "weight").distinct()
-    chosen = top_k_per_group(chosen, ["node"], CENTRES, [F.desc("weight"), F.desc("b")])
-    stars = _ordered(chosen.select(F.col("node").alias("a"), "b")).checkpoint()
+    # Symbols of a large group have many centres; each node is first compared with its best one.
+    nearest = members.join(centres, "key").where("node != b").groupBy("node").agg(F.max(F.struct("weight", "b")).alias("best"))
+    stars = _ordered(nearest.select(F.col("node").alias("a"), F.col("best.b").alias("b"))).checkpoint()
 
     nodes = nodes.checkpoint()
     links = _links(stars, nodes, texts, length, percent).checkpoint()
