@@ -39,12 +39,17 @@ def _fold(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def _held_out(fold: Column) -> Column:
+    """Whether nothing was learned from a row, which includes rows without an id."""
+    return F.coalesce(fold, F.lit(True)).alias("held_out")
+
+
 def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from profiles learned on three of four folds."""
     docs = _table(spark, data_dir, "documents")
     profiles = language_profiles.learn_profiles(docs.where(_fold(4) != 2))
     found = language_profiles.identify_language(docs, profiles)
-    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", _held_out(_fold(4) == 2), "lang_pred", "score")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scores = context_tree.score_texts(docs, docs.where(_fold(7) != 2))
     return scores.select(
-        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", _held_out(_fold(7) == 2), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 
@@ -168,7 +173,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn_quality(measured, _table(spark, data_dir, "labels").where(_fold(5) != 0))
     scores = quality.score_quality(measured, model)
     return scores.select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+        "doc_id", _held_out(_fold(5) == 0), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
 
 
