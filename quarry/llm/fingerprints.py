@@ -4,8 +4,9 @@ Every five-word shingle of a text is hashed once. The top bits of the hash
 choose one of ``BINS`` bins, and each bin keeps its smallest hash. An empty
 bin copies the value of a non-empty one, picked by a hash of the two bin
 numbers (optimal densification): texts that fill the same bins pick alike.
-Only the four lowest bits of each value are stored, as one hexadecimal digit,
-so a fingerprint is a string of ``BINS`` digits. Two unrelated values agree
+Each value is hashed with its bin's number, so that copies of one value differ,
+and the four lowest bits are stored as one hexadecimal digit: a fingerprint is
+a string of ``BINS`` digits. Two unrelated values agree
 in four bits once in sixteen times; :func:`likeness` corrects for that.
 
 All of it is built-in column functions on one row: no shuffle, no Python. A
@@ -70,9 +71,11 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: ``BINS`` hexadecimal digits, or none without words."""
 
     def digits(minima: Column) -> Column:
-        low = F.transform(
-            _densified(minima), lambda v: F.substring(F.lit(_DIGITS), v.bitwiseAND(F.lit(15)).cast("int") + 1, F.lit(1))
-        )
+        def digit(value: Column, number: Column) -> Column:
+            low = F.xxhash64(value, number).bitwiseAND(F.lit(15)).cast("int")
+            return F.substring(F.lit(_DIGITS), low + 1, F.lit(1))
+
+        low = F.transform(_densified(minima), digit)
         return F.when(F.size(minima) > 0, F.array_join(low, "")).otherwise("")
 
     hashes = shingles(words(F.lower(F.coalesce(text, F.lit("")))), SHINGLE_WORDS)
@@ -93,7 +96,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     Ids are grouped by value, at most ``_IDS_PER_GROUP`` different ones in a
     group, and each group also gets a copy of the first document of the group
     after it. So every document finds its neighbour within a small group.
-    ``docs`` has an integer ``doc_id``; rows without one are left out.
+    Of rows with one id, the order of ``columns`` decides. ``docs`` has an
+    integer ``doc_id``; rows without one stay and have nothing next.
     """
     group = F.floor(F.col("doc_id") / _IDS_PER_GROUP).alias("_group")
     rows = docs.where("doc_id is not null").select(group, F.lit(0).alias("_guest"), "doc_id", *columns)
@@ -106,6 +110,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
         .select("_group", "doc_id")
     )
     copies = rows.drop("_group").join(guests, "doc_id").select("_group", F.lit(1).alias("_guest"), "doc_id", *columns)
-    order = Window.partitionBy("_group").orderBy("_guest", "doc_id")
+    order = Window.partitionBy("_group").orderBy("_guest", "doc_id", *columns)
     found = rows.unionByName(copies).select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-    return found.where("_guest = 0").drop("_group", "_guest")
+    nothing = [F.lit(None).cast(docs.schema[c].dataType).alias(f"next_{c}") for c in columns]
+    unplaced = docs.where("doc_id is null").select("doc_id", *columns, *nothing)
+    return found.where("_guest = 0").drop("_group", "_guest").unionByName(unplaced)

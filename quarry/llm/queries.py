@@ -73,13 +73,16 @@ def scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its text with the second half swapped for the next document's."""
+    """Fingerprints of every document and of its text with the second half swapped for the next document's.
+
+    A document without an id has no next one: its second half is cut off.
+    """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     marked = docs.withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
     pairs = fingerprints.with_next(marked, ["text", "fingerprint"])
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     changed = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
     both = changed.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
     return both.select(
@@ -89,7 +92,7 @@ def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "fingerprint",
         "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        F.coalesce(fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"),
     )
 
 

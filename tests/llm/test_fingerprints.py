@@ -31,7 +31,7 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     marks = {r.doc_id: r.f for r in docs.select("doc_id", fingerprint(F.col("text")).alias("f")).collect()}
     assert marks[0] == marks[1] == marks[2] == "" and marks[3] == marks[4] != marks[5]
-    assert len(set(marks[3])) == len(set(marks[6])) == 1 or len(marks[6]) == BINS
+    assert len(marks[3]) == len(marks[6]) == BINS
     alike = spark.range(1).select(likeness(F.lit(""), F.lit("")), likeness(F.lit(""), F.lit(marks[3]))).first()
     assert tuple(alike) == (1.0, 0.0)
 
@@ -40,7 +40,19 @@ def test_next_document(spark):
     ids = [-5000, -1, 0, 3, 1023, 1024, 5000, 5001, 10**12]
     docs = spark.createDataFrame([(i, str(i)) for i in ids] + [(None, "x")], "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.next_text for r in with_next(docs, ["text"]).collect()}
-    assert got == {i: str(n) for i, n in zip(ids, ids[1:] + ids[:1], strict=True)}
+    assert got == {None: None, **{i: str(n) for i, n in zip(ids, ids[1:] + ids[:1], strict=True)}}
     one = with_next(docs.where("doc_id = 3"), ["text"]).collect()
     assert [(r.doc_id, r.next_text) for r in one] == [(3, "3")]
     assert with_next(docs.where("doc_id = 4"), ["text"]).collect() == []
+
+
+def test_short_texts_differ(spark):
+    marks = spark.range(3000).select(fingerprint(F.concat(F.lit("word"), "id")).alias("f"))
+    assert marks.distinct().count() == 3000
+
+
+def test_repeated_ids_have_one_order(spark):
+    rows = [(1, "b"), (1, "a"), (2, "d"), (2, "c"), (None, "x"), (None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.text: r.next_text for r in with_next(docs, ["text"]).collect()}
+    assert got == {"a": "b", "b": "c", "c": "d", "d": "a", "x": None, "y": None}
