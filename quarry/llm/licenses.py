@@ -16,8 +16,9 @@ Windows without any template shingle cannot hold a notice and are left out
 first. All steps are built-in column functions and one join with the table of
 templates, which is given as a Python list and small enough to broadcast.
 
-A text that is null or has under three words holds no notice. Repeated rows
-each count once for their document id.
+A text that is null or has under three words holds no notice. Equal texts with
+one document id count once; other texts with that id, or without one, have rows
+of their own.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def _best(places: Column) -> Column:
 
 
 def _identifiers(docs: DataFrame) -> DataFrame:
-    """Licenses named by SPDX lines, in the columns of :func:`find_licenses`."""
+    """Licenses named by SPDX lines, in the columns of :func:`find_licenses` and with the hash of the text."""
     lines = docs.where(F.col("text").contains("SPDX-License-Identifier:")).select(
         "doc_id", "text", F.explode(F.regexp_extract_all("text", F.lit(_SPDX), 1)).alias("line")
     )
@@ -129,6 +130,7 @@ def _identifiers(docs: DataFrame) -> DataFrame:
     before = F.expr("substring_index(text, line, 1)")
     return lines.select(
         "doc_id",
+        F.xxhash64("text").alias("text_hash"),
         F.explode(names).alias("license"),
         F.lit(1.0).alias("containment"),
         F.greatest(F.size(words(before)) - 1, F.lit(0)).alias("first_word"),
@@ -176,8 +178,9 @@ def find_licenses(
         cut = F.concat(*[windows_of(hashes, c) for c in sizes])
         return F.filter(cut, lambda w: F.arrays_overlap(w["window"], some))
 
-    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("hashes")).where(F.arrays_overlap("hashes", some))
-    held = hashed.select("doc_id", F.explode(let(F.col("hashes"), windows)).alias("w")).select("doc_id", "w.*")
+    document = ["doc_id", "text_hash"]
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashes(F.col("text")).alias("hashes")).where(F.arrays_overlap("hashes", some))
+    held = hashed.select(*document, F.explode(let(F.col("hashes"), windows)).alias("w")).select(*document, "w.*")
     retrieved = held.select("*", F.explode(_bands(F.col("window"))).alias("band")).join(F.broadcast(keyed), ["class", "band"])
     found = F.size(F.array_intersect("template", "window"))
     verified = retrieved.withColumn("found", found).where(
@@ -192,11 +195,12 @@ def find_licenses(
         (F.col("first_word") + F.array_min(hits)).alias("begin"),
         (F.col("first_word") + F.array_max(hits)).alias("end"),
     )
-    places = verified.select("doc_id", place.alias("p")).groupBy("doc_id").agg(F.collect_set("p").alias("places"))
-    best = places.select("doc_id", F.explode(let(F.col("places"), _best)).alias("p"))
-    noticed = best.select("doc_id", "p.license", F.col("p.share").alias("containment"), "p.first_word")
+    places = verified.select(*document, place.alias("p")).groupBy(*document).agg(F.collect_set("p").alias("places"))
+    best = places.select(*document, F.explode(let(F.col("places"), _best)).alias("p"))
+    noticed = best.select(*document, "p.license", F.col("p.share").alias("containment"), "p.first_word")
     return (
         noticed.union(_identifiers(docs))
-        .groupBy("doc_id", "license")
+        .groupBy(*document, "license")
         .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+        .drop("text_hash")
     )

@@ -48,3 +48,10 @@ def test_versions_and_families(spark):
     docs = spark.createDataFrame([(i, f"some words before\n{t}\nand after") for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
     assert found == {(i, name) for i, (_, names) in enumerate(cases) for name in names}
+
+
+def test_rows_without_an_id_stay_apart(spark):
+    texts = ["SPDX-License-Identifier: MIT", "SPDX-License-Identifier: ISC", "SPDX-License-Identifier: MIT", "nothing"]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(1, t) for t in texts[:2]], "doc_id long, text string")
+    found = [(r.doc_id, r.license) for r in find_licenses(docs).collect()]
+    assert sorted(found, key=str) == [(1, "ISC"), (1, "MIT"), (None, "ISC"), (None, "MIT")]
