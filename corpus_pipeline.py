@@ -19,6 +19,8 @@ from quarry.session import checkpoint_root, scratch_dir
 
 # Random letters score about 0.2 from ten words on, prose in a learned language 0.38 or more.
 LEAST_LIKENESS = 0.3
+# Shorter benchmark items are everyday phrases, which clean documents hold as well.
+LEAST_BENCHMARK_WORDS = 5
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +39,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark with ``LEAST_BENCHMARK_WORDS`` words or more."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return without(docs, decontamination.benchmark_passages(docs, benchmark))
+    passages = decontamination.benchmark_passages(docs, benchmark)
+    return without(docs, passages.where(F.col("n_words") >= LEAST_BENCHMARK_WORDS))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

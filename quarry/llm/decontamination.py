@@ -19,7 +19,8 @@ row, unchanged; an item of one common word is therefore found in most texts.
 
 The benchmark is a stated set of queries. It is sent to every task in blocks of
 ``BLOCK`` items, and each block is compared with all documents. A null text
-holds nothing. Rows without an item id are left out.
+holds nothing. Items without an id are left out; passages in documents without
+one are reported with a null id.
 """
 
 from __future__ import annotations
@@ -209,7 +210,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK
     blocks = max(1, -(-items.count() // block))
     kinds = {f.name: f.dataType.simpleString() for f in [docs.schema["doc_id"], items.schema["item_id"]]}
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, first_word bigint, n_words bigint, verbatim boolean"
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    texts = docs.select("doc_id", "text")
     found = []
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow()

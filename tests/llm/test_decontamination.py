@@ -61,3 +61,9 @@ def test_one_edited_value(spark):
     docs = spark.createDataFrame([(1, " ".join(edited))], "doc_id long, text string")
     found = benchmark_passages(docs, spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")).collect()
     assert (1, 5, 21, 39, True) in set(map(tuple, found))
+
+
+def test_documents_without_an_id_are_searched(spark):
+    docs = spark.createDataFrame([(None, "so " + ITEM), (None, "clean"), (1, ITEM)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_passages(docs, items).collect()} == {None, 1}
