@@ -106,18 +106,28 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _decisions(strings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes of ``strings``, a context and the leading bits of a byte each, with their zeros and ones."""
+    order = np.argsort(strings)
+    strings, counts = strings[order], counts[order].astype(float)
     byte, context = strings & 255, strings >> 8
-    nodes = np.concatenate([context << 8 | (256 | byte) >> (8 - k) for k in range(8)])
-    bits = np.concatenate([byte >> (7 - k) & 1 for k in range(8)])
-    unique, inverse = np.unique(nodes, return_inverse=True)
-    counts = np.tile(counts.astype(float), 8)
-    ones = np.bincount(inverse, counts * bits, len(unique))
-    return unique, np.bincount(inverse, counts, len(unique)) - ones, ones
+    found = []
+    for k in range(8):
+        # In the order of the strings, equal nodes are neighbours.
+        nodes = context << 8 | (256 | byte) >> (8 - k)
+        first = np.flatnonzero(np.diff(nodes, prepend=-1))
+        totals, ones = (np.add.reduceat(c, first) if len(first) else c for c in (counts, counts * (byte >> (7 - k) & 1)))
+        found.append((nodes[first], totals - ones, ones))
+    nodes, zeros, ones = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.argsort(nodes)
+    return nodes[order], zeros[order], ones[order]
+
+
+def _short(nodes: np.ndarray, depth: int) -> np.ndarray:
+    return (nodes >> 8 & ((1 << 8 * depth) - 1)) << 8 | nodes & 255
 
 
 def _shorten(nodes: np.ndarray, sums: list[np.ndarray], depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The nodes with only ``depth`` context bytes, and their sums."""
-    short, at = np.unique((nodes >> 8 & ((1 << 8 * depth) - 1)) << 8 | nodes & 255, return_inverse=True)
+    short, at = np.unique(_short(nodes, depth), return_inverse=True)
     return short, [np.bincount(at, s, len(short)) for s in sums]
 
 
@@ -145,25 +155,37 @@ def _weigh(
     return levels, nodes, sums
 
 
+def _mix(levels: list[Level]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Nodes of every level and the probability of a one where no longer context is known."""
+    mixed = []
+    shorter, sums, rest = None, np.zeros(1), np.ones(1)
+    for d, (nodes, estimate, weight) in enumerate(reversed(levels)):
+        at = np.searchsorted(shorter, _short(nodes, d - 1)) if d else np.zeros(len(nodes), np.int64)
+        before, left = sums[at], rest[at]
+        mixed.append((nodes, before + left * estimate))
+        shorter, sums, rest = nodes, before + left * weight * estimate, left * (1 - weight)
+    return mixed[::-1]
+
+
 def log_probability(strings: np.ndarray, levels: list[Level]) -> np.ndarray:
     """log10 of the probability of each string's last byte after the bytes before it.
 
     ``levels`` go from the longest contexts to the empty one. Contexts without data leave it to the shorter ones.
     """
+    mixed = _mix(levels)
     total = np.zeros(len(strings))
     byte = strings & 255
     for k in range(8):
-        decision = (256 | byte) >> (8 - k)
-        one = np.full(len(strings), np.nan)
-        for d, (nodes, estimate, weight) in zip(range(len(levels) - 1, -1, -1), levels, strict=True):
-            if not len(nodes):
-                continue
-            node = (strings >> 8 & ((1 << 8 * d) - 1)) << 8 | decision
-            at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
-            here, w = estimate[at], weight[at]
-            mixed = np.where(np.isnan(one), here, w * here + (1 - w) * one)
-            one = np.where(nodes[at] == node, mixed, one)
-        one = np.where(np.isnan(one), 0.5, one)
+        decisions = strings >> 8 << 8 | (256 | byte) >> (8 - k)
+        one = np.full(len(strings), 0.5)
+        unknown = np.arange(len(strings))
+        for d, (nodes, probability) in zip(range(len(mixed) - 1, -1, -1), mixed, strict=True):
+            if len(nodes):
+                wanted = _short(decisions[unknown], d)
+                at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
+                known = nodes[at] == wanted
+                one[unknown[known]] = probability[at[known]]
+                unknown = unknown[~known]
         total += np.log10(np.where(byte >> (7 - k) & 1, one, 1 - one))
     return total
 
@@ -237,7 +259,10 @@ def string_scores(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> D
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, n, asked in _whole_groups(batches):
             levels, _, _ = _long_contexts(found, n, depth, group)
-            found, asked = found[asked > 0], asked[asked > 0]
+            # Sorted strings are looked up faster.
+            order = np.argsort(found)
+            order = order[asked[order] > 0]
+            found, asked = found[order], asked[order]
             logs = log_probability(found, levels + short_levels)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(asked), pa.array(logs)], ["string", "asked", "log"])
 
