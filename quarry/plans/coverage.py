@@ -9,11 +9,11 @@ its occurrences are.
 Scale notes. The vocabulary is deduplicated before the join, so a repeated
 title never multiplies rows and the lookup side has one row per key; its
 size grows with the title corpus, so it is never forced into a broadcast.
-Very common words would each land in one task of the join, so the lookup is
-salted (:func:`quarry.operators.skew.salted_join`): the most frequent query
-words are found by a bounded top-k and spread over several tasks in
-proportion to their counts. Search verdicts are ``bool_or`` / ``bool_and``
-aggregates, combined map-side.
+Very common words would each land in one task of the join. The vocabulary is
+therefore stored first: both sides of the join are then plain shuffles, whose
+large partitions adaptive execution splits at run time, and the log is read
+once. Search verdicts are ``bool_or`` / ``bool_and`` aggregates, combined
+map-side.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from quarry.functions.classify import percent
 from quarry.functions.text import vocab_words
 from quarry.functions.time import day_label
 from quarry.operators.ranking import top_k
-from quarry.operators.skew import salted_join
 from quarry.plans.sql_parts import (
     DAY,
     LOG_CTE,
@@ -35,6 +34,7 @@ from quarry.plans.sql_parts import (
 )
 from quarry.plans.titles import CLEANED_TITLES_SQL, clean_titles
 from quarry.plans.words import is_stop_word, word_occurrences
+from quarry.session import checkpoint_root
 
 SEARCH = ["user_id", "query_time"]
 
@@ -44,17 +44,15 @@ def vocabulary(titles: DataFrame) -> DataFrame:
     return titles.select(F.explode(vocab_words("title")).alias("word")).distinct()
 
 
-def _lookup(words: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-    """Salted join of word occurrences to one-row-per-word ``lookup``."""
-    return salted_join(words, lookup, "word", how, salt_from=words.columns)
+def _lookup(words: DataFrame, vocab: DataFrame, how: str) -> DataFrame:
+    """Join word occurrences to the stored, one-row-per-word ``vocab``, with ``_hit`` where it is kept."""
+    checkpoint_root(vocab.sparkSession)
+    return words.join(vocab.select("word").checkpoint().withColumn("_hit", F.lit(True)), "word", how)
 
 
 def mark_words(words: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add ``found`` to every word occurrence (existence join, no fan-out)."""
-    hits = vocab.select("word", F.lit(True).alias("_hit"))
-    return _lookup(words, hits, "left").withColumn(
-        "found", F.coalesce(F.col("_hit"), F.lit(False))
-    ).drop("_hit")
+    return _lookup(words, vocab, "left").withColumn("found", F.coalesce("_hit", F.lit(False))).drop("_hit")
 
 
 def mark_query_words(log: DataFrame, titles: DataFrame) -> DataFrame:
