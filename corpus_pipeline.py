@@ -46,11 +46,14 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not toxic: by their label, or without one by what is more likely.
+    """Documents whose fitted rate keeps them in a corpus without toxic text.
 
-    A whole document stays or goes, so its own probability decides. A fitted
-    rate would also lower texts that are toxic with a small probability only.
+    The target of every domain is what the documents that are rather not toxic
+    hold of it. A document stays or goes as a whole: it goes where its rate is
+    nearer to 0 than to 1 and it is rather toxic than not. A label, where there
+    is one, decides by itself.
     """
+    checkpoint_root(spark)
     labels = mixing.domains_of_labels(spark.read.parquet(f"{data_dir}/labels.parquet")).where("domain is not null")
     toxic = labels.where("domain = 'toxic'").select("doc_id")
     try:
@@ -59,8 +62,10 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         return without(docs, toxic)
     if "toxic" not in model.domains:
         return without(docs, toxic)
+    shares = mixing.domain_shares(docs, model).checkpoint()
     likely = F.get("domains", F.lit(model.domains.index("toxic"))) > 0.5
-    found = mixing.domain_shares(docs, model).where(likely).select("doc_id")
+    rated = mixing.fit_rates(shares, mixing.expected_tokens(shares.where(~likely), len(model.domains)))
+    found = rated.where(likely & (F.col("rate") < 0.5)).select("doc_id")
     return without(docs, found.join(labels, "doc_id", "left_anti").union(toxic))
 
 

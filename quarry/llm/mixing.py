@@ -14,6 +14,10 @@ targets ask for.
   equal rates, and Spark sums their tokens once. Each gradient step is one
   aggregate over these sums; a document's rate follows from the few numbers
   of each step, so no state is kept per document.
+* Steps are scaled by how much the tokens of all domains move together, which
+  a few numbers per pair of domains tell. Targets within reach are met after
+  about five steps. Where no rates meet them, the fit ends when a step no
+  longer brings it nearer, and logs what is missing.
 
 Results for odd rows: a text that is null or has no word has no tokens and
 the probabilities of the labelled sample at large. Repeated rows count each.
@@ -21,6 +25,7 @@ the probabilities of the labelled sample at large. Repeated rows count each.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +42,10 @@ SAMPLE_ROWS = 10_000
 LEAST_DOCUMENTS = 5
 STEPS = 60
 TOLERANCE = 1e-4
+# A step that lowers the squared error by a smaller share is the last.
+LEAST_GAIN = 0.01
+
+log = logging.getLogger(__name__)
 
 
 def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,26 +185,47 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(changes, rate, move)
 
 
-def fit_rates(shares: DataFrame, targets: list[float], steps: int = STEPS, tolerance: float = TOLERANCE) -> DataFrame:
+def expected_tokens(shares: DataFrame, domains: int) -> list[float]:
+    """The expected tokens of each of so many domains in rows of :func:`domain_shares`."""
+    row = shares.agg(*[F.sum(F.get("domains", F.lit(d)) * F.col("n_tokens")) for d in range(domains)]).first()
+    return [total or 0.0 for total in row]
+
+
+def fit_rates(shares: DataFrame, targets: list[float], tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``rate`` to the rows of :func:`domain_shares`.
 
     ``targets`` holds the wanted tokens of every domain. Errors are measured
-    against a domain's present tokens; a domain without any cannot grow.
+    against a domain's present tokens; a domain without any cannot grow. The
+    fit ends when the errors add up to ``tolerance`` of all tokens, or when no
+    step lowers them any more.
     """
     alike = shares.groupBy("domains").agg(F.sum("n_tokens").alias("n")).checkpoint()
     size = len(targets)
+    share = [F.get("domains", F.lit(d)) for d in range(size)]
 
-    def totals(path: list[list[float]]) -> np.ndarray:
-        rated = alike.select("domains", (_rate(path) * F.col("n")).alias("n"))
-        row = rated.agg(*[F.sum(F.get("domains", F.lit(d)) * F.col("n")) for d in range(size)]).first()
-        return np.array([x or 0.0 for x in row])
+    def measured(path: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of every domain after these steps, and how they respond to a change of each domain's rate."""
+        rated = alike.where("n > 0").select("domains", "n", _rate(path).alias("rate")).where("rate > 0")
+        together = [F.sum(F.col("n") * a * b) for a in share for b in share]
+        row = rated.agg(*[F.sum(F.col("n") * F.col("rate") * a) for a in share], *together).first()
+        sums = np.array([x or 0.0 for x in row])
+        return sums[:size], sums[size:].reshape(size, size)
 
-    present = totals([])
-    scale = np.where(present > 0, present, np.inf)
     path: list[list[float]] = []
-    for _ in range(steps):
-        missing = totals(path) - np.array(targets)
-        if np.abs(missing).sum() <= tolerance * max(present.sum(), 1):
-            break
-        path.append((missing / scale).tolist())
+    present, response = measured(path)
+    weight = np.where(present > 0, 1 / np.maximum(present, 1e-9), 0.0)
+    missing, damping, gain = present - np.array(targets), 1e-3, 1.0
+    while np.abs(missing).sum() > tolerance * present.sum() and gain >= LEAST_GAIN and damping < 10:
+        step = np.linalg.pinv(response + damping * np.diag(present), hermitian=True) @ missing
+        totals, then = measured([*path, step.tolist()])
+        left = totals - np.array(targets)
+        error = weight @ missing**2
+        nearer = 1 - weight @ left**2 / error if error > 0 else 0.0
+        if nearer > 0:
+            path.append(step.tolist())
+            missing, response, damping, gain = left, then, damping / 4, nearer
+        else:
+            damping *= 4
+    if np.abs(missing).sum() > tolerance * present.sum():
+        log.warning("No rates meet the targets; tokens above them by domain: %s", missing.round().tolist())
     return shares.withColumn("rate", _rate(path))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mixed, with_known_language
+from quarry.llm.mixing import domain_shares, domains_of_labels, expected_tokens, learn_domains
 
 
 def test_mixing_drops_toxic_texts_only(spark, data_root):
@@ -17,6 +19,12 @@ def test_mixing_drops_toxic_texts_only(spark, data_root):
     assert labels.where("toxic = 0").join(kept, "doc_id", "left_anti").count() == 0
     assert labels.where("toxic = 1").join(kept, "doc_id").count() == 0
     assert kept.count() > 0.8 * docs.count()
+    unlabelled = docs.join(labels, "doc_id", "left_anti")
+    model = learn_domains(docs, domains_of_labels(spark.read.parquet(f"{folder}/labels.parquet")))
+    shares = domain_shares(unlabelled, model).checkpoint()
+    toxic = F.get("domains", F.lit(model.domains.index("toxic"))) > 0.5
+    wanted = expected_tokens(shares.where(~toxic), 3)
+    assert expected_tokens(shares.join(kept, "doc_id", "left_semi"), 3) == pytest.approx(wanted, rel=0.02)
 
 
 def test_mixing_without_labels(spark, tmp_path):
