@@ -1,14 +1,15 @@
 """URLs that nearly the same people click.
 
-Two URLs are compared by the users they share. Nearly all users click few URLs, and
-their pairs are counted directly. A crawler clicks so many that its pairs alone would
-be the square of a large number, and hardly any of them can be among a URL's best:
-
-* What a busy user adds to a pair that others share too is found by comparing the
-  busy users of both URLs.
-* Pairs that only busy users share are all equally good among URLs with the same busy
-  users, but for the URLs' own numbers of users. So the first few of each such class
-  stand for all its members, and no result is lost.
+Two URLs are compared by the users they share, so every pair of URLs of one user counts.
+Popular URLs meet in most users, which makes these pairs many times as many as the
+different ones. They are therefore counted where they are made:
+
+* URLs get numbers, and each user's numbers are kept as one list.
+* A list goes to every part that holds one of its URLs, and the part counts all pairs that
+  start with these. So lists are moved, and pairs are not; a busy user's pairs are made by
+  many tasks.
+* A URL's best are among few pairs: its related URLs are dealt into groups, and whatever is
+  less similar than the best of ``k`` groups can't be among the best ``k``.
 """
 
 from __future__ import annotations
@@ -17,59 +18,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.classify import has_click
-from quarry.operators.ranking import top_k_per_group
+from quarry.operators.ranking import global_rank, top_k_per_group
 from quarry.plans.sql_parts import CLICK, LOG_CTE
-from quarry.session import checkpoint_root
+from quarry.session import scratch_dir
 
-BUSY = 1_000
+BUSY = 256
 
 
-def _shared_by_few(clicks: DataFrame) -> DataFrame:
-    """Pairs of URLs with the number of users who clicked both: ``click_url, related_url, shared``."""
-    other = clicks.select("user_id", F.col("click_url").alias("related_url"))
-    pairs = clicks.join(other, "user_id").where("click_url < related_url")
-    counts = pairs.groupBy("click_url", "related_url").agg(F.count(F.lit(1)).alias("shared"))
-    return counts.union(counts.select("related_url", "click_url", "shared"))
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` from a written copy, whose size tells Spark how to join it."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _shared_by_busy(urls: DataFrame, k: int) -> DataFrame:
-    """For every URL, the best ``k`` of each class of URLs that shares two busy users with it."""
-    classes = urls.where(F.size("busy") > 1)
-    members = top_k_per_group(classes, ["busy"], k + 1, ["n_users", "click_url"], name="place")
-    users = classes.select("busy").distinct().select("busy", F.explode("busy").alias("user"))
-    met = users.join(users.select(F.col("busy").alias("theirs"), "user"), "user")
-    met = met.groupBy("busy", "theirs").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    theirs = members.select(F.col("busy").alias("theirs"), F.col("click_url").alias("related_url"))
-    found = classes.select("click_url", "busy").join(met, "busy").join(theirs, "theirs").where("click_url != related_url")
-    return found.select("click_url", "related_url", F.lit(0).cast("long").alias("shared"))
+def _shared(clicks: DataFrame, parts: int) -> DataFrame:
+    """Pairs of URLs that at least two users clicked, the smaller number first: ``a, b, n``."""
+    lists = clicks.groupBy("user_id").agg(F.collect_list("url").alias("urls")).where(F.size("urls") > 1)
+    held = F.array_distinct(F.transform("urls", lambda url: url % parts))
+    dealt = lists.select(F.explode(held).alias("part"), "urls").repartition(parts, "part")
+    firsts = dealt.select("part", "urls", F.explode("urls").alias("a")).where(F.col("a") % parts == F.col("part"))
+    pairs = firsts.select("part", "a", F.explode("urls").alias("b")).where("a < b")
+    return pairs.groupBy("part", "a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b", "n")
 
 
 def related_urls(log: DataFrame, k: int = 10, busy: int = BUSY) -> DataFrame:
     """The ``k`` URLs with the most similar users, for every clicked URL.
 
     Similarity is the cosine of both sets of users; at least two users must be shared.
-    A user with more than ``busy`` different URLs is busy. That limit changes how pairs
-    are found and not the result. Output: ``click_url, rank, related_url, n_users,
-    similarity``.
+    The pairs of a user with many URLs are counted in up to ``busy`` parts. That number
+    changes how pairs are found and not the result. Output: ``click_url, rank,
+    related_url, n_users, similarity``.
     """
-    checkpoint_root(log.sparkSession)
-    clicks = log.where(has_click() & F.col("user_id").isNotNull()).select("user_id", "click_url").distinct().checkpoint()
-    crowded = clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy).select("user_id", F.lit(True).alias("is_busy"))
-    clicks = clicks.join(crowded, "user_id", "left").checkpoint()
-    urls = clicks.groupBy("click_url").agg(
-        F.count(F.lit(1)).alias("n_users"),
-        F.array_sort(F.collect_list(F.when(F.col("is_busy"), F.col("user_id")))).alias("busy"),
-    ).checkpoint()
-    pairs = _shared_by_few(clicks.where("is_busy is null").drop("is_busy")).union(_shared_by_busy(urls, k))
-    pairs = pairs.groupBy("click_url", "related_url").agg(F.max("shared").alias("shared"))
-
-    other = urls.select(F.col("click_url").alias("related_url"), F.col("n_users").alias("n_other"), F.col("busy").alias("busy_other"))
-    both = pairs.join(urls, "click_url").join(other, "related_url")
-    both = both.withColumn("n", F.col("shared") + F.size(F.array_intersect("busy", "busy_other"))).where("n > 1")
+    folder = scratch_dir(log.sparkSession, "related_urls")
+    rows = log.where(has_click() & F.col("user_id").isNotNull()).select("user_id", "click_url")
+    # Numbers follow the order of the URLs, which decides between equals.
+    names = _stored(global_rank(rows.select("click_url").distinct(), ["click_url"], "url"), f"{folder}/names")
+    number = F.col("url").cast("int").alias("url")
+    clicks = _stored(rows.join(names, "click_url").select("user_id", number).distinct(), f"{folder}/clicks")
+    reach = _stored(clicks.groupBy("url").agg(F.count(F.lit(1)).alias("n_users")), f"{folder}/reach")
+
+    shared = _stored(_shared(clicks, busy), f"{folder}/shared")
+    both = shared.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"), "n")
+    other = reach.select(F.col("url").alias("b"), F.col("n_users").alias("n_other"))
+    both = both.select("pair.a", "pair.b", "n").join(other, "b").withColumn("about", F.col("n") * F.col("n") / F.col("n_other"))
+    groups = both.groupBy("a", (F.col("b") % (4 * k)).alias("group")).agg(F.max("about").alias("about"))
+    least = groups.groupBy("a").agg(F.get(F.sort_array(F.collect_list("about"), asc=False), F.lit(k - 1)).alias("least"))
+    good = both.join(_stored(least, f"{folder}/least"), "a").where("least is null or about >= least")
+
     # In the order of the cosine, but as an exact fraction, so that ties are ties.
     square = F.col("n").cast("decimal(9,0)") * F.col("n").cast("decimal(9,0)")
-    near = both.withColumn("near", square / F.col("n_other").cast("decimal(18,0)"))
-    best = top_k_per_group(near, ["click_url"], k, [F.desc("near"), F.asc("related_url")])
+    near = good.withColumn("near", square / F.col("n_other").cast("decimal(18,0)"))
+    best = top_k_per_group(near, ["a"], k, [F.desc("near"), F.asc("b")])
+    best = best.join(reach.select(F.col("url").alias("a"), "n_users"), "a")
+    best = best.join(names.select(F.col("url").alias("a"), "click_url"), "a")
+    best = best.join(names.select(F.col("url").alias("b"), F.col("click_url").alias("related_url")), "b")
     similarity = F.col("n") / F.sqrt(F.col("n_users").cast("double") * F.col("n_other"))
     return best.select("click_url", "rank", "related_url", F.col("n").alias("n_users"), similarity.alias("similarity"))
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans.activity import active_users, read_day_states, renew_day_states
-from quarry.plans.related import related_urls
+from quarry.plans.related import _shared, related_urls
 from quarry.plans.sessions import time_between_searches, valid_times
 from quarry.plans.trends import success_rate_error_bars, word_demand_changes
 from quarry.sources.tables import load_search_log
@@ -40,6 +40,16 @@ def test_related_urls_do_not_depend_on_who_is_busy(spark, busy):
     assert {(r.click_url, r.rank): (r.related_url, r.n_users) for r in got.collect()} == wanted
 
 
+def test_pairs_of_urls_are_counted_without_being_moved(spark):
+    clicks = spark.createDataFrame([(user, url) for user in range(3) for url in range(5 + user)], "user_id long, url int")
+    pairs = _shared(clicks, 4)
+    assert {(r.a, r.b): r.n for r in pairs.collect()} == {(a, b): 3 if b < 5 else 2 for b in range(6) for a in range(b)}
+    plan = pairs._jdf.queryExecution().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and all("hashpartitioning(part" in line or "hashpartitioning(user_id" in line for line in dealt)
+    assert not any("hashpartitioning(part" in line and ", a#" in line for line in dealt)
+
+
 def test_a_change_of_demand_is_dated(spark):
     # Made-up log: 'new' starts on the 11th day, 'same' is used every day.
     rows = [(u, "same other", f"2006-01-{d:02} 10:00:00") for d in range(1, 21) for u in range(30)]
