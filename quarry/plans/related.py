@@ -20,17 +20,11 @@ from pyspark.sql import functions as F
 from quarry.functions.classify import has_click
 from quarry.operators.ranking import global_rank, top_k_per_group
 from quarry.plans.sql_parts import CLICK, LOG_CTE
-from quarry.session import scratch_dir
+from quarry.session import scratch_dir, stored
 
 BUSY = 256
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    """``df`` from a written copy, whose size tells Spark how to join it."""
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _shared(clicks: DataFrame, parts: int) -> DataFrame:
     """Pairs of URLs that at least two users clicked, the smaller number first: ``a, b, n``."""
     lists = clicks.groupBy("user_id").agg(F.collect_list("url").alias("urls")).where(F.size("urls") > 1)
@@ -52,18 +46,18 @@ def related_urls(log: DataFrame, k: int = 10, busy: int = BUSY) -> DataFrame:
     folder = scratch_dir(log.sparkSession, "related_urls")
     rows = log.where(has_click() & F.col("user_id").isNotNull()).select("user_id", "click_url")
     # Numbers follow the order of the URLs, which decides between equals.
-    names = _stored(global_rank(rows.select("click_url").distinct(), ["click_url"], "url"), f"{folder}/names")
+    names = stored(global_rank(rows.select("click_url").distinct(), ["click_url"], "url"), f"{folder}/names")
     number = F.col("url").cast("int").alias("url")
-    clicks = _stored(rows.join(names, "click_url").select("user_id", number).distinct(), f"{folder}/clicks")
-    reach = _stored(clicks.groupBy("url").agg(F.count(F.lit(1)).alias("n_users")), f"{folder}/reach")
+    clicks = stored(rows.join(names, "click_url").select("user_id", number).distinct(), f"{folder}/clicks")
+    reach = stored(clicks.groupBy("url").agg(F.count(F.lit(1)).alias("n_users")), f"{folder}/reach")
 
-    shared = _stored(_shared(clicks, busy), f"{folder}/shared")
+    shared = stored(_shared(clicks, busy), f"{folder}/shared")
     both = shared.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"), "n")
     other = reach.select(F.col("url").alias("b"), F.col("n_users").alias("n_other"))
     both = both.select("pair.a", "pair.b", "n").join(other, "b").withColumn("about", F.col("n") * F.col("n") / F.col("n_other"))
     groups = both.groupBy("a", (F.col("b") % (4 * k)).alias("group")).agg(F.max("about").alias("about"))
     least = groups.groupBy("a").agg(F.get(F.sort_array(F.collect_list("about"), asc=False), F.lit(k - 1)).alias("least"))
-    good = both.join(_stored(least, f"{folder}/least"), "a").where("least is null or about >= least")
+    good = both.join(stored(least, f"{folder}/least"), "a").where("least is null or about >= least")
 
     # In the order of the cosine, but as an exact fraction, so that ties are ties.
     square = F.col("n").cast("decimal(9,0)") * F.col("n").cast("decimal(9,0)")

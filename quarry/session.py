@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
 # re-plans joins from measured sizes, coalesces small shuffle partitions and
@@ -46,3 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), "quarry", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` from a copy written to the new ``folder``, whose size tells Spark how to join it."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -35,11 +35,14 @@ from quarry.plans.coverage import vocabulary
 from quarry.operators.skew import salted_join
 from quarry.plans.sessions import SEARCH_SESSIONS_SQL, sessions_of_times, valid_times
 from quarry.plans.sql_parts import LOG_CTE, query_words as _qw
-from quarry.session import checkpoint_root
+from quarry.session import scratch_dir, stored
 from quarry.sources.lines import parse_log_lines
 from quarry.sources.tables import LOG_LINES_SCHEMA, LOG_SCHEMA, not_header
 from quarry.streaming.tables import keep_result
 
+# Common words are looked up by this many tasks where the vocabulary is too large to send around.
+SALTS = 8
+
 
 def log_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Log rows (header rows dropped) of Parquet files arriving in ``folder``."""
@@ -151,28 +154,23 @@ def running_title_coverage(
     (:func:`quarry.operators.skew.salted_join`), since a streaming query
     cannot count its own words before joining them.
     """
-    # Written once: every micro-batch reads the static side again.
-    checkpoint_root(stream.sparkSession)
-    vocab = vocabulary(titles).checkpoint().select("word", F.lit(True).alias("hit"))
+    # Written once: every micro-batch reads the static side again. The size of the files
+    # also lets Spark send a small vocabulary to all tasks, so that no word is moved.
+    vocab = stored(vocabulary(titles), scratch_dir(stream.sparkSession, "vocabulary")).withColumn("hit", F.lit(True))
     words = stream.select("user_id", "query_time", F.explode(query_words("query")).alias("word"))
     if hot is None:
-        marked = words.join(vocab, "word", "left")
+        spread = vocab.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salt = F.pmod(F.xxhash64("user_id", "query_time"), F.lit(SALTS)).cast("int").alias("salt")
+        marked = words.select("*", salt).join(spread, ["word", "salt"], "left")
     else:
         marked = salted_join(words, vocab, "word", "left", ["user_id", "query_time", "word"], hot)
-    kinds = F.when(F.col("hit").isNotNull(), F.array(F.lit("search"), F.lit("found"))).otherwise(
-        F.array(F.lit("search"))
-    )
-    counts = (
-        marked.select("user_id", "query_time", F.explode(kinds).alias("kind"))
-        .dropDuplicates(["kind", "user_id", "query_time"])
-        .groupBy("kind")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = keep_result(counts, result, checkpoint, every).agg(
-        F.coalesce(F.max(F.when(F.col("kind") == "search", F.col("n"))), F.lit(0)).cast("long").alias("n_searches"),
-        F.coalesce(F.max(F.when(F.col("kind") == "found", F.col("n"))), F.lit(0)).cast("long").alias("n_found"),
-    )
-    return totals.withColumn("pct_found", percent("n_found", "n_searches"))
+    searches = marked.groupBy("user_id", "query_time").agg(F.max(F.coalesce("hit", F.lit(False))).alias("found"))
+
+    def totals(found: DataFrame) -> DataFrame:
+        return found.agg(F.count(F.lit(1)).alias("n_searches"), F.count_if("found").alias("n_found"))
+
+    counts = keep_result(searches, result, checkpoint, every, totals)
+    return counts.withColumn("pct_found", percent("n_found", "n_searches"))
 
 
 def running_sessions(stream: DataFrame, result: str, checkpoint: str, every: str | None = None) -> DataFrame:

@@ -181,3 +181,9 @@ def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
     log.repartition(3).write.parquet(str(tmp_path / "query_log.parquet"))
     got = {tuple(r) for r in jobs.stream_queries_per_day(spark, str(tmp_path)).collect()}
     assert got == {tuple(r) for r in jobs.queries_per_day(spark, sf0001).select("day", "n").collect()} and got
+
+
+def test_title_coverage_reads_the_log_as_a_stream_only(spark, sf0001, monkeypatch):
+    want = jobs.title_coverage_any(spark, sf0001).drop("pct_not_found").collect()
+    monkeypatch.delattr(jobs, "load_search_log")
+    assert jobs.stream_title_coverage(spark, sf0001).collect() == want
