@@ -10,9 +10,10 @@ Scale notes. The vocabulary is deduplicated before the join, so a repeated
 title never multiplies rows and the lookup side has one row per key; its
 size grows with the title corpus, so it is never forced into a broadcast.
 Very common words would each land in one task of the join. The vocabulary is
-therefore stored first: both sides of the join are then plain shuffles, whose
-large partitions adaptive execution splits at run time, and the log is read
-once. Search verdicts are ``bool_or`` / ``bool_and`` aggregates, combined
+therefore stored first, as files of known size. A small one is sent to all
+tasks, and no word is moved; with a large one both sides of the join are plain
+shuffles, whose large partitions adaptive execution splits at run time. The log
+is read once. Search verdicts are ``bool_or`` / ``bool_and`` aggregates, combined
 map-side.
 """
 
@@ -34,7 +35,7 @@ from quarry.plans.sql_parts import (
 )
 from quarry.plans.titles import CLEANED_TITLES_SQL, clean_titles
 from quarry.plans.words import is_stop_word, word_occurrences
-from quarry.session import checkpoint_root
+from quarry.session import scratch_dir, stored
 
 SEARCH = ["user_id", "query_time"]
 
@@ -46,8 +47,8 @@ def vocabulary(titles: DataFrame) -> DataFrame:
 
 def _lookup(words: DataFrame, vocab: DataFrame, how: str) -> DataFrame:
     """Join word occurrences to the stored, one-row-per-word ``vocab``, with ``_hit`` where it is kept."""
-    checkpoint_root(vocab.sparkSession)
-    return words.join(vocab.select("word").checkpoint().withColumn("_hit", F.lit(True)), "word", how)
+    known = stored(vocab.select("word"), scratch_dir(vocab.sparkSession, "vocabulary"))
+    return words.join(known.withColumn("_hit", F.lit(True)), "word", how)
 
 
 def mark_words(words: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -81,3 +81,9 @@ def test_only_partition_counts_meet_in_one_task(spark, sf0001, name):
     assert singles
     for i in singles:
         assert "output=[_part" in lines[i + 1]
+
+
+def test_words_are_not_moved_to_a_small_vocabulary(spark, sf0001):
+    found = jobs.found_query_words(spark, sf0001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
