@@ -15,8 +15,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import global_rank
 from quarry.operators.skew import hot_keys, salted_join
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_dir, stored
+
+# Numbers of left nodes start above those of all right nodes.
+FIRST_LEFT = 1 << 40
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -66,21 +70,22 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     """Connected components of a bipartite graph, labelled by their smallest right node.
 
     ``edges`` has columns ``left`` and ``right``. Returns ``(left, comp)``
-    and ``(right, comp)``. Nodes of both sides enter one graph, right nodes
-    ordered first so that the smallest label of a component is one of them.
+    and ``(right, comp)``. The rounds run on numbers instead of labels, right nodes
+    first and in the order of their labels, so that the smallest number of a
+    component is its smallest right node.
     """
-    nodes = edges.select(
-        F.struct(F.lit(1).alias("side"), F.col(left).alias("label")).alias("l"),
-        F.struct(F.lit(0).alias("side"), F.col(right).alias("label")).alias("r"),
+    folder = scratch_dir(edges.sparkSession, "components")
+    edges = stored(edges.select(left, right).distinct(), f"{folder}/edges")
+    rights = stored(global_rank(edges.select(right).distinct(), [right], "r"), f"{folder}/rights")
+    lefts = global_rank(edges.select(left).distinct(), [left], "l").withColumn("l", F.col("l") + FIRST_LEFT)
+    lefts = stored(lefts, f"{folder}/lefts")
+    numbers = edges.join(lefts, left).join(rights, right).select("l", "r")
+    found = stored(connected_components(numbers, "l", "r"), f"{folder}/found")
+    found = found.join(rights.select(F.col("r").alias("component"), F.col(right).alias("comp")), "component")
+    return (
+        found.join(lefts.withColumnRenamed("l", "node"), "node").select(left, "comp"),
+        found.join(rights.withColumnRenamed("r", "node"), "node").select(right, "comp"),
     )
-    found = connected_components(nodes, "l", "r").checkpoint()
-
-    def side(number: int, name: str) -> DataFrame:
-        return found.where(F.col("node.side") == number).select(
-            F.col("node.label").alias(name), F.col("component.label").alias("comp")
-        )
-
-    return side(1, left), side(0, right)
 
 
 def bipartite_pagerank(

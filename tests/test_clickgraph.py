@@ -86,3 +86,15 @@ def test_scores_on_a_star(spark):
     exact = _exact_scores(rows)
     for (kind, label), s in exact.items():
         assert abs(got[label] - s) <= 1e-6
+
+
+def test_component_rounds_run_on_numbers(spark, monkeypatch):
+    from quarry.operators import graph
+
+    seen, plain = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda e, a, b: seen.extend(e.dtypes) or plain(e, a, b))
+    edges = spark.createDataFrame([("b", "z"), ("b", "é"), ("a", "z"), ("c", "y")], "q string, u string")
+    queries, urls = graph.bipartite_components(edges, "q", "u")
+    assert {tuple(r) for r in queries.collect()} == {("a", "z"), ("b", "z"), ("c", "y")}
+    assert {tuple(r) for r in urls.collect()} == {("z", "z"), ("é", "z"), ("y", "y")}
+    assert {kind for _, kind in seen} == {"bigint"}
