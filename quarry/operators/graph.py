@@ -6,17 +6,17 @@ executor only costs the current round. Every round ends with one aggregate,
 used to test convergence; there is no round limit.
 
 Click graphs have hubs (a portal URL clicked from millions of queries). The
-random walk salts its joins on them (:mod:`quarry.operators.skew`).
+random walk deals edges by query and sums them per URL where they are, so a hub
+is one row a task.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_rank
-from quarry.operators.skew import hot_keys, salted_join
 from quarry.session import checkpoint_root, scratch_dir, stored
 
 # Numbers of left nodes start above those of all right nodes.
@@ -96,55 +96,50 @@ def bipartite_pagerank(
     From a node the walk moves to a neighbour with probability proportional
     to the edge weight (with probability ``damping``), or jumps to any of the
     N nodes uniformly. Scores are the walk's stationary distribution and sum
-    to 1. Each round updates the left side from the right scores and then the
-    right side from the new left scores (block Gauss-Seidel): it has the same
-    fixed point as the plain power iteration but shrinks the error by
-    ``damping**2`` per round instead of ``damping``, because a bipartite
-    walk's alternating component no longer survives between rounds. Rounds
-    run until no score changes by more than ``tolerance`` relative to itself.
-    Returns ``(left, score)`` and ``(right, score)``.
+    to 1. Returns ``(left, score)`` and ``(right, score)``.
+
+    A round takes the right scores to the left side and back. Only right scores
+    are kept between rounds: edges hold numbers instead of labels and stay
+    dealt by left node, so with few right nodes no edge moves. Two steps of the
+    walk shrink every error by a factor between 0 and ``damping**2``; Chebyshev's
+    method uses these bounds to need about a third of the plain rounds. Rounds run until
+    two plain steps change no score by more than ``tolerance`` relative to itself.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).cast("double").alias("w"))
-    w_l = e.groupBy("l").agg(F.sum("w").alias("wl"))
-    w_r = e.groupBy("r").agg(F.sum("w").alias("wr"))
-    weighed = salted_join(salted_join(e, w_l, "l", "inner", ["r"]), w_r, "r", "inner", ["l"])
-    moves = (
-        weighed.select("l", "r", (F.col("w") / F.col("wl")).alias("p_lr"), (F.col("w") / F.col("wr")).alias("p_rl"))
-        .checkpoint()
-    )
-    lefts = moves.select("l").distinct().checkpoint()
-    rights = moves.select("r").distinct().checkpoint()
-    hot = {"l": hot_keys(moves, "l").checkpoint(), "r": hot_keys(moves, "r").checkpoint()}
+    folder = scratch_dir(edges.sparkSession, "rank")
+    edges = stored(edges.select(left, right, F.col(weight).cast("double").alias("w")), f"{folder}/edges")
+    number = F.monotonically_increasing_id()
+    rights = stored(edges.groupBy(right).agg(F.sum("w").alias("wr")).withColumn("r", number), f"{folder}/rights")
+    lefts = stored(edges.groupBy(left).agg(F.sum("w").alias("wl")).withColumn("l", number), f"{folder}/lefts")
+    moves = edges.join(rights, right).join(lefts, left).select("l", "r", (F.col("w") / F.col("wl")).alias("p_lr"), (F.col("w") / F.col("wr")).alias("p_rl"))
+    # A checkpoint would forget how its rows are dealt; kept rows do not.
+    moves = moves.repartition("l").sortWithinPartitions("l").persist(StorageLevel.MEMORY_AND_DISK)
     n = lefts.count() + rights.count()
-    teleport = (1.0 - damping) / n
 
-    def step(src: DataFrame, key_src: str, key_dst: str, p: str) -> DataFrame:
-        joined = salted_join(moves, src, key_src, "inner", ["l", "r"], hot[key_src])
-        flow = joined.groupBy(key_dst).agg(F.sum(F.col("s") * F.col(p)).alias("inflow"))
-        return flow.select(key_dst, (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("s"))
+    def arrive(inflow):
+        return F.lit((1.0 - damping) / max(n, 1)) + F.lit(damping) * inflow
 
-    s_l = lefts.withColumn("s", F.lit(1.0 / n))
-    s_r = rights.withColumn("s", F.lit(1.0 / n))
+    most = damping**2
+    stride, spread = 2 / (2 - most), most / (2 - most)
+    weight_now, rounds = 1.0, 0
+    scores = rights.select("r", F.lit(1.0 / max(n, 1)).alias("s"), F.lit(0.0).alias("before"))
     while True:
-        # The left scores are one join away from the checkpointed right
-        # scores, so caching them is enough; the right scores carry the state
-        # into the next round and are checkpointed.
-        new_l = step(s_r, "r", "l", "p_rl").persist(StorageLevel.MEMORY_AND_DISK)
-        new_r = step(new_l, "l", "r", "p_lr").checkpoint()
-
-        def rel(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-            return new.alias("n").join(old.alias("o"), key).select(
-                (F.abs(F.col("n.s") - F.col("o.s")) / F.col("n.s")).alias("d")
-            )
-
-        moved = rel(new_l, s_l, "l").unionByName(rel(new_r, s_r, "r")).agg(F.max("d")).first()[0]
-        s_l.unpersist()
-        s_l, s_r = new_l, new_r
+        at_left = arrive(F.sum(F.col("s") * F.col("p_rl")).over(Window.partitionBy("l")))
+        flow = moves.join(scores.select("r", "s"), "r").select("r", (at_left * F.col("p_lr")).alias("flow"))
+        walked = flow.groupBy("r").agg(arrive(F.sum("flow")).alias("walked"))
+        ahead = F.lit(stride) * (F.col("walked") - F.col("s")) + F.col("s") - F.col("before")
+        found = scores.join(walked, "r").select("r", (F.col("before") + F.lit(weight_now) * ahead).alias("next"), "s", "walked")
+        found = stored(found, f"{folder}/round-{rounds}")
+        moved = found.agg(F.max(F.abs(F.col("walked") - F.col("s")) / F.col("walked"))).first()[0]
         if moved is None or moved <= tolerance:
-            # The fixed point sums to 1; rescale the last iterate to match.
-            total = s_l.select("s").unionByName(s_r.select("s")).agg(F.sum("s")).first()[0]
-            return (
-                s_l.select(F.col("l").alias(left), (F.col("s") / F.lit(total)).alias("score")),
-                s_r.select(F.col("r").alias(right), (F.col("s") / F.lit(total)).alias("score")),
-            )
+            break
+        scores = found.select("r", F.col("next").alias("s"), F.col("s").alias("before"))
+        rounds += 1
+        weight_now = 1 / (1 - spread**2 * (weight_now / 4 if rounds > 1 else 1 / 2))
+
+    s_r = found.select("r", F.col("walked").alias("s"))
+    s_l = stored(moves.join(s_r, "r").groupBy("l").agg(arrive(F.sum(F.col("s") * F.col("p_rl"))).alias("s")), f"{folder}/left-scores")
+    moves.unpersist()
+    # The fixed point sums to 1; the last scores are rescaled to match.
+    total = s_l.select("s").unionByName(s_r.select("s")).agg(F.sum("s")).first()[0]
+    score = (F.col("s") / F.lit(total)).alias("score")
+    return lefts.join(s_l, "l").select(left, score), rights.join(s_r, "r").select(right, score)

@@ -88,6 +88,21 @@ def test_scores_on_a_star(spark):
         assert abs(got[label] - s) <= 1e-6
 
 
+def test_scores_of_a_chain_need_few_rounds_on_numbers(spark, monkeypatch):
+    from quarry.operators import graph
+
+    written, plain = {}, graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, folder: written.update({folder.rsplit("/")[-1]: df.dtypes}) or plain(df, folder))
+    # Made-up chain q0-u0-q1-u1-... with changing weights.
+    rows = [(f"q{i + k}", f"u{i}", 1 + (i + k) % 3) for i in range(30) for k in (0, 1)]
+    queries, urls = graph.bipartite_pagerank(spark.createDataFrame(rows, "q string, u string, w long"), "q", "u", "w", tolerance=1e-5)
+    got = {("query", r.q): r.score for r in queries.collect()} | {("url", r.u): r.score for r in urls.collect()}
+    exact = _exact_scores(rows)
+    assert got.keys() == exact.keys() and all(abs(got[node] - s) <= 5e-5 * s for node, s in exact.items())
+    rounds = [dict(types) for name, types in written.items() if name.startswith("round-")]
+    assert 1 < len(rounds) <= 15 and all("string" not in types.values() for types in rounds)
+
+
 def test_component_rounds_run_on_numbers(spark, monkeypatch):
     from quarry.operators import graph
 
