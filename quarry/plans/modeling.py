@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from quarry.functions.classify import has_click
 from quarry.functions.text import normalised_query, query_words
 from quarry.functions.time import strict_timestamp
-from quarry.plans.volume import clicks
+from quarry.operators.relational import count_by
+from quarry.session import scratch_dir, stored
 
 HASH_FEATURES = 1 << 16
 HELD_OUT_BUCKETS = 5  # one user in five is held out
@@ -114,24 +115,23 @@ def query_topic_clusters(log: DataFrame, k: int = 20, seed: int = 7) -> DataFram
     URL, so queries that share clicked URLs are pulled together even without
     common words.
     """
-    rows = log.select(normalised_query("query").alias("query"), "click_url", query_words("query").alias("words"))
-    rows = rows.where(F.col("query").isNotNull())
-    url_terms = clicks(rows).select("query", F.concat(F.lit("url:"), "click_url").alias("term"))
-    word_terms = rows.select("query", F.explode("words").alias("term"))
-    # Terms are hashed into HASH_FEATURES buckets and deduplicated per query
+    def bucket(term):
+        return F.pmod(F.xxhash64(term), F.lit(HASH_FEATURES)).cast("string")
+
+    # URLs are hashed into HASH_FEATURES buckets and deduplicated per query
     # before they are gathered, so a query's list never exceeds that bound,
     # however often it is repeated or however many URLs it leads to.
-    bucket = F.pmod(F.xxhash64("term"), F.lit(HASH_FEATURES)).cast("string")
-    docs = (
-        word_terms.unionByName(url_terms)
-        .select("query", bucket.alias("term"))
-        .distinct()
-        .groupBy("query")
-        .agg(F.collect_list("term").alias("terms"))
-    )
-    stats = rows.groupBy("query").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(has_click()).alias("n_clicks")
+    url = F.when(has_click(), bucket(F.concat(F.lit("url:"), "click_url"))).alias("url")
+    per_url = count_by(log.select(normalised_query("query").alias("query"), url).where("query is not null"), "query", "url")
+    queries = per_url.groupBy("query").agg(
+        F.collect_list("url").alias("urls"),
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("url").isNotNull(), F.col("n"))), F.lit(0)).alias("n_clicks"),
     )
+    terms = F.array_distinct(F.concat(F.transform(F.split("query", " "), bucket), "urls")).alias("terms")
+    # Every learning step reads the queries again, so they are built once.
+    folder = scratch_dir(log.sparkSession, "topics")
+    docs = stored(queries.select("query", terms, "n_rows", "n_clicks"), folder)
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=HASH_FEATURES, binary=True),
@@ -143,5 +143,4 @@ def query_topic_clusters(log: DataFrame, k: int = 20, seed: int = 7) -> DataFram
         ]
     )
     model = pipeline.fit(docs)
-    topics = model.transform(docs).select("query", F.col("topic").cast("int").alias("topic"))
-    return topics.join(stats, "query")
+    return model.transform(docs).select("query", F.col("topic").cast("int").alias("topic"), "n_rows", "n_clicks")

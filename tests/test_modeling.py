@@ -48,3 +48,13 @@ def test_queries_sharing_urls_and_words_cluster_together(spark):
     nav = {got[f"www site{k} example"] for k in range(6)}
     other = {got[f"cheap thing{k} review"] for k in range(6)}
     assert len(nav) == 1 and len(other) == 1 and nav != other
+
+
+def test_topic_clusters_read_the_log_once(spark, tmp_path):
+    # Made-up log with repeated and blank queries.
+    rows = [(1, " Red  car", "u1"), (2, "red car", None), (3, "red car", ""), (4, "blue sky", "u2"), (5, " ", "u2"), (6, None, "u3"), (7, "red car", "u2")]
+    spark.createDataFrame(rows, "user_id long, query string, click_url string").write.parquet(str(tmp_path / "log"))
+    topics = modeling.query_topic_clusters(spark.read.parquet(str(tmp_path / "log")), k=2, seed=1)
+    assert {(r.query, r.n_rows, r.n_clicks) for r in topics.collect()} == {("red car", 4, 2), ("blue sky", 1, 1)}
+    plan = topics._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and str(tmp_path) not in plan
