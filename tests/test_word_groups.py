@@ -97,3 +97,15 @@ def test_words_searched_together_equal_counts_of_all_sets(spark):
     for key, values in wanted.items():
         assert all(abs(a - b) < 1e-9 for a, b in zip(got[key], values))
     assert words_searched_together(_log(spark, [])).count() == 0
+
+
+def test_word_sets_grow_from_searches_without_rare_words(spark, monkeypatch):
+    from quarry.plans import phrases
+
+    written, plain = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, folder: written.setdefault(folder.rsplit("/")[-1], plain(df, folder)))
+    # Made-up searches: each user adds many different rare words to the same two.
+    rows = [(user, f"red car rare{user}x{i}") for user in range(20) for i in range(30)]
+    got = words_searched_together(_log(spark, rows)).collect()
+    assert {(r.if_words, r.then_word, r.n_users) for r in got} == {("red", "car", 20), ("car", "red", 20)}
+    assert written["asked"].count() == 600 and written["kept"].count() == 20
