@@ -92,8 +92,12 @@ def duplicate_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_log_rows(log: DataFrame) -> DataFrame:
-    """Rows of the stored log (all six columns) that occur more than once."""
-    counts = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Rows of the stored log (all six columns) that occur more than once.
+
+    Few rows repeat, so counting them before they are dealt out would only keep
+    each task's whole part of the log in memory.
+    """
+    counts = log.repartition(*LOG_COLUMNS).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= 2)
 
 

@@ -87,3 +87,8 @@ def test_words_are_not_moved_to_a_small_vocabulary(spark, sf0001):
     found = jobs.found_query_words(spark, sf0001)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_log_rows_are_dealt_out_before_they_are_counted(spark, sf0001):
+    plan = jobs.duplicate_log_rows(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
