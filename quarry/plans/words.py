@@ -99,9 +99,10 @@ def new_words_per_day(log: DataFrame) -> DataFrame:
     """Per valid calendar day: distinct words, and words seen first that day.
 
     The first day of a word is a min-aggregate over (word, day) pairs, so no
-    window has to hold a word's whole history.
+    window has to hold a word's whole history. Days are dates until the end:
+    the smallest text of a group is found by sorting all rows, the smallest date is not.
     """
-    dated = log.withColumn("day", day_label("query_time")).where(strict_day("day").isNotNull())
+    dated = log.select("query", strict_day(day_label("query_time")).alias("day")).where("day is not null")
     pairs = word_occurrences(dated, "day").distinct()
     first = pairs.groupBy("word").agg(F.min("day").alias("first_day"))
     # A day whose queries hold no word has zeros.
@@ -110,7 +111,7 @@ def new_words_per_day(log: DataFrame) -> DataFrame:
     new = first.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("n_new"))
     return (
         used.join(new, "day", "left")
-        .select("day", "n_words", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"))
+        .select(F.col("day").cast("string").alias("day"), "n_words", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"))
     )
 
 

@@ -92,3 +92,7 @@ def test_words_are_not_moved_to_a_small_vocabulary(spark, sf0001):
 def test_log_rows_are_dealt_out_before_they_are_counted(spark, sf0001):
     plan = jobs.duplicate_log_rows(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+
+
+def test_first_days_of_words_are_found_without_sorting_their_occurrences(spark, sf0001):
+    assert "SortAggregate" not in _plan(jobs.new_words_per_day(spark, sf0001))
