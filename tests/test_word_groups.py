@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+from quarry.plans.demand import article_demand
 from quarry.plans.phrases import query_segmentation, words_searched_together
 from quarry.plans.spelling import spelling_suggestions
 
@@ -74,6 +75,39 @@ def test_query_segmentation_equals_all_splits(spark):
         assert r.n_titles == sum(p in known for p in r.pieces)
 
 
+def _written(monkeypatch):
+    """What is stored while a query runs, by the name of its folder without the run's number."""
+    from quarry.plans import phrases
+
+    written, plain = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, folder: written.setdefault(folder.split("/")[-1].rsplit("-", 1)[0], plain(df, folder)))
+    return written
+
+
+def test_article_demand_equals_a_search_of_every_title(spark):
+    rng = random.Random(4)
+    titles = ["_".join(rng.choices("abcd", k=rng.randint(1, 5))) for _ in range(40)] + ["A__B", "_", "a b_c", "a\tb_a"]
+    rows = [(rng.choice([None, 1, 2, 3]), " ".join(rng.choices("abcdE", k=rng.randint(1, 12)))) for _ in range(200)]
+    rows += [(4, "a b a b a b"), (4, "a b a b a b"), (5, "A  b "), (5, ""), (6, None)]
+    wanted = {}
+    for words in {tuple(w for w in t.lower().replace("\t", "_").split("_") if w) for t in titles} - {()}:
+        asked = [(user, [w for w in (q or "").lower().split(" ") if w]) for user, q in rows]
+        users = [user for user, q in asked if any(tuple(q[i : i + len(words)]) == words for i in range(len(q)))]
+        if users:
+            wanted[" ".join(words)] = (len(users), len(set(users) - {None}))
+    got = article_demand(_log(spark, rows), _titles(spark, titles)).collect()
+    assert {r.title: (r.n_rows, r.n_users) for r in got} == wanted and len(got) == len(wanted)
+
+
+def test_article_demand_builds_only_runs_that_begin_like_a_title(spark, monkeypatch):
+    written = _written(monkeypatch)
+    titles = ["red_car", "red_car_of_the_year"] + [f"t{i}_" * i for i in range(2, 60)]
+    rows = [(user, " ".join(f"w{user}x{i}" for i in range(300)) + " red car") for user in range(20)]
+    got = article_demand(_log(spark, rows), _titles(spark, titles)).collect()
+    assert [tuple(r) for r in got] == [("red car", 20, 20)]
+    assert sorted(r.length for r in written["title-beginnings"].collect()) == [2, 5]
+
+
 def test_words_searched_together_equal_counts_of_all_sets(spark):
     rng = random.Random(3)
     rows = [(rng.randint(1, 60), " ".join(rng.choices("ABcdefgh", weights=[9, 7, 5, 4, 3, 2, 1, 1], k=rng.randint(1, 7)))) for _ in range(900)]
