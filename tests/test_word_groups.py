@@ -108,6 +108,14 @@ def test_article_demand_builds_only_runs_that_begin_like_a_title(spark, monkeypa
     assert sorted(r.length for r in written["title-beginnings"].collect()) == [2, 5]
 
 
+def test_query_segmentation_builds_only_runs_that_begin_like_a_title(spark, monkeypatch):
+    written = _written(monkeypatch)
+    titles = ["red_car", "red"] + [f"t{i}_" * i for i in range(2, 60)]
+    got = query_segmentation(_log(spark, [(1, " ".join(f"w{i}" for i in range(300)) + " red car red")]), _titles(spark, titles)).collect()
+    assert [(r.pieces[-3:], len(r.pieces), r.n_titles) for r in got] == [(["w299", "red car", "red"], 302, 2)]
+    assert [r.length for r in written["title-beginnings"].collect()] == [2]
+
+
 def test_words_searched_together_equal_counts_of_all_sets(spark):
     rng = random.Random(3)
     rows = [(rng.randint(1, 60), " ".join(rng.choices("ABcdefgh", weights=[9, 7, 5, 4, 3, 2, 1, 1], k=rng.randint(1, 7)))) for _ in range(900)]
