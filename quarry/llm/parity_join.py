@@ -32,9 +32,12 @@ begin with the same shared one after that many others at most. With the rarest
 shingles first, those of the common passage come last and join nothing, while
 every linked pair is still found. How common a shingle is comes from counts in
 ``BINS`` bins of a hash: a table of fixed size, which sets the order only and so
-never the result. Of these pairs, the bit sketches (``PARITY_BITS`` parities of
-the shingles) are compared first: they differ in no more bits than the sets
-differ in shingles.
+never the result.
+
+Texts are large, so a pair's texts meet only where its bit sketches allow a link.
+A sketch holds parities of the shingles, with two to four bits for each of them.
+Two sketches differ in no more bits than the sets differ in shingles, and those of
+sets that share only a passage differ in too many, however long the texts are.
 
 Results for odd rows: a null or blank text has an empty set and is linked
 with nothing. A row without a document id takes no part and has no
@@ -50,23 +53,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import Tally, list_column, signed
+from quarry.llm.arrow import Tally, list_column, lists, signed
 from quarry.llm.selection import sized
 from quarry.llm.words import find_words, mix, shingle_sets, text_chunks
 from quarry.operators.graph import connected_components
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_dir, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 BAND_GROWTH = 1.25
 SKETCHES = 3
+KEY_BITS = 48
 CROWD = 32
 CENTRES = 3
 # Texts that one task compares with the same other one.
 PARTNERS = 2_000
 BINS = 1 << 20
 BIN_PARTS = 64
-PARITY_BITS = 1024
+# Least number of sketch bits for each shingle.
+PARITY_BITS = 2
 
 
 def most_different(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -98,9 +103,12 @@ def _parity(items: np.ndarray, owners: np.ndarray, width: np.ndarray, seed: int)
 
 
 def _labelled(symbols: np.ndarray, owner: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """Join keys: equal for equal symbols of the same part of the same sketch."""
+    """Join keys: equal for equal symbols of the same part of the same sketch.
+
+    They are most of what the join moves, so they have ``KEY_BITS`` only. Keys equal by chance cost a comparison.
+    """
     part = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    return mix(symbols + mix(sketch.astype(np.uint64) << np.uint64(32) | part.astype(np.uint64)))
+    return mix(symbols + mix(sketch.astype(np.uint64) << np.uint64(32) | part.astype(np.uint64))) >> np.uint64(64 - KEY_BITS)
 
 
 def _symbols(
@@ -266,32 +274,74 @@ def _emit_parities(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, offsets in _own_sets(batches, length):
             sizes = np.diff(offsets)
-            bit = mix(hashes) % np.uint64(PARITY_BITS)
-            sketch = np.zeros((len(sizes), PARITY_BITS // 64), np.uint64)
-            at = np.repeat(np.arange(len(sizes)), sizes), (bit >> np.uint64(6)).astype(np.int64)
-            np.bitwise_xor.at(sketch, at, np.uint64(1) << (bit & np.uint64(63)))
-            words = list_column(signed(sketch.ravel()), np.full(len(sizes), sketch.shape[1]), pa.int64())
+            # Powers of two, so that a longer sketch can be folded to the length of a shorter one.
+            widths = 1 << np.ceil(np.log2(np.maximum(sizes * PARITY_BITS / 64, 1))).astype(np.int64)
+            width = np.repeat(widths, sizes)
+            bit = mix(hashes)
+            word = ((bit >> np.uint64(6)) % width.astype(np.uint64)).astype(np.int64)
+            sketch = np.zeros(widths.sum(), np.uint64)
+            np.bitwise_xor.at(sketch, np.repeat(np.cumsum(widths) - widths, sizes) + word, np.uint64(1) << (bit & np.uint64(63)))
+            words = list_column(signed(sketch), widths, pa.int64())
             yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(sizes), words], ["node", "size", "parity"])
 
     return run
 
 
+def _differing_bits(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """In how many bits the sketches of each row differ, the longer one folded to the length of the other."""
+    sides = [lists(first), lists(second)]
+    widths = np.minimum(sides[0][1], sides[1][1])
+    starts = np.cumsum(widths) - widths
+    differing = np.zeros(widths.sum(), np.int64)
+    for words, sizes in sides:
+        place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        np.bitwise_xor.at(differing, np.repeat(starts, sizes) + place % np.repeat(widths, sizes), words)
+    return np.add.reduceat(np.bitwise_count(differing.view(np.uint64)), starts, dtype=np.int64)
+
+
+def _emit_close(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if rows.num_rows:
+                most = most_different(rows.column("smaller").to_numpy(), percent)
+                close = _differing_bits(rows.column("parity_a"), rows.column("parity_b")) <= most
+                yield rows.select(["a", "b"]).filter(pa.array(close))
+
+    return run
+
+
 def _texts_of(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``wanted`` (``node`` and more) with the text of the document that stands for each node."""
     return texts.join(sized(wanted.join(nodes, "node")), "doc_id").drop("doc_id")
 
 
+def _dealt(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, centre, part`` of all ``a``, whose centre is their ``b``, and of the centres.
+
+    A centre with many partners has several parts and is in each of them.
+    """
+    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")
+    members = pairs.join(parts, "b").select(F.col("a").alias("node"), F.col("b").alias("centre"), part)
+    all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    return members, parts.select(F.col("b").alias("node"), F.col("b").alias("centre"), all_parts)
+
+
 def _close(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose bit sketches do not rule out a link."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sketched = _texts_of(ends, nodes, texts).mapInArrow(_emit_parities(length), "node bigint, size bigint, parity array<bigint>")
-    sketches = sized(sketched.dropDuplicates(["node"]))
-    for side in ("a", "b"):
-        named = [F.col(name).alias(new) for name, new in (("node", side), ("size", f"size_{side}"), ("parity", f"parity_{side}"))]
-        pairs = pairs.join(sketches.select(*named), side)
-    bits = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    return pairs.where(differing * percent <= F.least("size_a", "size_b") * (100 - percent)).select("a", "b")
+    # Sketches grow with the texts, so their size and not their number says how to join them.
+    sketches = stored(sketched.dropDuplicates(["node"]), scratch_dir(pairs.sparkSession, "sketches"))
+    members, centres = _dealt(pairs)
+    first, second = (
+        side.join(sketches, "node").select("centre", "part", *[F.col(name).alias(f"{name}_{end}") for name in ("node", "size", "parity")])
+        for side, end in ((members, "a"), (centres, "b"))
+    )
+    pairs = first.join(second, ["centre", "part"]).withColumnsRenamed({"node_a": "a", "node_b": "b"})
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = pairs.where(100 * smaller >= percent * larger).select("a", "b", "parity_a", "parity_b", smaller.alias("smaller"))
+    return pairs.mapInArrow(_emit_close(percent), "a bigint, b bigint").checkpoint()
 
 
 def _compare(length: int, percent: int):
@@ -320,13 +370,9 @@ def _compare(length: int, percent: int):
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs of nodes ``a, b`` whose sets are similar enough.
 
-    The texts of all ``a`` go to their ``b``, whose text comes first. A ``b`` with many
-    partners is dealt to several tasks.
+    The texts of all ``a`` go to their ``b``, whose text comes first.
     """
-    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts"))
-    part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")
-    members = pairs.join(parts, "b").select(F.col("a").alias("node"), F.col("b").alias("centre"), part)
-    centres = parts.select("b", F.col("b").alias("centre"), F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
+    members, centres = _dealt(pairs)
     placed = _texts_of(members.union(centres), nodes, texts).repartition("centre", "part")
     ordered = placed.sortWithinPartitions("centre", "part", F.desc(F.col("node") == F.col("centre")))
     return ordered.mapInArrow(_compare(length, percent), "a bigint, b bigint")
@@ -389,15 +435,15 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     same = Window.partitionBy("key")
     shared = keys.select("key", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
     members = shared.where("low < high").select("key", "node").distinct().checkpoint()
-    typical = members.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
+    weight = F.count(F.lit(1)).over(Window.partitionBy("node")).alias("weight")
     best = F.max(F.struct("weight", F.col("node").alias("b"))).alias("best")
-    centres = members.join(typical, "node").groupBy("key").agg(best).select("key", "best.*")
+    centres = members.select("key", "node", weight).groupBy("key").agg(best).select("key", "best.*")
     # Symbols of a large group have many centres; each node is first compared with its best one.
     nearest = members.join(centres, "key").where("node != b").groupBy("node").agg(F.max(F.struct("weight", "b")).alias("best"))
     stars = _ordered(nearest.select(F.col("node").alias("a"), F.col("best.b").alias("b"))).checkpoint()
 
     nodes = nodes.checkpoint()
-    links = _links(stars, nodes, texts, length, percent).checkpoint()
+    links = _links(_close(stars, nodes, texts, length, percent), nodes, texts, length, percent).checkpoint()
     found = connected_components(links, "a", "b").checkpoint()
 
     placed = _placed(members, found)

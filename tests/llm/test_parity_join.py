@@ -9,6 +9,7 @@ import numpy as np
 
 from quarry.llm import parity_join
 from quarry.llm.parity_join import similar_groups
+from quarry.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -130,3 +131,17 @@ def test_repeated_ids_keep_their_links(spark):
         docs = spark.createDataFrame(order, "doc_id long, text string")
         found = sorted((r.doc_id, r.component_id) for r in similar_groups(docs).collect())
         assert found == [(1, 1), (5, 1), (5, 5), (7, 5)]
+
+
+def test_only_texts_that_may_be_linked_are_compared(spark):
+    # Long texts that share half of their words, and near copies around a doubled sketch length.
+    half = [f"p{i}" for i in range(3000)]
+    texts = {1: [*half, *(f"a{i}" for i in range(3000))], 2: [*half, *(f"b{i}" for i in range(3000))]}
+    texts |= {3: [f"c{i}" for i in range(1000)], 4: [f"c{i}" for i in range(1100)]}
+    docs = spark.createDataFrame([(d, " ".join(words)) for d, words in texts.items()], "doc_id long, text string")
+    checkpoint_root(spark)
+    found = docs.mapInArrow(parity_join._emit_sets(5), "doc_id long, n_shingles long, node long").checkpoint()
+    node = {r.doc_id: r.node for r in found.collect()}
+    pairs = spark.createDataFrame([(node[1], node[2]), (node[3], node[4]), (node[1], node[3])], "a long, b long")
+    close = parity_join._close(pairs, found.select("node", "doc_id"), docs, 5, 80)
+    assert [(r.a, r.b) for r in close.collect()] == [(node[3], node[4])]
