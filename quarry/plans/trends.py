word_demand_changes counts the uses of words once

Symptom: The query read the search log twice and shuffled 495 MB for 5 million log rows.
Evidence: The days' totals and the words' histories each ran the whole count of distinct uses; the same two stages of 163 and 72 MB stood twice in the event log.
Fix: The words' histories are written once to scratch storage; the days' totals are summed from them, and the comparison reads them.
Effect: at 1 GB of input CPU 1310 -> 771 s, shuffle 4.79 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.73 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5778 -> 3282 s, shuffle 28.49 -> 14.32 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 4.31 GB, longest task 42 -> 46 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1285 -> 792 s, shuffle 4.41 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.75 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -15,6 +15,7 @@ from quarry.functions.classify import has_click
 from quarry.functions.time import day_label, strict_day
 from quarry.plans.sql_parts import DAY, LOG_CTE, query_words as _qw, strict_day as _strict_day
 from quarry.plans.words import word_occurrences
+from quarry.session import scratch_dir, stored
 
 NEARLY = 1e-6
 DRAWS = 4_000
@@ -80,11 +81,13 @@ def word_demand_changes(log: DataFrame) -> DataFrame:
     dated = log.where("user_id is not null").select("user_id", "query", date).where("day is not null")
     uses = word_occurrences(dated, "user_id", "day").distinct()
     counts = uses.groupBy("word", "day").agg(F.count(F.lit(1)).alias("n"))
-    by_day = counts.groupBy("day").agg(F.sum("n").alias("n")).toArrow().sort_by("day")
+    history = counts.groupBy("word").agg(F.collect_list(F.struct("day", "n")).alias("uses"))
+    # Stored, as the days' totals must be known before any word is compared with them.
+    history = stored(history, scratch_dir(log.sparkSession, "word-demand"))
+    by_day = history.select(F.inline("uses")).groupBy("day").agg(F.sum("n").alias("n")).toArrow().sort_by("day")
     schema = "word string, change_day date, n bigint, pct_before double, pct_after double, score double"
     if by_day.num_rows < 2:
         return log.sparkSession.createDataFrame([], schema)
-    history = counts.groupBy("word").agg(F.collect_list(F.struct("day", "n")).alias("uses"))
     history = history.select("word", F.col("uses.day").alias("days"), F.col("uses.n").alias("counts"))
     days = by_day["day"].combine_chunks().cast(pa.int32()).to_numpy()
     return history.mapInArrow(_changes(days, by_day["n"].to_numpy()), schema)

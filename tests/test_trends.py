@@ -61,6 +61,20 @@ def test_a_change_of_demand_is_dated(spark):
     assert word_demand_changes(one_day).count() == 0
 
 
+def test_changes_of_demand_come_from_uses_counted_once(spark):
+    schema = "user_id long, query string, query_time string"
+    # Made-up log: 'red' is used on three days and 'Car' from the second on.
+    rows = [(u, q, f"2006-01-0{d} 10:00:00") for u in range(9) for d, q in ((1, "red"), (2, "red Car"), (3, "car  red"))]
+    found = word_demand_changes(spark.createDataFrame(rows, schema))
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    # Repeated searches, and rows without a user, words or a real day, change nothing.
+    odd = [(None, "car", "2006-01-01 10:00:00"), (1, None, "2006-01-01 10:00:00"), (1, " ", "2006-01-04 10:00:00")]
+    odd += [(1, "car", None), (1, "car", "2006-02-30 10:00:00"), (1, "car", "")]
+    again = word_demand_changes(spark.createDataFrame(rows + rows[:12] + odd, schema))
+    assert sorted(again.collect()) == sorted(found.collect()) and {r.word: r.n for r in found.collect()} == {"red": 27, "car": 18}
+    assert word_demand_changes(spark.createDataFrame(odd, schema)).count() == 0
+
+
 def test_active_users_grow_by_batches(spark, sf0001, tmp_path):
     log = load_search_log(spark, sf0001)
     path = str(tmp_path / "states")
