@@ -151,3 +151,17 @@ def test_word_sets_grow_from_searches_without_rare_words(spark, monkeypatch):
     got = words_searched_together(_log(spark, rows)).collect()
     assert {(r.if_words, r.then_word, r.n_users) for r in got} == {("red", "car", 20), ("car", "red", 20)}
     assert written["asked"].count() == 600 and written["kept"].count() == 20
+
+
+def test_users_are_compared_only_for_word_sets_in_enough_searches(spark, monkeypatch):
+    from quarry.plans import phrases
+
+    written, plain = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, folder: written.setdefault(folder.rsplit("/")[-1], plain(df, folder)))
+    # Made-up searches: every user knows all words, but only 'red car' is combined by more than one user.
+    rows = [(user, f"x{i} y{(i + user) % 20}") for user in range(20) for i in range(20)] + [(user, "Red  car") for user in range(20)] * 2
+    # One user's repeats, and rows without a user or words, make no set frequent.
+    rows += [(1, f"x1 y2 {i}") for i in range(30)] + [(None, "x3 y3")] * 30 + [(1, None), (1, " ")]
+    got = words_searched_together(_log(spark, rows)).collect()
+    assert {(r.if_words, r.then_word, r.n_users, r.lift) for r in got} == {("red", "car", 20, 1.0), ("car", "red", 20, 1.0)}
+    assert [tuple(r) for r in written["likely-2"].collect()] == [("car red", 20)] and written["held-2"].count() == 20
